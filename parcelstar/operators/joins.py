@@ -1,0 +1,22 @@
+"""Join helpers: broadcast a side only after its size has been checked."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Dimensions (hubs, couriers, calendar days) are small by nature, but their
+# size is data, so it is checked before every broadcast. One million rows of
+# a key and an id stay well below the default 8 GB broadcast limit.
+BROADCAST_MAX_ROWS = 1_000_000
+
+
+def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``broadcast(df)`` when it holds at most ``max_rows`` rows, else ``df``.
+
+    Beyond the bound the join falls back to a shuffle join, which adaptive
+    execution can still split when a key is skewed. The count is one cheap
+    job over a small table.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
