@@ -67,7 +67,7 @@ ORDER_CONTRACT = Contract(
 def to_decimal(c: Column, t: DecimalType) -> Column:
     """A double as a decimal of type ``t``: from its shortest decimal text,
     rounded half away from zero; NULL when it does not fit (or is not finite)."""
-    return F.try_cast(c, t)
+    return c.try_cast(t)
 
 
 def broken_rules(contract: Contract, columns: list[str]) -> Column:

@@ -270,3 +270,231 @@ def upsert_settings_job(spark: SparkSession, data_dir: str) -> DataFrame:
     updates = spark.createDataFrame([("timezone", "Asia/Kolkata")], "setting_key string, setting_value string")
     return store.write(upsert_settings(settings, updates), "project_settings")
 
+
+
+# --------------------------------------------------------- reference SQL
+#
+# DuckDB statements over the input tables (registered as views under their
+# table names) that state what the jobs above return. Tests run them and
+# compare. DuckDB rounds decimal ratios through doubles, so rounding is
+# written out in integers: with ``x`` in hundredths and ``y`` the count,
+# sign(x) * floor((2|x| + y) / 2y) / 100 rounds half away from zero.
+
+
+def _round2(x: str, y: str) -> str:
+    return (f"(CASE WHEN ({y}) = 0 OR ({x}) IS NULL THEN NULL ELSE "
+            f"CAST(sign({x}) * ((2 * abs({x}) + ({y})) // (2 * ({y}))) AS DOUBLE) / 100 END)")
+
+
+_RATE = _round2("10000 * sum(is_on_time)", "count(*)")
+_DELAY = _round2("100 * sum(delay_minutes)", "count(delay_minutes)")
+_COST = _round2("CAST(sum(total_cost) * 100 AS HUGEINT)", "count(total_cost)")
+_KPIS = (f"CAST(count(*) AS BIGINT) AS total_deliveries, "
+         f"CAST(sum(is_on_time) AS BIGINT) AS on_time_deliveries, {_RATE} AS on_time_rate_pct, "
+         f"{_DELAY} AS avg_delay_minutes, {_COST} AS avg_delivery_cost")
+
+_METRICS_CTE = """metrics AS (
+    SELECT *,
+        CAST(date_sub('minute', promised_drop_utc, actual_drop_utc) AS INTEGER) AS delay_minutes,
+        CASE WHEN actual_drop_utc <= promised_drop_utc THEN 1 ELSE 0 END AS is_on_time,
+        CAST(COALESCE(base_cost, 0) + COALESCE(fuel_surcharge, 0) + COALESCE(other_cost, 0)
+             AS DECIMAL(12,2)) AS total_cost
+    FROM raw_deliveries WHERE is_valid = 1
+)"""
+
+_DAY_COLUMNS = ["iso_year", "iso_week", "year_num", "quarter_num", "month_num", "month_name",
+                "day_of_month", "day_of_week", "day_name", "is_weekend"]
+
+_CALENDAR_CTE = """bounds AS (
+    SELECT CAST(min(promised_drop_utc) AS DATE) AS start_dt,
+           CAST(max(coalesce(actual_drop_utc, promised_drop_utc)) AS DATE) AS end_dt
+    FROM raw_deliveries WHERE is_valid = 1
+), spine AS (
+    SELECT CAST(g.d AS DATE) AS d
+    FROM bounds, generate_series(CAST(start_dt AS TIMESTAMP),
+                                 CAST(greatest(start_dt, coalesce(end_dt, start_dt)) AS TIMESTAMP),
+                                 INTERVAL 1 DAY) AS g(d)
+    WHERE start_dt IS NOT NULL
+), new_days AS (
+    SELECT CAST(strftime(d, '%Y%m%d') AS INTEGER) AS date_key, d AS full_date,
+        CAST(isoyear(d) AS INTEGER) AS iso_year, CAST(week(d) AS INTEGER) AS iso_week,
+        CAST(year(d) AS INTEGER) AS year_num, CAST(quarter(d) AS INTEGER) AS quarter_num,
+        CAST(month(d) AS INTEGER) AS month_num, strftime(d, '%b') AS month_name,
+        CAST(day(d) AS INTEGER) AS day_of_month, CAST(isodow(d) AS INTEGER) AS day_of_week,
+        strftime(d, '%a') AS day_name, CASE WHEN isodow(d) IN (6, 7) THEN 1 ELSE 0 END AS is_weekend
+    FROM spine
+), calendar AS (
+    SELECT coalesce(e.date_key, n.date_key) AS date_key,
+        CASE WHEN n.date_key IS NOT NULL THEN n.full_date ELSE e.full_date END AS full_date,
+        """ + ",\n        ".join(
+    f"CASE WHEN e.date_key IS NOT NULL THEN e.{c} ELSE n.{c} END AS {c}" for c in _DAY_COLUMNS) + """
+    FROM dim_date e FULL OUTER JOIN new_days n ON e.date_key = n.date_key
+), star AS (
+    SELECT m.*, CAST(strftime(promised_drop_utc, '%Y%m%d') AS INTEGER) AS date_key FROM metrics m
+)"""
+
+_WITH_STAR = f"WITH {_METRICS_CTE}, {_CALENDAR_CTE}"
+
+STAGE_DELIVERIES_SQL = """
+SELECT raw_delivery_id, delivery_id, order_id, courier_id, hub_id, status, promised_drop_utc,
+       actual_drop_utc, distance_km, base_cost, fuel_surcharge, other_cost, currency
+FROM raw_deliveries WHERE is_valid = 1"""
+
+STAGE_ORDERS_SQL = """
+SELECT order_id, latest_event_ts, customer_id, store_id, order_value, payment_method, promised_eta_min
+FROM (
+    SELECT *, max(event_ts_utc) OVER (PARTITION BY order_id) AS latest_event_ts,
+        row_number() OVER (PARTITION BY order_id ORDER BY event_ts_utc DESC, raw_order_id DESC) AS rn
+    FROM raw_orders WHERE is_valid = 1
+) WHERE rn = 1"""
+
+DELIVERY_METRICS_SQL = f"""
+WITH {_METRICS_CTE}
+SELECT delivery_id, order_id, courier_id, hub_id, status, promised_drop_utc, actual_drop_utc,
+       delay_minutes, is_on_time, total_cost, currency FROM metrics"""
+
+METRICS_PREVIEW_SQL = f"""
+WITH {_METRICS_CTE}
+SELECT raw_delivery_id, delivery_id, order_id, courier_id, hub_id, status, promised_drop_utc,
+       actual_drop_utc, delay_minutes, is_on_time, total_cost, currency
+FROM metrics ORDER BY raw_delivery_id LIMIT 10"""
+
+KPI_OVERALL_SQL = f"WITH {_METRICS_CTE} SELECT {_KPIS} FROM metrics"
+
+KPI_BY_HUB_SQL = f"""
+WITH {_METRICS_CTE}
+SELECT hub_id, CAST(count(*) AS BIGINT) AS total_deliveries, {_RATE} AS on_time_rate_pct,
+       {_COST} AS avg_cost, {_DELAY} AS avg_delay
+FROM metrics GROUP BY hub_id ORDER BY on_time_rate_pct DESC, hub_id ASC NULLS FIRST"""
+
+TOP_COURIERS_SQL = f"""
+WITH {_METRICS_CTE}
+SELECT courier_id, CAST(count(*) AS BIGINT) AS total_jobs, {_RATE} AS on_time_rate_pct,
+       {_COST} AS avg_cost, {_DELAY} AS avg_delay
+FROM metrics GROUP BY courier_id
+ORDER BY on_time_rate_pct DESC, courier_id ASC NULLS FIRST LIMIT 10"""
+
+COLLATED_HUB_KPIS_SQL = f"""
+WITH {_METRICS_CTE}
+SELECT min(hub_id) AS hub_id, CAST(count(*) AS BIGINT) AS total_deliveries,
+       {_RATE} AS on_time_rate_pct, {_COST} AS avg_cost, {_DELAY} AS avg_delay
+FROM metrics GROUP BY lower(strip_accents(hub_id))"""
+
+DATE_BOUNDS_SQL = f"WITH {_CALENDAR_CTE.split(', spine AS')[0]} SELECT start_dt, end_dt FROM bounds"
+
+DATE_SPINE_SQL = f"{_WITH_STAR} SELECT d FROM spine"
+
+DIM_DATE_SQL = f"{_WITH_STAR} SELECT * FROM new_days"
+
+UPSERT_DIM_DATE_SQL = f"{_WITH_STAR} SELECT * FROM calendar"
+
+CALENDAR_EDGES_SQL = f"""{_WITH_STAR}
+SELECT * FROM calendar WHERE full_date IN (SELECT DISTINCT full_date FROM calendar ORDER BY 1 LIMIT 5)
+   OR full_date IN (SELECT DISTINCT full_date FROM calendar ORDER BY 1 DESC LIMIT 5)"""
+
+KPI_DAILY_SQL = f"""{_WITH_STAR}
+SELECT c.full_date, {_KPIS} FROM star s JOIN calendar c USING (date_key)
+GROUP BY c.full_date ORDER BY c.full_date"""
+
+KPI_DAILY_BY_HUB_SQL = f"""{_WITH_STAR}
+SELECT c.full_date, s.hub_id, {_KPIS} FROM star s JOIN calendar c USING (date_key)
+WHERE s.hub_id IS NOT NULL GROUP BY c.full_date, s.hub_id ORDER BY 1, 2"""
+
+KPI_DAILY_BY_COURIER_SQL = f"""{_WITH_STAR}
+SELECT c.full_date, s.courier_id, {_KPIS} FROM star s JOIN calendar c USING (date_key)
+WHERE s.courier_id IS NOT NULL GROUP BY c.full_date, s.courier_id ORDER BY 1, 2"""
+
+KPI_BY_COURIER_SQL = f"""
+WITH {_METRICS_CTE}
+SELECT courier_id, {_KPIS} FROM metrics WHERE courier_id IS NOT NULL GROUP BY courier_id
+ORDER BY on_time_rate_pct DESC, courier_id"""
+
+KPI_BY_HUB_STAR_SQL = f"""
+WITH {_METRICS_CTE}
+SELECT hub_id, {_KPIS} FROM metrics WHERE hub_id IS NOT NULL GROUP BY hub_id
+ORDER BY on_time_rate_pct DESC, hub_id"""
+
+TOP_COURIERS_STAR_SQL = KPI_BY_COURIER_SQL + " LIMIT 10"
+
+KPI_BY_ISO_WEEK_SQL = f"""{_WITH_STAR}
+SELECT c.iso_year, c.iso_week, {_KPIS} FROM star s JOIN calendar c USING (date_key)
+GROUP BY c.iso_year, c.iso_week ORDER BY 1, 2"""
+
+KPI_BY_MONTH_SQL = f"""{_WITH_STAR}
+SELECT c.year_num, c.month_num, {_KPIS} FROM star s JOIN calendar c USING (date_key)
+GROUP BY c.year_num, c.month_num ORDER BY 1, 2"""
+
+KPI_WEEKEND_SPLIT_SQL = f"""{_WITH_STAR}
+SELECT c.is_weekend, {_KPIS} FROM star s JOIN calendar c USING (date_key)
+GROUP BY c.is_weekend ORDER BY 1"""
+
+FACT_DETAIL_SQL = f"""
+WITH {_METRICS_CTE}
+SELECT delivery_id, hub_id, courier_id, delay_minutes, is_on_time, total_cost
+FROM metrics WHERE hub_id IS NOT NULL AND courier_id IS NOT NULL"""
+
+RECONCILE_COUNTS_SQL = """
+SELECT CAST(count(*) AS BIGINT) AS staging_rows, CAST(count(*) AS BIGINT) AS fact_rows
+FROM raw_deliveries WHERE is_valid = 1"""
+
+FACT_KEY_GAPS_SQL = f"""{_WITH_STAR}
+SELECT CAST(count(*) AS BIGINT) AS fact_rows,
+       CAST(count(*) FILTER (WHERE hub_id IS NULL) AS BIGINT) AS null_hub_key,
+       CAST(count(*) FILTER (WHERE courier_id IS NULL) AS BIGINT) AS null_courier_key,
+       CAST(count(*) FILTER (WHERE date_key IS NULL) AS BIGINT) AS null_date_key,
+       CAST(count(*) FILTER (WHERE date_key IS NOT NULL
+            AND date_key NOT IN (SELECT date_key FROM calendar)) AS BIGINT) AS date_key_missing
+FROM star"""
+
+RECENT_RAW_SQL = """
+SELECT 'orders' AS table_name, raw_order_id AS raw_id, order_id, event_type, event_ts_utc, ingest_ts_ist
+FROM raw_orders
+UNION ALL
+SELECT 'deliveries', raw_delivery_id, order_id, event_type, event_ts_utc, ingest_ts_ist
+FROM raw_deliveries
+ORDER BY ingest_ts_ist DESC, table_name, raw_id DESC"""
+
+RECENT_ARRIVALS_SQL = RECENT_RAW_SQL + " LIMIT 10"
+
+LATEST_ORDERS_SQL = """
+SELECT raw_order_id, order_id, event_type, event_ts_utc, ingest_ts_ist
+FROM raw_orders ORDER BY raw_order_id DESC LIMIT 20"""
+
+LATEST_DELIVERIES_SQL = """
+SELECT raw_delivery_id, order_id, delivery_id, status, base_cost, fuel_surcharge, other_cost
+FROM raw_deliveries ORDER BY raw_delivery_id DESC LIMIT 30"""
+
+EVENT_COUNTS_BY_SOURCE_SQL = """
+SELECT log, src_system, event_type, is_valid, CAST(count(*) AS BIGINT) AS events FROM (
+    SELECT 'orders' AS log, src_system, event_type, is_valid FROM raw_orders
+    UNION ALL
+    SELECT 'deliveries', src_system, event_type, is_valid FROM raw_deliveries
+) GROUP BY ALL"""
+
+INGEST_LAG_BY_SOURCE_SQL = """
+SELECT log, src_system, CAST(count(*) AS BIGINT) AS events, min(lag_ms) AS min_lag_ms,
+       max(lag_ms) AS max_lag_ms, avg(lag_ms) AS avg_lag_ms FROM (
+    SELECT 'orders' AS log, src_system,
+           epoch_ms(ingest_ts_ist - INTERVAL 330 MINUTE) - epoch_ms(event_ts_utc) AS lag_ms
+    FROM raw_orders
+    UNION ALL
+    SELECT 'deliveries', src_system,
+           epoch_ms(ingest_ts_ist - INTERVAL 330 MINUTE) - epoch_ms(event_ts_utc)
+    FROM raw_deliveries
+) GROUP BY ALL"""
+
+ORPHAN_DELIVERIES_SQL = """
+SELECT order_id, CAST(count(*) AS BIGINT) AS delivery_events,
+       CAST(count(DISTINCT delivery_id) AS BIGINT) AS deliveries
+FROM raw_deliveries d
+WHERE is_valid = 1
+  AND NOT EXISTS (SELECT 1 FROM raw_orders o WHERE o.is_valid = 1 AND o.order_id = d.order_id)
+GROUP BY order_id"""
+
+UPSERT_SETTINGS_SQL = """
+SELECT setting_key,
+       CASE WHEN setting_key = 'timezone' THEN 'Asia/Kolkata' ELSE setting_value END AS setting_value
+FROM project_settings
+UNION ALL
+SELECT 'timezone', 'Asia/Kolkata'
+WHERE NOT EXISTS (SELECT 1 FROM project_settings WHERE setting_key = 'timezone')"""

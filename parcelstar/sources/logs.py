@@ -45,6 +45,13 @@ class LandedLog:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)
 
+    def read_batches(self, exclude_batch: int | None = None) -> DataFrame:
+        """Only the rows this log appended, without the base history."""
+        paths = [self.batch_path(b) for b in self.batches() if b != exclude_batch]
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
     def next_batch(self) -> int:
         done = self.batches()
         return (done[-1] + 1) if done else 0
