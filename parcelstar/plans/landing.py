@@ -8,15 +8,18 @@ again (after a failure or a stream restart) replaces what it wrote.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
 from parcelstar.operators.ingest import Landing, land_deliveries, land_orders
 from parcelstar.schemas import RAW_DELIVERIES, RAW_ORDERS
 from parcelstar.sources.logs import LandedLog
 
-QUARANTINE = StructType.fromDDL(
-    "feed string, batch_id bigint, arrival_ts timestamp_ntz, order_id string, "
-    "delivery_id string, reason string, row_json string")
+QUARANTINE = StructType([
+    StructField("feed", StringType()), StructField("batch_id", LongType()),
+    StructField("arrival_ts", TimestampNTZType()), StructField("order_id", StringType()),
+    StructField("delivery_id", StringType()), StructField("reason", StringType()),
+    StructField("row_json", StringType()),
+])
 
 
 def delivery_log(spark: SparkSession, base_paths: list[str], root: str) -> LandedLog:
