@@ -46,6 +46,15 @@ def kpi_by_hub(metrics: DataFrame) -> DataFrame:
     )
 
 
+def kpi_by_status(metrics: DataFrame) -> DataFrame:
+    """KPIs per delivery status (exact spelling, NULL as its own group).
+
+    The on-time flag ignores status, so a failed or returned drop can count
+    as on time; this split shows how much each status contributes.
+    """
+    return kpi_table(metrics, ["status"]).orderBy(F.desc("total_deliveries"), F.asc_nulls_first("status"))
+
+
 def collated_hub_kpis(metrics: DataFrame, collation: str = "UNICODE_CI_AI") -> DataFrame:
     """KPIs per hub where ids differing only in case or accents are one hub.
 

@@ -81,6 +81,10 @@ def top_couriers_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpis.top_couriers(_metrics(spark, data_dir), 10)
 
 
+def kpi_by_status_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return kpis.kpi_by_status(_metrics(spark, data_dir))
+
+
 def collated_hub_kpis_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpis.collated_hub_kpis(_metrics(spark, data_dir))
 
@@ -374,6 +378,11 @@ SELECT courier_id, CAST(count(*) AS BIGINT) AS total_jobs, {_RATE} AS on_time_ra
 FROM metrics GROUP BY courier_id
 ORDER BY on_time_rate_pct DESC, courier_id ASC NULLS FIRST LIMIT 10"""
 
+KPI_BY_STATUS_SQL = f"""
+WITH {_METRICS_CTE}
+SELECT status, {_KPIS} FROM metrics GROUP BY status
+ORDER BY total_deliveries DESC, status ASC NULLS FIRST"""
+
 COLLATED_HUB_KPIS_SQL = f"""
 WITH {_METRICS_CTE}
 SELECT min(hub_id) AS hub_id, CAST(count(*) AS BIGINT) AS total_deliveries,

@@ -15,6 +15,7 @@ CASES = {
     "kpi_by_hub": (r.kpi_by_hub_job, r.KPI_BY_HUB_SQL, True),
     "top_couriers": (r.top_couriers_job, r.TOP_COURIERS_SQL, True),
     "collated_hub_kpis": (r.collated_hub_kpis_job, r.COLLATED_HUB_KPIS_SQL, False),
+    "kpi_by_status": (r.kpi_by_status_job, r.KPI_BY_STATUS_SQL, False),
     "date_bounds": (r.date_bounds_job, r.DATE_BOUNDS_SQL, False),
     "date_spine": (r.date_spine_job, r.DATE_SPINE_SQL, False),
     "dim_date": (r.dim_date_job, r.DIM_DATE_SQL, False),
