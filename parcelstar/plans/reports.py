@@ -297,6 +297,9 @@ _KPIS = (f"CAST(count(*) AS BIGINT) AS total_deliveries, "
          f"CAST(sum(is_on_time) AS BIGINT) AS on_time_deliveries, {_RATE} AS on_time_rate_pct, "
          f"{_DELAY} AS avg_delay_minutes, {_COST} AS avg_delivery_cost")
 
+# The five KPI columns over a ``metrics`` relation, for reuse by other statements.
+KPI_SQL_COLUMNS = _KPIS
+
 _METRICS_CTE = """metrics AS (
     SELECT *,
         CAST(date_sub('minute', promised_drop_utc, actual_drop_utc) AS INTEGER) AS delay_minutes,
@@ -309,10 +312,15 @@ _METRICS_CTE = """metrics AS (
 _DAY_COLUMNS = ["iso_year", "iso_week", "year_num", "quarter_num", "month_num", "month_name",
                 "day_of_month", "day_of_week", "day_name", "is_weekend"]
 
-_CALENDAR_CTE = """bounds AS (
+def calendar_cte(deliveries: str = "raw_deliveries") -> str:
+    """CTEs ``bounds``, ``spine``, ``new_days``, ``calendar`` and ``star`` over a delivery log.
+
+    ``star`` needs a ``metrics`` CTE over the same log.
+    """
+    return """bounds AS (
     SELECT CAST(min(promised_drop_utc) AS DATE) AS start_dt,
            CAST(max(coalesce(actual_drop_utc, promised_drop_utc)) AS DATE) AS end_dt
-    FROM raw_deliveries WHERE is_valid = 1
+    FROM """ + deliveries + """ WHERE is_valid = 1
 ), spine AS (
     SELECT CAST(g.d AS DATE) AS d
     FROM bounds, generate_series(CAST(start_dt AS TIMESTAMP),
@@ -331,12 +339,20 @@ _CALENDAR_CTE = """bounds AS (
     SELECT coalesce(e.date_key, n.date_key) AS date_key,
         CASE WHEN n.date_key IS NOT NULL THEN n.full_date ELSE e.full_date END AS full_date,
         """ + ",\n        ".join(
-    f"CASE WHEN e.date_key IS NOT NULL THEN e.{c} ELSE n.{c} END AS {c}" for c in _DAY_COLUMNS) + """
+        f"CASE WHEN e.date_key IS NOT NULL THEN e.{c} ELSE n.{c} END AS {c}" for c in _DAY_COLUMNS) + """
     FROM dim_date e FULL OUTER JOIN new_days n ON e.date_key = n.date_key
 ), star AS (
     SELECT m.*, CAST(strftime(promised_drop_utc, '%Y%m%d') AS INTEGER) AS date_key FROM metrics m
 )"""
 
+
+def metrics_cte(deliveries: str = "raw_deliveries") -> str:
+    """CTE ``metrics``: the valid events of a delivery log with their measures."""
+    return _METRICS_CTE.replace("FROM raw_deliveries WHERE", f"FROM {deliveries} WHERE")
+
+
+_CALENDAR_CTE = calendar_cte()
+
 _WITH_STAR = f"WITH {_METRICS_CTE}, {_CALENDAR_CTE}"
 
 STAGE_DELIVERIES_SQL = """

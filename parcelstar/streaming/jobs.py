@@ -36,6 +36,7 @@ from parcelstar.schemas import DELIVERY_FEED, FACT_DELIVERY, ORDER_FEED, RAW_DEL
 from parcelstar.session import load_time, new_run_dir
 from parcelstar.sources.logs import LandedLog
 from parcelstar.sources.tables import TableStore, is_file, read_input
+from parcelstar.plans.reports import KPI_SQL_COLUMNS
 from parcelstar.streaming.state import kpis_from_sum_table, merge_order_state
 
 
@@ -215,3 +216,17 @@ def stream_stage_orders_job(spark: SparkSession, data_dir: str) -> DataFrame:
                        f"{root}/_checkpoint").awaitTermination()
     return store.read("stg_orders_state").select(
         "order_id", "latest_event_ts", *ORDER_STATE_COLUMNS)
+
+
+# DuckDB reference for the drained daily KPI stream: KPIs per promised UTC
+# day over every valid event with a promise (no calendar involved).
+KPI_BY_PROMISED_DAY_SQL = """
+WITH metrics AS (
+    SELECT CAST(promised_drop_utc AS DATE) AS full_date,
+        CAST(date_sub('minute', promised_drop_utc, actual_drop_utc) AS INTEGER) AS delay_minutes,
+        CASE WHEN actual_drop_utc <= promised_drop_utc THEN 1 ELSE 0 END AS is_on_time,
+        CAST(COALESCE(base_cost, 0) + COALESCE(fuel_surcharge, 0) + COALESCE(other_cost, 0)
+             AS DECIMAL(12,2)) AS total_cost
+    FROM raw_deliveries WHERE is_valid = 1 AND promised_drop_utc IS NOT NULL
+)
+SELECT full_date, """ + KPI_SQL_COLUMNS + """ FROM metrics GROUP BY full_date"""
