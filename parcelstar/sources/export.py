@@ -16,9 +16,11 @@ def _plain_number(c: str):
 def export_csv(df: DataFrame, path: str) -> int:
     """Write ``df`` as CSV with a header line; return the number of data lines.
 
-    NULL becomes an empty field, dates are ``yyyy-MM-dd`` and floating
-    numbers are written as plain decimals. The frame is written by its own
-    tasks in parallel, so the folder holds one part file per task.
+    NULL becomes an empty field, dates are ``yyyy-MM-dd``, floating numbers
+    are written as plain decimals, and text keeps its leading and trailing
+    spaces (the CSV writer trims them by default, which would merge distinct
+    ids). The frame is written by its own tasks in parallel, so the folder
+    holds one part file per task.
     """
     cols = []
     for f in df.schema.fields:
@@ -28,6 +30,7 @@ def export_csv(df: DataFrame, path: str) -> int:
             cols.append(F.col(f.name))
     (df.select(*cols).write.mode("errorifexists")
        .option("header", True).option("nullValue", "").option("dateFormat", "yyyy-MM-dd")
+       .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
        .csv(path))
     spark = df.sparkSession
-    return spark.read.option("header", True).csv(path).count()
+    return spark.read.option("header", True).option("multiLine", True).csv(path).count()
