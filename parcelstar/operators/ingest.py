@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelstar.functions.checks import (
@@ -96,19 +96,30 @@ def normalized_orders(checked: DataFrame) -> DataFrame:
     return _normalized(checked.where(F.size("_broken") == 0), RAW_ORDERS, ORDER_CONTRACT.decimals)
 
 
-def landed_keys(history: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+def landed_keys(history: DataFrame, rows: DataFrame, key: Sequence[str],
+                prune: tuple[str, Column] | None = None) -> DataFrame:
     """The keys of ``rows`` that ``history`` already holds.
 
     The feed's keys are broadcast (after a size check) to filter the history
     where it lies, so the large history is scanned once and never shuffled;
-    only its matching keys move.
+    only its matching keys move. With ``prune = (column, expression)``, where
+    ``column`` is a history column laid out as folders and ``expression``
+    computes it from a feed row, the join also matches on it and Spark
+    skips every history folder no feed key can fall in.
     """
-    feed_keys = rows.select(*key).distinct()
-    return history.select(*key).join(checked_broadcast(feed_keys), list(key), "left_semi").distinct()
+    key = list(key)
+    if prune is None:
+        feed_keys = rows.select(*key).distinct()
+        matched = history.select(*key).join(checked_broadcast(feed_keys), key, "left_semi")
+    else:
+        name, expr = prune
+        feed_keys = rows.select(*key, expr.alias(name)).distinct()
+        matched = history.select(*key, name).join(checked_broadcast(feed_keys), key + [name], "left_semi")
+    return matched.select(*key).distinct()
 
 
 def key_verdicts(rows: DataFrame, history: DataFrame, key: Sequence[str],
-                 order_cols: Sequence[str]) -> DataFrame:
+                 order_cols: Sequence[str], prune: tuple[str, Column] | None = None) -> DataFrame:
     """Add ``verdict``: ``history``, ``accepted`` (first arrival of a new key) or ``feed``.
 
     The first arrival of each key is found with a ``min`` aggregate, which
@@ -120,7 +131,7 @@ def key_verdicts(rows: DataFrame, history: DataFrame, key: Sequence[str],
     key = list(key)
     order = F.struct(*[F.col(c) for c in order_cols])
     first = rows.groupBy(*key).agg(F.min(order).alias("_first"))
-    landed = landed_keys(history, rows, key).withColumn("_landed", F.lit(True))
+    landed = landed_keys(history, rows, key, prune).withColumn("_landed", F.lit(True))
     marked = rows.join(first, key, "inner").join(landed, key, "left")
     verdict = (F.when(F.col("_landed"), F.lit("history"))
                .when(order == F.col("_first"), F.lit("accepted"))
@@ -132,21 +143,27 @@ def _order_cols(df: DataFrame, leading: Sequence[str]) -> list[str]:
     return list(leading) + [c for c in df.columns if c not in leading]
 
 
-def land_deliveries(feed: DataFrame, history: DataFrame) -> Landing:
+def land_deliveries(feed: DataFrame, history: DataFrame, start_id: int | None = None,
+                    event_date_col: str | None = None) -> Landing:
     """Check, deduplicate and number incoming delivery events.
 
     ``accepted`` has the stored log's schema with new ``raw_delivery_id``
-    values above the log's maximum, increasing with arrival time. ``rejects``
-    holds schema violations (one row per broken rule) and key duplicates
-    (``duplicate:history`` or ``duplicate:feed``).
+    values above the log's maximum (``start_id`` when the caller knows it),
+    increasing with arrival time. ``rejects`` holds schema violations (one
+    row per broken rule) and key duplicates (``duplicate:history`` or
+    ``duplicate:feed``). ``event_date_col`` names a history column holding
+    the UTC date of ``event_ts_utc`` laid out as folders, so the key check
+    reads only the days the feed touches.
     """
     checked = checked_rows(feed, DELIVERY_CONTRACT).checkpoint(eager=True)
     passing = normalized_deliveries(checked)
     order = _order_cols(passing, ["arrival_ts", "batch_id", *DELIVERY_KEY])
-    verdicts = key_verdicts(passing, history, DELIVERY_KEY, order).checkpoint(eager=True)
+    prune = None if event_date_col is None else (event_date_col, F.to_date("event_ts_utc"))
+    verdicts = key_verdicts(passing, history, DELIVERY_KEY, order, prune).checkpoint(eager=True)
     winners = verdicts.where(F.col("verdict") == "accepted").drop("verdict")
-    accepted = assign_keys(winners, [F.col(c) for c in order], "raw_delivery_id",
-                           start=max_value(history, "raw_delivery_id"))
+    if start_id is None:
+        start_id = max_value(history, "raw_delivery_id")
+    accepted = assign_keys(winners, [F.col(c) for c in order], "raw_delivery_id", start=start_id)
     losers = verdicts.where(F.col("verdict") != "accepted")
     row_cols = [c for c in passing.columns if c != "_orig"]
     dup_rejects = losers.select(
@@ -158,18 +175,19 @@ def land_deliveries(feed: DataFrame, history: DataFrame) -> Landing:
     return Landing(accepted.select(*RAW_DELIVERIES.fieldNames()), rejects)
 
 
-def land_orders(feed: DataFrame, history: DataFrame) -> Landing:
+def land_orders(feed: DataFrame, history: DataFrame, start_id: int | None = None) -> Landing:
     """Check and number incoming order events.
 
     Orders have no business key: equal events arriving at different times
-    all land. New ``raw_order_id`` values lie above the log's maximum and
-    increase with arrival time.
+    all land. New ``raw_order_id`` values lie above the log's maximum
+    (``start_id`` when the caller knows it) and increase with arrival time.
     """
     checked = checked_rows(feed, ORDER_CONTRACT).checkpoint(eager=True)
     passing = normalized_orders(checked)
     order = _order_cols(passing, ["arrival_ts", "batch_id"])
-    accepted = assign_keys(passing, [F.col(c) for c in order], "raw_order_id",
-                           start=max_value(history, "raw_order_id"))
+    if start_id is None:
+        start_id = max_value(history, "raw_order_id")
+    accepted = assign_keys(passing, [F.col(c) for c in order], "raw_order_id", start=start_id)
     return Landing(accepted.select(*RAW_ORDERS.fieldNames()), schema_rejects(checked, "orders"))
 
 

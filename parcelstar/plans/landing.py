@@ -8,7 +8,8 @@ again (after a failure or a stream restart) replaces what it wrote.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
+from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType, TimestampNTZType
 
 from parcelstar.operators.ingest import Landing, land_deliveries, land_orders
 from parcelstar.schemas import RAW_DELIVERIES, RAW_ORDERS
@@ -22,8 +23,17 @@ QUARANTINE = StructType([
 ])
 
 
+EVENT_DATE = "event_date"
+
+
 def delivery_log(spark: SparkSession, base_paths: list[str], root: str) -> LandedLog:
-    return LandedLog(spark, RAW_DELIVERIES, base_paths, f"{root}/raw_deliveries")
+    """The delivery log, its landed batches laid out by the UTC date of the event time.
+
+    The event key includes the event time, so a key check only needs the
+    history folders of the dates in the feed.
+    """
+    layout = (EVENT_DATE, F.to_date("event_ts_utc"), DateType())
+    return LandedLog(spark, RAW_DELIVERIES, base_paths, f"{root}/raw_deliveries", layout)
 
 
 def order_log(spark: SparkSession, base_paths: list[str], root: str) -> LandedLog:
@@ -47,7 +57,10 @@ def land_delivery_batch(feed: DataFrame, log: LandedLog, quarantine: LandedLog,
     a key lands once across batches and a replayed batch lands as before.
     """
     batch = log.next_batch() if batch is None else batch
-    landing = land_deliveries(feed, log.read(exclude_batch=batch))
+    pruned = log.layout is not None and log.layout[0] == EVENT_DATE
+    history = log.read(exclude_batch=batch, with_layout=pruned)
+    landing = land_deliveries(feed, history, log.max_id(exclude_batch=batch),
+                              EVENT_DATE if pruned else None)
     return _store(landing, log, quarantine, batch)
 
 
@@ -60,7 +73,7 @@ def land_order_batch(feed: DataFrame, log: LandedLog, quarantine: LandedLog,
     out; rows of the base history are never compared.
     """
     batch = log.next_batch() if batch is None else batch
-    landing = land_orders(feed, log.read(exclude_batch=batch))
+    landing = land_orders(feed, log.read(exclude_batch=batch), log.max_id(exclude_batch=batch))
     if dedupe_against_batches:
         earlier = log.read_batches(exclude_batch=batch)
         cols = [c for c in RAW_ORDERS.fieldNames() if c != "raw_order_id"]

@@ -5,59 +5,149 @@ adds one folder per landed batch. A batch folder is written whole and
 overwritten whole, so replaying a batch (after a restart) replaces its own
 rows instead of adding them twice, and the batch being replayed is left out
 of the history it is checked against.
+
+A log may lay its batches out by a derived column (the event date for
+deliveries). A join on that column then lets Spark prune the folders a
+lookup cannot match (dynamic partition pruning), so checking a batch of
+keys against years of history reads only the days the batch touches.
 """
 
 from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, LongType, StructField, StructType
 
-from parcelstar.sources.tables import list_dirs, path_exists
+from parcelstar.sources.tables import committed_dirs
 
-_BATCH = re.compile(r"^batch-(\d{12})$")
+_BATCH = re.compile(r"^batch=(\d+)$")
 
 
 class LandedLog:
-    """A log stored as base Parquet paths plus ``<root>/batch-<n>`` folders."""
+    """A log stored as base Parquet paths plus ``<root>/batch=<n>`` folders.
+
+    ``layout`` is an optional ``(name, expression, type)``: batches are
+    written partitioned by that derived column.
+    """
 
-    def __init__(self, spark: SparkSession, schema: StructType, base_paths: list[str], root: str):
+    def __init__(self, spark: SparkSession, schema: StructType, base_paths: list[str], root: str,
+                 layout: tuple[str, Column, DataType] | None = None):
         self.spark = spark
         self.schema = schema
         self.base_paths = list(base_paths)
         self.root = root.rstrip("/")
+        self.layout = layout
+        self.id_col = schema.fieldNames()[0]
+        self._base_max: int | None = None
+        self._batch_max: dict[int, int] = {}
+
+    # -------------------------------------------------------------- reading
+
+    def _scan_batches(self, paths: list[str], with_layout: bool) -> DataFrame:
+        # Batch folders are partitions of one table under ``root``: the batch number, and the
+        # layout column inside each batch, are read from folder names.
+        fields = self.schema.fields + [StructField("batch", LongType(), True)]
+        keep = self.schema.fieldNames()
+        if self.layout is not None:
+            name, _, dtype = self.layout
+            fields = fields + [StructField(name, dtype, True)]
+            if with_layout:
+                keep = keep + [name]
+        df = self.spark.read.schema(StructType(fields)).option("basePath", self.root).parquet(*paths)
+        return df.select(*keep)
+
+    def _scan_base(self, with_layout: bool) -> DataFrame:
+        df = self.spark.read.schema(self.schema).parquet(*self.base_paths)
+        if with_layout and self.layout is not None:
+            name, expr, _ = self.layout
+            df = df.withColumn(name, expr)
+        return df
+
+    def _empty(self, with_layout: bool) -> DataFrame:
+        fields = list(self.schema.fields)
+        if with_layout and self.layout is not None:
+            fields.append(StructField(self.layout[0], self.layout[2], True))
+        return self.spark.createDataFrame([], StructType(fields))
+
+    def read(self, exclude_batch: int | None = None, with_layout: bool = False) -> DataFrame:
+        """Base history plus every committed batch except ``exclude_batch``.
+
+        With ``with_layout`` the layout column is included: read from folder
+        names for batches (so joins on it prune folders), computed for the
+        base files.
+        """
+        batch_paths = [self.batch_path(b) for b in self.batches() if b != exclude_batch]
+        parts = []
+        if self.base_paths:
+            parts.append(self._scan_base(with_layout))
+        if batch_paths:
+            parts.append(self._scan_batches(batch_paths, with_layout))
+        if not parts:
+            return self._empty(with_layout)
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
+
+    def read_batches(self, exclude_batch: int | None = None) -> DataFrame:
+        """Only the rows this log appended, without the base history."""
+        paths = [self.batch_path(b) for b in self.batches() if b != exclude_batch]
+        return self._scan_batches(paths, False) if paths else self._empty(False)
+
+    # ------------------------------------------------------------ ids, batches
+
+    def _max_of(self, df: DataFrame) -> int:
+        v = df.agg(F.max(self.id_col)).first()[0]
+        return 0 if v is None else int(v)
+
+    def max_id(self, exclude_batch: int | None = None) -> int:
+        """Largest storage id (first column) in the log, leaving out one batch.
+
+        The base history is scanned once per log object and each batch once,
+        the first time it is needed, so landing a batch never rescans the
+        whole history to find where its ids start.
+        """
+        if self._base_max is None:
+            self._base_max = self._max_of(self._scan_base(False)) if self.base_paths else 0
+        best = self._base_max
+        for b in self.batches():
+            if b == exclude_batch:
+                continue
+            if b not in self._batch_max:
+                self._batch_max[b] = self._max_of(self._scan_batches([self.batch_path(b)], False))
+            best = max(best, self._batch_max[b])
+        return best
 
     def batches(self) -> list[int]:
         found = []
-        for d in list_dirs(self.spark, self.root):
+        for d in committed_dirs(self.spark, f"{self.root}/batch=*"):
             m = _BATCH.match(d)
-            if m and path_exists(self.spark, f"{self.root}/{d}/_SUCCESS"):
+            if m:
                 found.append(int(m.group(1)))
         return sorted(found)
 
     def batch_path(self, batch: int) -> str:
-        return f"{self.root}/batch-{batch:012d}"
-
-    def read(self, exclude_batch: int | None = None) -> DataFrame:
-        paths = self.base_paths + [self.batch_path(b) for b in self.batches() if b != exclude_batch]
-        if not paths:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths)
-
-    def read_batches(self, exclude_batch: int | None = None) -> DataFrame:
-        """Only the rows this log appended, without the base history."""
-        paths = [self.batch_path(b) for b in self.batches() if b != exclude_batch]
-        if not paths:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        return f"{self.root}/batch={batch}"
 
     def next_batch(self) -> int:
         done = self.batches()
         return (done[-1] + 1) if done else 0
 
+    # -------------------------------------------------------------- writing
+
     def write_batch(self, df: DataFrame, batch: int) -> DataFrame:
         """Store ``df`` as batch ``batch``, replacing an earlier write of the same batch."""
         path = self.batch_path(batch)
-        df.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(path)
-        return self.spark.read.schema(self.schema).parquet(path)
+        rows = df.select(*self.schema.fieldNames())
+        if self.layout is None:
+            rows.write.mode("overwrite").parquet(path)
+        else:
+            name, expr, _ = self.layout
+            # Range-partitioned on (value, id): each task holds few values, so few files per
+            # value, while a value holding most of the batch still spreads over many tasks.
+            (rows.withColumn(name, expr).repartitionByRange(F.col(name), F.col(self.id_col))
+             .write.mode("overwrite").partitionBy(name).parquet(path))
+        self._batch_max.pop(batch, None)  # rewritten: its maximum is read again when needed
+        return self._scan_batches([path], False)

@@ -35,22 +35,20 @@ def _hadoop_fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, hpath = _hadoop_fs(spark, path)
-    return bool(fs.exists(hpath))
-
-
 def is_file(spark: SparkSession, path: str) -> bool:
     fs, hpath = _hadoop_fs(spark, path)
     return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isFile())
 
 
-def list_dirs(spark: SparkSession, path: str) -> list[str]:
-    """Names of the sub-folders of ``path`` (empty when it does not exist)."""
-    fs, hpath = _hadoop_fs(spark, path)
-    if not fs.exists(hpath):
-        return []
-    return [s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory()]
+def committed_dirs(spark: SparkSession, pattern: str) -> list[str]:
+    """Names of the folders matching ``pattern`` that hold a ``_SUCCESS`` marker.
+
+    One glob call, however many folders there are, so a log with thousands
+    of batches or a table with thousands of versions lists in one round trip.
+    """
+    fs, hpath = _hadoop_fs(spark, f"{pattern}/_SUCCESS")
+    found = fs.globStatus(hpath)
+    return [] if found is None else [s.getPath().getParent().getName() for s in found]
 
 
 class TableStore:
@@ -62,9 +60,9 @@ class TableStore:
 
     def _versions(self, name: str) -> list[int]:
         found = []
-        for d in list_dirs(self.spark, f"{self.root}/{name}"):
+        for d in committed_dirs(self.spark, f"{self.root}/{name}/v*"):
             m = _VERSION.match(d)
-            if m and path_exists(self.spark, f"{self.root}/{name}/{d}/_SUCCESS"):
+            if m:
                 found.append(int(m.group(1)))
         return sorted(found)
 

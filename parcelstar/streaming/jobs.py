@@ -37,7 +37,12 @@ from parcelstar.session import load_time, new_run_dir
 from parcelstar.sources.logs import LandedLog
 from parcelstar.sources.tables import TableStore, is_file, read_input
 from parcelstar.plans.reports import KPI_SQL_COLUMNS
-from parcelstar.streaming.state import kpis_from_sum_table, merge_order_state
+from parcelstar.streaming.state import (
+    ORDER_CHANGES,
+    current_order_state,
+    kpis_from_sum_table,
+    latest_per_order,
+)
 
 
 def file_stream(spark: SparkSession, path: str, schema: StructType,
@@ -136,14 +141,24 @@ def stream_facts(spark: SparkSession, raw_path: str, store: TableStore, facts: L
     return _start(stream.writeStream.foreachBatch(load), checkpoint, available_now, interval)
 
 
-def stream_order_state(spark: SparkSession, raw_path: str, store: TableStore, checkpoint: str,
-                       available_now: bool = True, interval: str = "1 minute") -> StreamingQuery:
-    """Keep each order's latest state current; late, older events never replace newer state."""
-    def merge(batch: DataFrame, epoch: int) -> None:
-        merge_order_state(valid_only(batch), store, "stg_orders_state")
+def stream_order_state(spark: SparkSession, raw_path: str, changes: LandedLog, checkpoint: str,
+                       max_files_per_trigger: int | None = None, available_now: bool = True,
+                       interval: str = "1 minute") -> StreamingQuery:
+    """Keep each order's latest state current; late, older events never replace newer state.
+
+    A streaming aggregate holds the latest state per order in the state
+    store. Each trigger emits only the orders it changed (update mode) and
+    appends them to ``changes`` as one batch, so a trigger costs what its
+    events cost, not what the whole table costs. :func:`current_order_state`
+    reads the table back as the latest change per order.
+    """
+    latest = latest_per_order(valid_only(file_stream(spark, raw_path, RAW_ORDERS, max_files_per_trigger)))
+
+    def record(batch: DataFrame, epoch: int) -> None:
+        changes.write_batch(batch, epoch)
 
-    stream = file_stream(spark, raw_path, RAW_ORDERS)
-    return _start(stream.writeStream.foreachBatch(merge), checkpoint, available_now, interval)
+    writer = latest.writeStream.outputMode("update").foreachBatch(record)
+    return _start(writer, checkpoint, available_now, interval)
 
 
 # ------------------------------------------- jobs over a folder of inputs
@@ -211,10 +226,10 @@ def stream_fact_delivery_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_stage_orders_job(spark: SparkSession, data_dir: str) -> DataFrame:
     root = new_run_dir(spark, "stream-orders-state")
-    store = TableStore(spark, root)
-    stream_order_state(spark, _input_path(data_dir, "raw_orders"), store,
+    changes = LandedLog(spark, ORDER_CHANGES, [], f"{root}/stg_orders_changes")
+    stream_order_state(spark, _input_path(data_dir, "raw_orders"), changes,
                        f"{root}/_checkpoint").awaitTermination()
-    return store.read("stg_orders_state").select(
+    return current_order_state(changes.read_batches()).select(
         "order_id", "latest_event_ts", *ORDER_STATE_COLUMNS)
 
 

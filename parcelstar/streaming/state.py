@@ -6,10 +6,20 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
 from parcelstar.functions.measures import KPI_COLUMNS, kpis_from_sums
 from parcelstar.operators.staging import ORDER_STATE_COLUMNS
-from parcelstar.sources.tables import TableStore
+from parcelstar.schemas import RAW_ORDERS
+
+# Rows of the order-state changelog: one order's latest state as of a trigger,
+# with the storage id of the event it came from.
+ORDER_CHANGES = StructType(
+    [StructField("order_id", StringType(), False),
+     StructField("latest_event_ts", TimestampNTZType(), True)]
+    + [RAW_ORDERS[c] for c in ORDER_STATE_COLUMNS]
+    + [StructField("_raw_order_id", LongType(), True)]
+)
 
 
 def kpis_from_sum_table(sums: DataFrame, group_cols: Sequence[str]) -> DataFrame:
@@ -33,23 +43,14 @@ def latest_per_order(valid_events: DataFrame) -> DataFrame:
     )
 
 
-def merge_order_state(valid_events: DataFrame, store: TableStore, table: str) -> DataFrame:
-    """Fold a batch of valid order events into the stored latest-state table.
+def current_order_state(changes: DataFrame) -> DataFrame:
+    """The latest state per order from a changelog of :func:`latest_per_order` rows.
 
-    A stored order keeps its state unless the batch holds a later event (by
-    time, then storage id), so a late event with an older time never
-    replaces newer state and replaying a batch changes nothing.
+    A later change of the same order wins by event time, then storage id, so
+    the result does not depend on the order in which changes were written.
+    The reduction is an ordinary aggregate, combined map-side.
     """
-    new = latest_per_order(valid_events)
-    if not store.exists(table):
-        return store.write(new, table)
-    cur = store.read(table).alias("c")
-    n = new.alias("n")
-    joined = cur.join(n, F.col("c.order_id") == F.col("n.order_id"), "full_outer")
-    c_rank = F.struct(F.col("c.latest_event_ts"), F.col("c._raw_order_id"))
-    n_rank = F.struct(F.col("n.latest_event_ts"), F.col("n._raw_order_id"))
-    take_new = F.col("c.order_id").isNull() | (F.col("n.order_id").isNotNull() & (n_rank > c_rank))
-    cols = [F.coalesce(F.col("c.order_id"), F.col("n.order_id")).alias("order_id")]
-    for c in ["latest_event_ts", *ORDER_STATE_COLUMNS, "_raw_order_id"]:
-        cols.append(F.when(take_new, F.col("n." + c)).otherwise(F.col("c." + c)).alias(c))
-    return store.write(joined.select(*cols), table)
+    events = changes.select(
+        "order_id", F.col("latest_event_ts").alias("event_ts_utc"),
+        F.col("_raw_order_id").alias("raw_order_id"), *ORDER_STATE_COLUMNS)
+    return latest_per_order(events)

@@ -15,7 +15,8 @@ from parcelstar.plans.landing import delivery_log, land_delivery_batch, order_lo
 from parcelstar.session import new_run_dir
 from parcelstar.sources.tables import TableStore, read_input
 from parcelstar.streaming import jobs
-from parcelstar.streaming.state import kpis_from_sum_table
+from parcelstar.sources.logs import LandedLog
+from parcelstar.streaming.state import ORDER_CHANGES, current_order_state, kpis_from_sum_table
 
 
 def local(path):
@@ -99,7 +100,9 @@ def test_order_state_stream_equals_batch_staging(spark, sf001):
     src = os.path.join(root, "raw")
     # Files are written newest ids first, so later files carry older events.
     split_by(raw, "raw_order_id", src, [(lo, lo + 1500) for lo in range(6000, -1, -1500)])
-    store = TableStore(spark, root)
-    jobs.stream_order_state(spark, src, store, f"{root}/ckpt").awaitTermination()
-    got = store.read("stg_orders_state").drop("_raw_order_id").collect()
+    # One file per trigger, newest events first, so later triggers carry older events.
+    changes = LandedLog(spark, ORDER_CHANGES, [], f"{root}/changes")
+    jobs.stream_order_state(spark, src, changes, f"{root}/ckpt", max_files_per_trigger=1).awaitTermination()
+    assert len(changes.batches()) == 5
+    got = current_order_state(changes.read_batches()).drop("_raw_order_id").collect()
     assert same_multiset(got, stage_orders(raw).collect())
