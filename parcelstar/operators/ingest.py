@@ -144,21 +144,20 @@ def _order_cols(df: DataFrame, leading: Sequence[str]) -> list[str]:
 
 
 def land_deliveries(feed: DataFrame, history: DataFrame, start_id: int | None = None,
-                    event_date_col: str | None = None) -> Landing:
+                    prune: tuple[str, Column] | None = None) -> Landing:
     """Check, deduplicate and number incoming delivery events.
 
     ``accepted`` has the stored log's schema with new ``raw_delivery_id``
     values above the log's maximum (``start_id`` when the caller knows it),
     increasing with arrival time. ``rejects`` holds schema violations (one
     row per broken rule) and key duplicates (``duplicate:history`` or
-    ``duplicate:feed``). ``event_date_col`` names a history column holding
-    the UTC date of ``event_ts_utc`` laid out as folders, so the key check
-    reads only the days the feed touches.
+    ``duplicate:feed``). ``prune = (column, expression)`` names a history
+    column laid out as folders and how to compute it from an event, so the
+    key check reads only the folders the feed can match.
     """
     checked = checked_rows(feed, DELIVERY_CONTRACT).checkpoint(eager=True)
     passing = normalized_deliveries(checked)
     order = _order_cols(passing, ["arrival_ts", "batch_id", *DELIVERY_KEY])
-    prune = None if event_date_col is None else (event_date_col, F.to_date("event_ts_utc"))
     verdicts = key_verdicts(passing, history, DELIVERY_KEY, order, prune).checkpoint(eager=True)
     winners = verdicts.where(F.col("verdict") == "accepted").drop("verdict")
     if start_id is None:

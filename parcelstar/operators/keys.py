@@ -20,13 +20,30 @@ from pyspark.sql import functions as F
 from parcelstar.session import shared_dir
 
 
+# Up to this many rows are numbered by one ordered window in a single task;
+# the count is checked first, so the task's size is bounded.
+SINGLE_TASK_MAX_ROWS = 100_000
+
+
 def assign_keys(df: DataFrame, order_by: Sequence[str | Column], key: str,
-                start: int = 0, partitions: int | None = None) -> DataFrame:
+                start: int = 0, partitions: int | None = None,
+                single_task_max_rows: int = SINGLE_TASK_MAX_ROWS) -> DataFrame:
     """Add column ``key`` numbering the rows ``start + 1, start + 2, ...`` in ``order_by`` order.
 
     ``order_by`` must be a total order over the rows for the numbering to be
-    repeatable; ties are numbered in an arbitrary but fixed order.
+    repeatable; ties are numbered in an arbitrary but fixed order. A small
+    input (at most ``single_task_max_rows``, counted first) is numbered by
+    one ordered window; a larger one in parallel, as described above.
     """
+    if df.limit(single_task_max_rows + 1).count() <= single_task_max_rows:
+        ordered = Window.orderBy(*order_by)
+        return df.select(*[F.col(c) for c in df.columns],
+                         (F.lit(start).cast("bigint") + F.row_number().over(ordered)).alias(key))
+    return _assign_keys_in_parallel(df, order_by, key, start, partitions)
+
+
+def _assign_keys_in_parallel(df: DataFrame, order_by: Sequence[str | Column], key: str,
+                             start: int, partitions: int | None) -> DataFrame:
     spark = df.sparkSession
     shared_dir(spark)  # checkpoint() needs the shared folder
     if partitions is None:

@@ -7,7 +7,7 @@ again (after a failure or a stream restart) replaces what it wrote.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType, TimestampNTZType
 
@@ -23,16 +23,22 @@ QUARANTINE = StructType([
 ])
 
 
-EVENT_DATE = "event_date"
+EVENT_MONTH = "event_month"
+
+
+def event_month() -> Column:
+    """First day of the UTC month of ``event_ts_utc``: the layout of landed delivery batches."""
+    return F.trunc(F.to_date("event_ts_utc"), "month")
 
 
 def delivery_log(spark: SparkSession, base_paths: list[str], root: str) -> LandedLog:
-    """The delivery log, its landed batches laid out by the UTC date of the event time.
+    """The delivery log, its landed batches laid out by the month of the event time.
 
     The event key includes the event time, so a key check only needs the
-    history folders of the dates in the feed.
+    history folders of the months in the feed. Months rather than days keep a
+    micro-batch of late events to a few folders and files.
     """
-    layout = (EVENT_DATE, F.to_date("event_ts_utc"), DateType())
+    layout = (EVENT_MONTH, event_month(), DateType())
     return LandedLog(spark, RAW_DELIVERIES, base_paths, f"{root}/raw_deliveries", layout)
 
 
@@ -57,10 +63,9 @@ def land_delivery_batch(feed: DataFrame, log: LandedLog, quarantine: LandedLog,
     a key lands once across batches and a replayed batch lands as before.
     """
     batch = log.next_batch() if batch is None else batch
-    pruned = log.layout is not None and log.layout[0] == EVENT_DATE
-    history = log.read(exclude_batch=batch, with_layout=pruned)
-    landing = land_deliveries(feed, history, log.max_id(exclude_batch=batch),
-                              EVENT_DATE if pruned else None)
+    prune = None if log.layout is None else (log.layout[0], log.layout[1])
+    history = log.read(exclude_batch=batch, with_layout=prune is not None)
+    landing = land_deliveries(feed, history, log.max_id(exclude_batch=batch), prune)
     return _store(landing, log, quarantine, batch)
 
 

@@ -35,10 +35,14 @@ def _metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery_metrics(_staged(spark, data_dir))
 
 
-def _star(spark: SparkSession, data_dir: str) -> dict:
-    """Load dimensions, calendar and fact into a fresh store and return them."""
+def _star(spark: SparkSession, data_dir: str, store_fact: bool = False) -> dict:
+    """Load dimensions and calendar into a fresh store; the fact is stored only on request.
+
+    A report reads the fact rows once, so by default they stay a plan over
+    the stored dimensions instead of a write followed by a read.
+    """
     store = TableStore(spark, new_run_dir(spark, "star"))
-    return load_star(sources(spark, data_dir), store, load_time())
+    return load_star(sources(spark, data_dir), store, load_time(), store_fact=store_fact)
 
 
 # ------------------------------------------------------------------ staging
@@ -156,7 +160,8 @@ def dim_courier_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fact_delivery_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _star(spark, data_dir)["fact_delivery"]
+    """The fact table, loaded (overwritten) after the dimensions, read back."""
+    return _star(spark, data_dir, store_fact=True)["fact_delivery"]
 
 
 def fact_detail_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,7 +170,7 @@ def fact_detail_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reconcile_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = _star(spark, data_dir)
+    t = _star(spark, data_dir, store_fact=True)
     return facts.reconcile_counts(_staged(spark, data_dir), t["fact_delivery"])
 
 

@@ -81,12 +81,21 @@ def load_fact(stg: DataFrame, hubs: DataFrame, couriers: DataFrame, store: Table
 
 
 def load_star(src: Sources, store: TableStore, now: dt.datetime | None = None,
-              fact_mode: str = "overwrite") -> dict:
-    """Dimensions, calendar and fact for the valid delivery events (staging kept lazy)."""
+              fact_mode: str = "overwrite", store_fact: bool = True) -> dict:
+    """Dimensions, calendar and fact for the valid delivery events (staging kept lazy).
+
+    With ``store_fact=False`` the dimensions and calendar are stored (which
+    fixes their keys) but the fact rows stay a lazy plan over them, for a
+    report that reads them once.
+    """
     now = now or load_time()
     stg = stage_deliveries(src.raw_deliveries)
     tables = load_dimensions(stg, src, store, now)
-    tables["fact_delivery"] = load_fact(stg, tables["dim_hub"], tables["dim_courier"], store, now, fact_mode)
+    if store_fact:
+        tables["fact_delivery"] = load_fact(stg, tables["dim_hub"], tables["dim_courier"], store, now,
+                                            fact_mode)
+    else:
+        tables["fact_delivery"] = build_fact(stg, tables["dim_hub"], tables["dim_courier"], now)
     return tables
 
 

@@ -6,10 +6,10 @@ overwritten whole, so replaying a batch (after a restart) replaces its own
 rows instead of adding them twice, and the batch being replayed is left out
 of the history it is checked against.
 
-A log may lay its batches out by a derived column (the event date for
+A log may lay its batches out by a derived column (the event month for
 deliveries). A join on that column then lets Spark prune the folders a
 lookup cannot match (dynamic partition pruning), so checking a batch of
-keys against years of history reads only the days the batch touches.
+keys against years of history reads only the months the batch touches.
 """
 
 from __future__ import annotations

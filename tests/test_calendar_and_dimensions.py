@@ -64,9 +64,13 @@ def test_new_dimension_keys_follow_code_point_order_and_keep_old_keys(spark):
 
 def test_assign_keys_is_dense_and_ordered_for_any_partitioning(spark):
     df = spark.range(0, 5000).select((F.col("id") * 7919 % 5000).alias("v"))
+    want = [(100 + i + 1, i) for i in range(5000)]
     for parts in (1, 3, 16):
-        got = assign_keys(df, [F.col("v")], "k", start=100, partitions=parts).collect()
-        assert sorted((r.k, r.v) for r in got) == [(100 + i + 1, i) for i in range(5000)]
+        # single_task_max_rows=0 forces the parallel path even for this small input.
+        got = assign_keys(df, [F.col("v")], "k", start=100, partitions=parts, single_task_max_rows=0).collect()
+        assert sorted((r.k, r.v) for r in got) == want
+    small = assign_keys(df.repartition(7), [F.col("v")], "k", start=100).collect()
+    assert sorted((r.k, r.v) for r in small) == want
 
 
 def test_dimension_schema_is_kept(spark):

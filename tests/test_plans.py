@@ -63,17 +63,15 @@ def test_history_is_filtered_by_broadcast_feed_keys(spark, sf001):
     assert "BroadcastHashJoin" in p and "LeftSemi" in p
 
 
-def test_key_check_prunes_history_days_the_feed_does_not_touch(spark, sf001):
-    from pyspark.sql import functions as F
-
+def test_key_check_prunes_history_months_the_feed_does_not_touch(spark, sf001):
     from parcelstar.functions.checks import DELIVERY_CONTRACT
     from parcelstar.operators.ingest import DELIVERY_KEY, checked_rows, normalized_deliveries
-    from parcelstar.plans.landing import EVENT_DATE, delivery_log
+    from parcelstar.plans.landing import EVENT_MONTH, delivery_log, event_month
     from parcelstar.session import new_run_dir
 
     log = delivery_log(spark, [], new_run_dir(spark, "test-pruning"))
     log.write_batch(read_input(spark, sf001, "raw_deliveries"), 0)
     passing = normalized_deliveries(checked_rows(read_input(spark, sf001, "delivery_feed"), DELIVERY_CONTRACT))
-    keys = landed_keys(log.read(with_layout=True), passing, DELIVERY_KEY, (EVENT_DATE, F.to_date("event_ts_utc")))
+    keys = landed_keys(log.read(with_layout=True), passing, DELIVERY_KEY, (EVENT_MONTH, event_month()))
     assert "dynamicpruning" in plan(keys, "simple")
     assert keys.count() == landed_keys(log.read(), passing, DELIVERY_KEY).count()
