@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from parcelstar.functions.measures import KPI_COLUMNS, kpi_sums, kpis_from_sums
+from parcelstar.functions.measures import KPI_COLUMNS, kpi_sums, kpis_from_sums, ratio2
 from parcelstar.operators.joins import checked_broadcast
 
 
@@ -55,6 +55,22 @@ def kpi_by_status(metrics: DataFrame) -> DataFrame:
     return kpi_table(metrics, ["status"]).orderBy(F.desc("total_deliveries"), F.asc_nulls_first("status"))
 
 
+def cost_by_currency(metrics: DataFrame) -> DataFrame:
+    """Delivery volume, total and average cost per currency (exact spelling, NULL as a group).
+
+    Costs are never converted, so one average over all currencies mixes
+    units; this split shows how much each currency carries.
+    """
+    return (
+        metrics.groupBy("currency")
+        .agg(F.count(F.lit(1)).alias("deliveries"), F.sum("total_cost").alias("total_cost"),
+             F.count("total_cost").alias("_n"))
+        .select("currency", "deliveries", F.col("total_cost").cast("decimal(22,2)").alias("total_cost"),
+                ratio2(F.col("total_cost"), F.col("_n")).alias("avg_cost"))
+        .orderBy(F.desc("deliveries"), F.asc_nulls_first("currency"))
+    )
+
+
 def collated_hub_kpis(metrics: DataFrame, collation: str = "UNICODE_CI_AI") -> DataFrame:
     """KPIs per hub where ids differing only in case or accents are one hub.
 
@@ -159,6 +175,12 @@ def top_couriers_star(fact: DataFrame, couriers: DataFrame, n: int = 10) -> Data
                  "on_time_rate_pct", "courier_id", n)
 
 
+def kpi_by_hub_and_courier(fact: DataFrame, hubs: DataFrame, couriers: DataFrame) -> DataFrame:
+    """KPIs per hub and courier pair from the star schema, to find couriers who struggle at one hub."""
+    rows = star_rows(fact, hubs=hubs, couriers=couriers)
+    return kpi_table(rows, ["hub_id", "courier_id"]).orderBy("hub_id", "courier_id")
+
+
 def kpi_by_iso_week(fact: DataFrame, dates: DataFrame) -> DataFrame:
     """KPIs per ISO year and week of the promised date."""
     rows = star_rows(fact, dates=dates, date_cols=("iso_year", "iso_week"))

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcelstar.functions.measures import delay_minutes
+from parcelstar.functions.measures import delay_minutes, ratio2
 from parcelstar.functions.times import ist_to_utc, millis_between
 from parcelstar.operators.staging import valid_only
 
@@ -78,6 +78,25 @@ def ingest_lag_by_source(raw_orders: DataFrame, raw_deliveries: DataFrame) -> Da
     )
 
 
+def late_arrivals_by_source(raw_orders: DataFrame, raw_deliveries: DataFrame,
+                            late_after_ms: int = 86_400_000) -> DataFrame:
+    """Per log and source system: events, and those arriving more than ``late_after_ms`` late.
+
+    ``late_share_pct`` is the late events' share, rounded half away from zero
+    to 2 places. A producer whose share climbs is holding events back.
+    """
+    def lags(df: DataFrame, log: str) -> DataFrame:
+        lag = millis_between(F.col("event_ts_utc"), ist_to_utc(F.col("ingest_ts_ist")))
+        return df.select(F.lit(log).alias("log"), "src_system", lag.alias("lag_ms"))
+
+    both = lags(raw_orders, "orders").unionByName(lags(raw_deliveries, "deliveries"))
+    late = F.count(F.when(F.col("lag_ms") > late_after_ms, F.lit(1)))
+    return (both.groupBy("log", "src_system")
+            .agg(F.count(F.lit(1)).alias("events"), late.alias("late_events"))
+            .select("log", "src_system", "events", "late_events",
+                    ratio2(F.col("late_events") * 100, F.col("events")).alias("late_share_pct")))
+
+
 def orphan_deliveries(raw_deliveries: DataFrame, raw_orders: DataFrame) -> DataFrame:
     """Orders named by valid delivery events that have no valid order event.
 

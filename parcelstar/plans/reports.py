@@ -89,6 +89,10 @@ def kpi_by_status_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpis.kpi_by_status(_metrics(spark, data_dir))
 
 
+def cost_by_currency_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return kpis.cost_by_currency(_metrics(spark, data_dir))
+
+
 def collated_hub_kpis_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpis.collated_hub_kpis(_metrics(spark, data_dir))
 
@@ -209,6 +213,11 @@ def top_couriers_star_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpis.top_couriers_star(t["fact_delivery"], t["dim_courier"], 10)
 
 
+def kpi_by_hub_and_courier_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _star(spark, data_dir)
+    return kpis.kpi_by_hub_and_courier(t["fact_delivery"], t["dim_hub"], t["dim_courier"])
+
+
 def kpi_by_iso_week_job(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _star(spark, data_dir)
     return kpis.kpi_by_iso_week(t["fact_delivery"], t["dim_date"])
@@ -265,6 +274,10 @@ def ingest_lag_by_source_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.ingest_lag_by_source(*_logs(spark, data_dir))
 
 
+def late_arrivals_by_source_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return monitoring.late_arrivals_by_source(*_logs(spark, data_dir))
+
+
 def orphan_deliveries_job(spark: SparkSession, data_dir: str) -> DataFrame:
     orders, deliveries = _logs(spark, data_dir)
     return monitoring.orphan_deliveries(deliveries, orders)
@@ -281,7 +294,7 @@ def upsert_settings_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 
-# --------------------------------------------------------- reference SQL
+# ---------------------------------------------------- expected-result SQL
 #
 # DuckDB statements over the input tables (registered as views under their
 # table names) that state what the jobs above return. Tests run them and
@@ -404,6 +417,17 @@ WITH {_METRICS_CTE}
 SELECT status, {_KPIS} FROM metrics GROUP BY status
 ORDER BY total_deliveries DESC, status ASC NULLS FIRST"""
 
+COST_BY_CURRENCY_SQL = f"""
+WITH {_METRICS_CTE}
+SELECT currency, CAST(count(*) AS BIGINT) AS deliveries,
+       CAST(sum(total_cost) AS DECIMAL(22,2)) AS total_cost, {_COST} AS avg_cost
+FROM metrics GROUP BY currency ORDER BY deliveries DESC, currency ASC NULLS FIRST"""
+
+KPI_BY_HUB_AND_COURIER_SQL = f"""
+WITH {_METRICS_CTE}
+SELECT hub_id, courier_id, {_KPIS} FROM metrics
+WHERE hub_id IS NOT NULL AND courier_id IS NOT NULL GROUP BY hub_id, courier_id ORDER BY 1, 2"""
+
 COLLATED_HUB_KPIS_SQL = f"""
 WITH {_METRICS_CTE}
 SELECT min(hub_id) AS hub_id, CAST(count(*) AS BIGINT) AS total_deliveries,
@@ -528,3 +552,17 @@ FROM project_settings
 UNION ALL
 SELECT 'timezone', 'Asia/Kolkata'
 WHERE NOT EXISTS (SELECT 1 FROM project_settings WHERE setting_key = 'timezone')"""
+
+LATE_ARRIVALS_BY_SOURCE_SQL = """
+SELECT log, src_system, CAST(count(*) AS BIGINT) AS events,
+       CAST(count(*) FILTER (WHERE lag_ms > 86400000) AS BIGINT) AS late_events,
+       """ + _round2("10000 * count(*) FILTER (WHERE lag_ms > 86400000)", "count(*)") + """ AS late_share_pct
+FROM (
+    SELECT 'orders' AS log, src_system,
+           epoch_ms(ingest_ts_ist - INTERVAL 330 MINUTE) - epoch_ms(event_ts_utc) AS lag_ms
+    FROM raw_orders
+    UNION ALL
+    SELECT 'deliveries', src_system,
+           epoch_ms(ingest_ts_ist - INTERVAL 330 MINUTE) - epoch_ms(event_ts_utc)
+    FROM raw_deliveries
+) GROUP BY ALL"""

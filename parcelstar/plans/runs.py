@@ -148,7 +148,7 @@ def full_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 
-# --------------------------------------------------------- reference SQL
+# ---------------------------------------------------- expected-result SQL
 #
 # DuckDB statements over the input tables (registered as views under their
 # table names) that state what the jobs above return. Times round to the

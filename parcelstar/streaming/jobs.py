@@ -233,7 +233,7 @@ def stream_stage_orders_job(spark: SparkSession, data_dir: str) -> DataFrame:
         "order_id", "latest_event_ts", *ORDER_STATE_COLUMNS)
 
 
-# DuckDB reference for the drained daily KPI stream: KPIs per promised UTC
+# DuckDB statement of the expected result of the drained daily KPI stream: KPIs per promised UTC
 # day over every valid event with a promise (no calendar involved).
 KPI_BY_PROMISED_DAY_SQL = """
 WITH metrics AS (

@@ -1,11 +1,11 @@
-"""Every query with a reference statement returns what DuckDB returns on the same tables."""
+"""Every query with an expected-result statement returns what DuckDB returns on the same tables."""
 
 import pytest
 
 from helpers import duck, norm_rows, same_multiset
 from parcelstar.plans import reports as r
 
-# (job, reference SQL, whether row order is part of the result)
+# (job, expected-result SQL, whether row order is part of the result)
 CASES = {
     "stage_deliveries": (r.stage_deliveries_job, r.STAGE_DELIVERIES_SQL, False),
     "stage_orders": (r.stage_orders_job, r.STAGE_ORDERS_SQL, False),
@@ -16,6 +16,9 @@ CASES = {
     "top_couriers": (r.top_couriers_job, r.TOP_COURIERS_SQL, True),
     "collated_hub_kpis": (r.collated_hub_kpis_job, r.COLLATED_HUB_KPIS_SQL, False),
     "kpi_by_status": (r.kpi_by_status_job, r.KPI_BY_STATUS_SQL, False),
+    "cost_by_currency": (r.cost_by_currency_job, r.COST_BY_CURRENCY_SQL, True),
+    "kpi_by_hub_and_courier": (r.kpi_by_hub_and_courier_job, r.KPI_BY_HUB_AND_COURIER_SQL, True),
+    "late_arrivals_by_source": (r.late_arrivals_by_source_job, r.LATE_ARRIVALS_BY_SOURCE_SQL, False),
     "date_bounds": (r.date_bounds_job, r.DATE_BOUNDS_SQL, False),
     "date_spine": (r.date_spine_job, r.DATE_SPINE_SQL, False),
     "dim_date": (r.dim_date_job, r.DIM_DATE_SQL, False),
@@ -56,7 +59,7 @@ def con(folder):
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference(spark, folder, con, name):
+def test_matches_duckdb(spark, folder, con, name):
     job, sql, ordered = CASES[name]
     got = job(spark, folder).collect()
     want = con.execute(sql).fetchall()

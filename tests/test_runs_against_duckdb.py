@@ -39,6 +39,6 @@ def con(folder):
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference(spark, folder, con, name):
+def test_matches_duckdb(spark, folder, con, name):
     job, sql = CASES[name]
     assert same_multiset(job(spark, folder).collect(), con.execute(sql).fetchall())
