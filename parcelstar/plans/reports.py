@@ -241,7 +241,9 @@ def _logs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 
 
 def recent_raw_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return monitoring.newest_first(monitoring.recent_raw(*_logs(spark, data_dir)))
+    """Both logs as one feed. Unsorted: sorting whole logs only to display them would shuffle
+    everything; ``monitoring.newest_first`` orders it for display, ``recent_arrivals`` takes the top."""
+    return monitoring.recent_raw(*_logs(spark, data_dir))
 
 
 def recent_arrivals_job(spark: SparkSession, data_dir: str) -> DataFrame:

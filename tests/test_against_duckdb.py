@@ -36,7 +36,7 @@ CASES = {
     "fact_detail": (r.fact_detail_job, r.FACT_DETAIL_SQL, False),
     "reconcile_counts": (r.reconcile_counts_job, r.RECONCILE_COUNTS_SQL, False),
     "fact_key_gaps": (r.fact_key_gaps_job, r.FACT_KEY_GAPS_SQL, False),
-    "recent_raw": (r.recent_raw_job, r.RECENT_RAW_SQL, True),
+    "recent_raw": (r.recent_raw_job, r.RECENT_RAW_SQL, False),
     "recent_arrivals": (r.recent_arrivals_job, r.RECENT_ARRIVALS_SQL, True),
     "latest_orders": (r.latest_orders_job, r.LATEST_ORDERS_SQL, True),
     "latest_deliveries": (r.latest_deliveries_job, r.LATEST_DELIVERIES_SQL, True),
