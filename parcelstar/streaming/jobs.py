@@ -96,22 +96,24 @@ def stream_orders(spark: SparkSession, feed_path: str, log: LandedLog, quarantin
 
 
 def stream_staging(spark: SparkSession, raw_path: str, out_path: str, checkpoint: str,
-                   available_now: bool = True, interval: str = "1 minute") -> StreamingQuery:
+                   max_files_per_trigger: int | None = None, available_now: bool = True,
+                   interval: str = "1 minute") -> StreamingQuery:
     """Append valid delivery events to the staging folder (exactly-once file sink)."""
-    staged = stage_deliveries(file_stream(spark, raw_path, RAW_DELIVERIES))
+    staged = stage_deliveries(file_stream(spark, raw_path, RAW_DELIVERIES, max_files_per_trigger))
     writer = staged.writeStream.format("parquet").option("path", out_path).outputMode("append")
     return _start(writer, checkpoint, available_now, interval)
 
 
 def stream_kpi_sums(spark: SparkSession, raw_path: str, store: TableStore, table: str,
-                    group_col, checkpoint: str, available_now: bool = True,
-                    interval: str = "1 minute") -> StreamingQuery:
+                    group_col, checkpoint: str, max_files_per_trigger: int | None = None,
+                    available_now: bool = True, interval: str = "1 minute") -> StreamingQuery:
     """Keep per-group KPI sums current in ``store``; rates are computed on read.
 
     The streaming aggregate's state holds one row of sums per group, and
     every trigger publishes the whole (small) table as a new version.
     """
-    metrics = delivery_metrics(stage_deliveries(file_stream(spark, raw_path, RAW_DELIVERIES)))
+    metrics = delivery_metrics(stage_deliveries(
+        file_stream(spark, raw_path, RAW_DELIVERIES, max_files_per_trigger)))
     sums = metrics.groupBy(group_col).agg(*kpi_sums())
 
     def publish(batch: DataFrame, epoch: int) -> None:
@@ -123,8 +125,8 @@ def stream_kpi_sums(spark: SparkSession, raw_path: str, store: TableStore, table
 
 def stream_facts(spark: SparkSession, raw_path: str, store: TableStore, facts: LandedLog,
                  seed_hubs: DataFrame, seed_couriers: DataFrame, checkpoint: str,
-                 now: dt.datetime | None = None, available_now: bool = True,
-                 interval: str = "1 minute") -> StreamingQuery:
+                 now: dt.datetime | None = None, max_files_per_trigger: int | None = None,
+                 available_now: bool = True, interval: str = "1 minute") -> StreamingQuery:
     """Per batch: add new hubs and couriers to the dimensions, then append its facts."""
     def load(batch: DataFrame, epoch: int) -> None:
         stamp = now or load_time()
@@ -137,7 +139,7 @@ def stream_facts(spark: SparkSession, raw_path: str, store: TableStore, facts: L
         facts.write_batch(build_fact(stg, hubs, couriers, stamp), epoch)
         stg.unpersist()
 
-    stream = file_stream(spark, raw_path, RAW_DELIVERIES)
+    stream = file_stream(spark, raw_path, RAW_DELIVERIES, max_files_per_trigger)
     return _start(stream.writeStream.foreachBatch(load), checkpoint, available_now, interval)
 
 

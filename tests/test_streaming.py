@@ -106,3 +106,51 @@ def test_order_state_stream_equals_batch_staging(spark, sf001):
     assert len(changes.batches()) == 5
     got = current_order_state(changes.read_batches()).drop("_raw_order_id").collect()
     assert same_multiset(got, stage_orders(raw).collect())
+
+
+def test_fact_stream_with_restart_keys_every_row_by_the_final_dimensions(spark, sf001):
+    from parcelstar.operators.staging import stage_deliveries
+    from parcelstar.schemas import FACT_DELIVERY
+
+    root = new_run_dir(spark, "test-stream-fact")
+    raw = read_input(spark, sf001, "raw_deliveries")
+    src = os.path.join(root, "raw")
+    seed_hubs, seed_couriers = read_input(spark, sf001, "dim_hub"), read_input(spark, sf001, "dim_courier")
+    store = TableStore(spark, root)
+    facts = LandedLog(spark, FACT_DELIVERY, [], f"{root}/facts")
+    # Two runs over one checkpoint: the second sees only the files added after the first stopped.
+    split_by(raw, "raw_delivery_id", src, [(lo, lo + 2000) for lo in range(0, 4000, 2000)])
+    jobs.stream_facts(spark, src, store, facts, seed_hubs, seed_couriers, f"{root}/ckpt",
+                      max_files_per_trigger=1).awaitTermination()
+    split_by(raw, "raw_delivery_id", src, [(lo, lo + 2000) for lo in range(4000, 10000, 2000)])
+    jobs.stream_facts(spark, src, store, facts, seed_hubs, seed_couriers, f"{root}/ckpt",
+                      max_files_per_trigger=1).awaitTermination()
+
+    stg = stage_deliveries(raw)
+    hubs, couriers = store.read("dim_hub"), store.read("dim_courier")
+    got = facts.read_batches()
+    assert got.count() == stg.count() and got.select("fact_id").distinct().count() == stg.count()
+    joined = (got.join(stg.select(F.col("raw_delivery_id").alias("fact_id"), "hub_id", "courier_id"), "fact_id")
+              .join(hubs.select("hub_id", F.col("hub_key").alias("want_hub")), "hub_id", "left")
+              .join(couriers.select("courier_id", F.col("courier_key").alias("want_courier")), "courier_id", "left"))
+    assert joined.where(~F.col("hub_key").eqNullSafe(F.col("want_hub"))).count() == 0
+    assert joined.where(~F.col("courier_key").eqNullSafe(F.col("want_courier"))).count() == 0
+    assert hubs.select("hub_key").distinct().count() == hubs.count()
+    kept = seed_hubs.join(hubs, ["hub_key", "hub_id"], "left_anti").count()
+    assert kept == 0  # every seeded hub keeps its key
+
+
+def test_daily_kpi_stream_with_restart_equals_batch(spark, sf001):
+    root = new_run_dir(spark, "test-stream-daily")
+    raw = read_input(spark, sf001, "raw_deliveries")
+    src = os.path.join(root, "raw")
+    store = TableStore(spark, root)
+    day = F.to_date("promised_drop_utc").alias("full_date")
+    split_by(raw, "raw_delivery_id", src, [(0, 5000)])
+    jobs.stream_kpi_sums(spark, src, store, "day_sums", day, f"{root}/ckpt").awaitTermination()
+    split_by(raw, "raw_delivery_id", src, [(5000, 10000)])
+    jobs.stream_kpi_sums(spark, src, store, "day_sums", day, f"{root}/ckpt").awaitTermination()
+    streamed = kpis_from_sum_table(store.read("day_sums").where(F.col("full_date").isNotNull()), ["full_date"])
+    metrics = delivery_metrics(stage_deliveries(raw)).where(F.col("promised_drop_utc").isNotNull())
+    batch = kpis.kpi_table(metrics.withColumn("full_date", F.to_date("promised_drop_utc")), ["full_date"])
+    assert same_multiset(streamed.collect(), batch.collect())
