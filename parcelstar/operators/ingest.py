@@ -46,6 +46,18 @@ def checked_rows(feed: DataFrame, contract: Contract) -> DataFrame:
     return feed.dropDuplicates().withColumn("_broken", broken_rules(contract, feed.columns))
 
 
+def check_contract(rows: DataFrame, contract: Contract) -> tuple[DataFrame, DataFrame]:
+    """Split rows into those that fit a log's schema and those that do not.
+
+    Returns ``(accepted, rejected)``; ``rejected`` carries ``reasons``, the
+    array of broken rules. Every input row lands in exactly one of the two.
+    """
+    checked = rows.withColumn("_broken", broken_rules(contract, rows.columns))
+    accepted = checked.where(F.size("_broken") == 0).drop("_broken")
+    rejected = checked.where(F.size("_broken") > 0).withColumnRenamed("_broken", "reasons")
+    return accepted, rejected
+
+
 def schema_rejects(checked: DataFrame, feed_name: str) -> DataFrame:
     """One row per rejected row and broken rule, in quarantine shape."""
     bad = checked.where(F.size("_broken") > 0)
@@ -139,6 +151,20 @@ def key_verdicts(rows: DataFrame, history: DataFrame, key: Sequence[str],
     return marked.select(*rows.columns, verdict.alias("verdict"))
 
 
+def reject_duplicates(batch: DataFrame, existing: DataFrame, keys: Sequence[str],
+                      order_by: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Split a batch into first arrivals of new keys and the rest.
+
+    A key ``existing`` holds never lands again; among the batch's rows of a
+    new key the first by ``order_by`` (a total order) wins. Returns
+    ``(accepted, rejected)``; ``rejected`` has ``verdict`` set to
+    ``history`` or ``feed``.
+    """
+    verdicts = key_verdicts(batch, existing, keys, order_by)
+    accepted = verdicts.where(F.col("verdict") == "accepted").drop("verdict")
+    return accepted, verdicts.where(F.col("verdict") != "accepted")
+
+
 def _order_cols(df: DataFrame, leading: Sequence[str]) -> list[str]:
     return list(leading) + [c for c in df.columns if c not in leading]
 

@@ -71,6 +71,16 @@ def cost_by_currency(metrics: DataFrame) -> DataFrame:
     )
 
 
+def with_key_collation(df: DataFrame, cols: Sequence[str], collation: str = "UNICODE_CI_AI") -> DataFrame:
+    """``df`` with ``cols`` compared under ``collation`` by later grouping, joins and distincts.
+
+    ``UNICODE_CI_AI`` ignores letter case and accents but keeps trailing
+    spaces significant. Collated keys group with a sort-based aggregate, so
+    this is opt-in; keys compare as binary strings by default.
+    """
+    return df.withColumns({c: F.collate(F.col(c), collation) for c in cols})
+
+
 def collated_hub_kpis(metrics: DataFrame, collation: str = "UNICODE_CI_AI") -> DataFrame:
     """KPIs per hub where ids differing only in case or accents are one hub.
 
@@ -79,10 +89,8 @@ def collated_hub_kpis(metrics: DataFrame, collation: str = "UNICODE_CI_AI") -> D
     spelling in code-point order, so the output does not depend on which
     spelling a task saw first.
     """
-    grouped = (
-        metrics.groupBy(F.collate(F.col("hub_id"), collation).alias("_hub"))
-        .agg(F.min("hub_id").alias("hub_id"), *kpi_sums())
-    )
+    keyed = with_key_collation(metrics.withColumn("_hub", F.col("hub_id")), ["_hub"], collation)
+    grouped = keyed.groupBy("_hub").agg(F.min("hub_id").alias("hub_id"), *kpi_sums())
     kpis = kpis_from_sums()
     return (
         grouped.select(

@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from parcelstar.functions.measures import delay_minutes, is_on_time, total_cost
+from parcelstar.operators.monitoring import preview
 
 METRIC_COLUMNS = [
     "delivery_id", "order_id", "courier_id", "hub_id", "status", "promised_drop_utc",
@@ -35,4 +35,4 @@ def metrics_preview(stg: DataFrame, n: int = 10) -> DataFrame:
     A repeatable preview: the order is total because the id is unique, and
     Spark plans the sort plus limit as a per-partition top-n.
     """
-    return delivery_metrics(stg, keep_raw_id=True).orderBy(F.col("raw_delivery_id")).limit(n)
+    return preview(delivery_metrics(stg, keep_raw_id=True), ["raw_delivery_id"], n)

@@ -40,6 +40,11 @@ def latest_rows(raw: DataFrame, id_col: str, n: int, cols: Sequence[str]) -> Dat
     return raw.orderBy(F.desc(id_col)).limit(n).select(*cols)
 
 
+def preview(df: DataFrame, order_by: Sequence[str], n: int = 10) -> DataFrame:
+    """A bounded, repeatable look at ``df``: its first ``n`` rows by ``order_by`` (a total order)."""
+    return df.orderBy(*order_by).limit(n)
+
+
 def sample_rows(raw: DataFrame, id_col: str, n: int, seed: int, cols: Sequence[str]) -> DataFrame:
     """``n`` distinct rows drawn uniformly without replacement, repeatable by seed.
 

@@ -96,3 +96,27 @@ def test_key_verdicts_round_the_key_time(spark):
                  ingest.delivery_key_verdicts(spark.createDataFrame(rows, DELIVERY_FEED), history(spark)).collect())
     assert [g[1] for g in got] == ["accepted", "feed"]
     assert got[0][2] == dt.datetime(2025, 1, 31, 10, 0, 1)
+
+
+def test_check_contract_splits_every_row_once(spark):
+    from parcelstar.functions.checks import DELIVERY_CONTRACT
+
+    rows = [feed_row(f"DEL_{i}", arrival_s=i) for i in range(6)] + [feed_row("DEL_X", payload="{")]
+    feed = spark.createDataFrame(rows, DELIVERY_FEED)
+    accepted, rejected = ingest.check_contract(feed, DELIVERY_CONTRACT)
+    assert accepted.count() == 6 and accepted.columns == feed.columns
+    assert [list(r.reasons) for r in rejected.collect()] == [["json:payload_json"]]
+
+
+def test_reject_duplicates_keeps_first_arrival_of_new_keys(spark):
+    t = dt.datetime(2025, 1, 31, 10, 0)
+    # A hot key: most of the batch repeats one key; exactly one of its rows may land.
+    rows = [feed_row("DEL_HOT", arrival_s=100 - i, base=float(i)) for i in range(30)]
+    rows += [feed_row("DEL_OLD", arrival_s=1), feed_row("DEL_NEW", arrival_s=2)]
+    batch = spark.createDataFrame(rows, DELIVERY_FEED)
+    order = ["arrival_ts", "batch_id", "base_cost"]
+    accepted, rejected = ingest.reject_duplicates(batch, history(spark, [("DEL_OLD", t, "drop")]),
+                                                  ingest.DELIVERY_KEY, order)
+    got = {r.delivery_id: r.base_cost for r in accepted.collect()}
+    assert got == {"DEL_HOT": 29.0, "DEL_NEW": 10.0}
+    assert sorted(r.verdict for r in rejected.collect()) == ["feed"] * 29 + ["history"]
