@@ -30,7 +30,9 @@ def load_dimension(stg: DataFrame, existing: DataFrame, id_col: str, key_col: st
     ``created_at = now``. Existing rows pass through unchanged.
     """
     known = checked_broadcast(existing.select(id_col))
-    new_ids = distinct_keys(stg, id_col).join(known, id_col, "left_anti")
+    # The new ids are few but come from a scan of all staged events; checkpointing them
+    # lets key assignment count and number them without scanning the events again.
+    new_ids = distinct_keys(stg, id_col).join(known, id_col, "left_anti").checkpoint(eager=True)
     keyed = assign_keys(new_ids, [F.col(id_col)], key_col, start=max_value(existing, key_col))
     new_rows = keyed.select(
         F.col(key_col),

@@ -40,6 +40,13 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isFile())
 
 
+def matching_dirs(spark: SparkSession, pattern: str) -> list[str]:
+    """Names of the entries matching ``pattern`` (committed or not), in one glob call."""
+    fs, hpath = _hadoop_fs(spark, pattern)
+    found = fs.globStatus(hpath)
+    return [] if found is None else [s.getPath().getName() for s in found]
+
+
 def committed_dirs(spark: SparkSession, pattern: str) -> list[str]:
     """Names of the folders matching ``pattern`` that hold a ``_SUCCESS`` marker.
 
@@ -98,8 +105,11 @@ class TableStore:
         if mode == "append" and current is not None:
             target, save_mode = current, "append"
         else:
-            versions = self._versions(name)
-            nxt = (versions[-1] + 1) if versions else 1
+            # Number past every version folder, committed or not: a write that died midway
+            # leaves a folder without _SUCCESS, which a retry skips instead of tripping on.
+            taken = [int(m.group(1)) for d in matching_dirs(self.spark, f"{self.root}/{name}/v*")
+                     if (m := _VERSION.match(d))]
+            nxt = max(taken, default=0) + 1
             target, save_mode = f"{self.root}/{name}/v{nxt:06d}", "errorifexists"
         writer = df.write.mode(save_mode)
         partition_by = list(partition_by)

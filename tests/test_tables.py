@@ -36,3 +36,18 @@ def test_collated_keys_group_case_and_accent_variants(spark):
 def test_preview_is_bounded_and_ordered(spark):
     df = spark.range(100).selectExpr("id", "id % 7 AS g")
     assert [r.id for r in preview(df, ["g", "id"], 3).collect()] == [0, 7, 14]
+
+
+def test_a_write_that_died_midway_is_skipped_not_reused(spark):
+    root = new_run_dir(spark, "test-tables-retry")
+    store = TableStore(spark, root)
+    a = spark.createDataFrame([(1, "a")], "k int, v string")
+    store.write(a, "t")
+    # Leave a version folder without _SUCCESS, as a failed job would.
+    spark.createDataFrame([(9, "x")], "k int, v string").write.parquet(f"{root}/t/v000002")
+    import os
+    local = f"{root}/t/v000002"[len("file:"):] if root.startswith("file:") else f"{root}/t/v000002"
+    os.remove(os.path.join(local, "_SUCCESS"))
+    assert store.read("t").count() == 1  # the uncommitted version is not current
+    store.write(a.union(a), "t")
+    assert store.current_path("t").endswith("v000003") and store.read("t").count() == 2
