@@ -1,6 +1,7 @@
 """Landing feeds: schema rules, rounding, key deduplication and storage ids."""
 
 import datetime as dt
+import json
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -120,3 +121,31 @@ def test_reject_duplicates_keeps_first_arrival_of_new_keys(spark):
     got = {r.delivery_id: r.base_cost for r in accepted.collect()}
     assert got == {"DEL_HOT": 29.0, "DEL_NEW": 10.0}
     assert sorted(r.verdict for r in rejected.collect()) == ["feed"] * 29 + ["history"]
+
+
+JSON_CASES = [
+    '[1,]', '{"a":1,}', '01', '1.', '.5', '-', '"\\x"', '"a\tb"', 'true false', '  {}  ', '{}\n',
+    '{"a":"\\ud800"}', '1e400', '-0', '1E+2', '[[[[[]]]]]', '{"a":[1,2,{"b":null}]}', 'nul', '[1 2]',
+    '{"a" 1}', '{a:1}', '"\\u00e9"', '"é"', '[]', '{}', '""', ' ', '\n', '[1]]', '{"a":1}}',
+    '{"a":1} {"b":2}', '/*c*/1', '1 // c', "'a'", '[NaN]', 'Infinity', '-Infinity', '0x10',
+    '1.5e-3', '[true,false,null]', '"\\/"', '"\\b\\f\\n\\r\\t"', '{"":1}', '123456789012345678901234567890',
+]
+
+
+def _strict_json(text):
+    def no_constants(name):
+        raise ValueError(name)
+    try:
+        json.loads(text, parse_constant=no_constants)
+        return True
+    except ValueError:
+        return False
+
+
+def test_json_validity_agrees_with_a_strict_parser(spark):
+    from parcelstar.functions.checks import is_valid_json
+
+    df = spark.createDataFrame([(c,) for c in JSON_CASES] + [(None,)], "j string")
+    got = {r.j: r.v for r in df.select("j", is_valid_json(F.col("j")).alias("v")).collect()}
+    assert got.pop(None) is None
+    assert got == {c: _strict_json(c) for c in JSON_CASES}

@@ -111,3 +111,20 @@ def test_delay_ignores_the_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
 
+
+
+def test_ratio2_matches_exact_decimal_rounding(spark):
+    import random
+
+    from parcelstar.functions.measures import ratio2
+
+    rng = random.Random(7)
+    pairs = [(rng.randint(-10**12, 10**12), rng.randint(1, 10**9)) for _ in range(3000)]
+    pairs += [(5, 1000), (-5, 1000), (15, 1000), (1, 200), (-1, 200), (0, 7), (10**15, 3)]  # ties and edges
+    df = spark.createDataFrame(pairs, "x bigint, y bigint")
+    got = df.select("x", "y", ratio2(F.col("x") / F.lit(100).cast("decimal(3,0)"), F.col("y")).alias("r"))
+    for row in got.collect():
+        # x is in hundredths: round |x| / y half up in integers, then restore the sign.
+        q = (2 * abs(row.x) + row.y) // (2 * row.y)
+        want = Decimal(q if row.x >= 0 else -q) / 100
+        assert row.r == float(want), (row.x, row.y, row.r, want)
