@@ -61,9 +61,14 @@ def committed_dirs(spark: SparkSession, pattern: str) -> list[str]:
 class TableStore:
     """Versioned Parquet tables under one root folder."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, keep_versions: int | None = None):
+        """``keep_versions``: after each overwrite, remove versions this store object wrote
+        earlier in this run beyond the newest ``keep_versions`` (never versions it did not
+        write). ``None`` keeps everything."""
         self.spark = spark
         self.root = root.rstrip("/")
+        self.keep_versions = keep_versions
+        self._written: dict[str, list[str]] = {}
 
     def _versions(self, name: str) -> list[int]:
         found = []
@@ -116,4 +121,16 @@ class TableStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(target)
+        if save_mode == "errorifexists":
+            self._retire_old_versions(name, target)
         return self.spark.read.schema(df.schema).parquet(target)
+
+    def _retire_old_versions(self, name: str, newest: str) -> None:
+        written = self._written.setdefault(name, [])
+        written.append(newest)
+        if self.keep_versions is None:
+            return
+        while len(written) > self.keep_versions:
+            old = written.pop(0)
+            fs, hpath = _hadoop_fs(self.spark, old)
+            fs.delete(hpath, True)

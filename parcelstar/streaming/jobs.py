@@ -110,7 +110,9 @@ def stream_kpi_sums(spark: SparkSession, raw_path: str, store: TableStore, table
     """Keep per-group KPI sums current in ``store``; rates are computed on read.
 
     The streaming aggregate's state holds one row of sums per group, and
-    every trigger publishes the whole (small) table as a new version.
+    every trigger publishes the whole (small) table as a new version; give
+    the store a ``keep_versions`` so a long-running stream does not pile
+    them up.
     """
     metrics = delivery_metrics(stage_deliveries(
         file_stream(spark, raw_path, RAW_DELIVERIES, max_files_per_trigger)))
@@ -197,7 +199,7 @@ def stream_stage_deliveries_job(spark: SparkSession, data_dir: str) -> DataFrame
 
 def stream_kpi_by_hub_job(spark: SparkSession, data_dir: str) -> DataFrame:
     root = new_run_dir(spark, "stream-kpi-hub")
-    store = TableStore(spark, root)
+    store = TableStore(spark, root, keep_versions=2)
     stream_kpi_sums(spark, _input_path(data_dir, "raw_deliveries"), store, "hub_sums", "hub_id",
                     f"{root}/_checkpoint").awaitTermination()
     kpis = kpis_from_sum_table(store.read("hub_sums"), ["hub_id"])
@@ -208,7 +210,7 @@ def stream_kpi_by_hub_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_kpi_daily_job(spark: SparkSession, data_dir: str) -> DataFrame:
     root = new_run_dir(spark, "stream-kpi-daily")
-    store = TableStore(spark, root)
+    store = TableStore(spark, root, keep_versions=2)
     day = F.to_date("promised_drop_utc").alias("full_date")
     stream_kpi_sums(spark, _input_path(data_dir, "raw_deliveries"), store, "day_sums", day,
                     f"{root}/_checkpoint").awaitTermination()

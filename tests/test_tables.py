@@ -51,3 +51,16 @@ def test_a_write_that_died_midway_is_skipped_not_reused(spark):
     assert store.read("t").count() == 1  # the uncommitted version is not current
     store.write(a.union(a), "t")
     assert store.current_path("t").endswith("v000003") and store.read("t").count() == 2
+
+
+def test_retention_removes_only_versions_this_store_wrote(spark):
+    root = new_run_dir(spark, "test-tables-retention")
+    a = spark.createDataFrame([(1, "a")], "k int, v string")
+    TableStore(spark, root).write(a, "t")  # written by another store: never removed
+    store = TableStore(spark, root, keep_versions=2)
+    for _ in range(4):
+        store.write(a, "t")
+    import os
+    local = f"{root}/t"[len("file:"):] if root.startswith("file:") else f"{root}/t"
+    assert sorted(d for d in os.listdir(local) if d.startswith("v")) == ["v000001", "v000004", "v000005"]
+    assert store.read("t").count() == 1
