@@ -91,9 +91,14 @@ class LandedLog:
             out = out.unionByName(p)
         return out
 
-    def read_batches(self, exclude_batch: int | None = None) -> DataFrame:
-        """Only the rows this log appended, without the base history."""
-        paths = [self.batch_path(b) for b in self.batches() if b != exclude_batch]
+    def read_batches(self, exclude_batch: int | None = None, after: int | None = None,
+                     upto: int | None = None) -> DataFrame:
+        """Only the rows this log appended, without the base history.
+
+        ``after`` and ``upto`` restrict it to batches ``after < batch <= upto``.
+        """
+        paths = [self.batch_path(b) for b in self.batches()
+                 if b != exclude_batch and (after is None or b > after) and (upto is None or b <= upto)]
         return self._scan_batches(paths, False) if paths else self._empty(False)
 
     # ------------------------------------------------------------ ids, batches

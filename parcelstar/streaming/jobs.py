@@ -39,7 +39,7 @@ from parcelstar.sources.tables import TableStore, is_file, read_input
 from parcelstar.plans.reports import KPI_SQL_COLUMNS
 from parcelstar.streaming.state import (
     ORDER_CHANGES,
-    current_order_state,
+    compact_order_state,
     kpis_from_sum_table,
     latest_per_order,
 )
@@ -229,12 +229,14 @@ def stream_fact_delivery_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_stage_orders_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the order log into the order-state changelog until drained, then compact it into
+    the stored ``stg_orders`` snapshot; the snapshot's orders."""
     root = new_run_dir(spark, "stream-orders-state")
     changes = LandedLog(spark, ORDER_CHANGES, [], f"{root}/stg_orders_changes")
     stream_order_state(spark, _input_path(data_dir, "raw_orders"), changes,
                        f"{root}/_checkpoint").awaitTermination()
-    return current_order_state(changes.read_batches()).select(
-        "order_id", "latest_event_ts", *ORDER_STATE_COLUMNS)
+    snapshot = compact_order_state(changes, TableStore(spark, root))
+    return snapshot.select("order_id", "latest_event_ts", *ORDER_STATE_COLUMNS)
 
 
 # DuckDB statement of the expected result of the drained daily KPI stream: KPIs per promised UTC

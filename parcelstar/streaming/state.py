@@ -11,6 +11,8 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 from parcelstar.functions.measures import KPI_COLUMNS, kpis_from_sums
 from parcelstar.operators.staging import ORDER_STATE_COLUMNS
 from parcelstar.schemas import RAW_ORDERS
+from parcelstar.sources.logs import LandedLog
+from parcelstar.sources.tables import TableStore
 
 # Rows of the order-state changelog: one order's latest state as of a trigger,
 # with the storage id of the event it came from.
@@ -54,3 +56,36 @@ def current_order_state(changes: DataFrame) -> DataFrame:
         "order_id", F.col("latest_event_ts").alias("event_ts_utc"),
         F.col("_raw_order_id").alias("raw_order_id"), *ORDER_STATE_COLUMNS)
     return latest_per_order(events)
+
+
+def compact_order_state(changes: LandedLog, store: TableStore, table: str = "stg_orders") -> DataFrame:
+    """Fold the changelog into a stored snapshot of the latest state per order.
+
+    The snapshot remembers the last batch it holds (``_upto``), so each
+    compaction reads the previous snapshot plus only the newer batches, and
+    running it twice changes nothing. Returns the stored snapshot.
+    """
+    done = changes.batches()
+    if not done:
+        return store.write(changes.read_batches().withColumn("_upto", F.lit(-1).cast("long")), table)
+    upto = done[-1]
+    previous, after = None, None
+    if store.exists(table):
+        previous = store.read(table)
+        after = previous.agg(F.max("_upto")).first()[0]
+        if after is not None and after >= upto:
+            return previous
+    rows = changes.read_batches(after=after, upto=upto)
+    if previous is not None:
+        rows = previous.drop("_upto").unionByName(rows)
+    return store.write(current_order_state(rows).withColumn("_upto", F.lit(upto).cast("long")), table)
+
+
+def order_state(changes: LandedLog, store: TableStore, table: str = "stg_orders") -> DataFrame:
+    """The latest state per order: the stored snapshot plus changes newer than it."""
+    if not store.exists(table):
+        return current_order_state(changes.read_batches())
+    snapshot = store.read(table)
+    after = snapshot.agg(F.max("_upto")).first()[0]
+    newer = changes.read_batches(after=after)
+    return current_order_state(snapshot.drop("_upto").unionByName(newer))

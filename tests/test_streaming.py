@@ -16,7 +16,13 @@ from parcelstar.session import new_run_dir
 from parcelstar.sources.tables import TableStore, read_input
 from parcelstar.streaming import jobs
 from parcelstar.sources.logs import LandedLog
-from parcelstar.streaming.state import ORDER_CHANGES, current_order_state, kpis_from_sum_table
+from parcelstar.streaming.state import (
+    ORDER_CHANGES,
+    compact_order_state,
+    current_order_state,
+    kpis_from_sum_table,
+    order_state,
+)
 
 
 def local(path):
@@ -108,6 +114,27 @@ def test_order_state_stream_equals_batch_staging(spark, sf001):
     assert same_multiset(got, stage_orders(raw).collect())
 
 
+def test_order_state_compaction_equals_the_changelog(spark, sf001):
+    from parcelstar.operators.staging import stage_orders
+
+    root = new_run_dir(spark, "test-stream-compaction")
+    raw = read_input(spark, sf001, "raw_orders")
+    src = os.path.join(root, "raw")
+    changes = LandedLog(spark, ORDER_CHANGES, [], f"{root}/changes")
+    store = TableStore(spark, root)
+    split_by(raw, "raw_order_id", src, [(lo, lo + 1500) for lo in range(6000, 2999, -1500)])
+    jobs.stream_order_state(spark, src, changes, f"{root}/ckpt", max_files_per_trigger=1).awaitTermination()
+    compact_order_state(changes, store)
+    # Older events arrive after the compaction; the snapshot plus newer changes stay exact.
+    split_by(raw, "raw_order_id", src, [(lo, lo + 1500) for lo in range(1500, -1, -1500)])
+    jobs.stream_order_state(spark, src, changes, f"{root}/ckpt", max_files_per_trigger=1).awaitTermination()
+    want = stage_orders(raw).collect()
+    assert same_multiset(order_state(changes, store).drop("_raw_order_id").collect(), want)
+    snapshot = compact_order_state(changes, store)
+    assert same_multiset(snapshot.drop("_raw_order_id", "_upto").collect(), want)
+    assert compact_order_state(changes, store).count() == snapshot.count()
+
+
 def test_fact_stream_with_restart_keys_every_row_by_the_final_dimensions(spark, sf001):
     from parcelstar.operators.staging import stage_deliveries
     from parcelstar.schemas import FACT_DELIVERY
