@@ -33,12 +33,15 @@ class LandedLog:
     """
 
     def __init__(self, spark: SparkSession, schema: StructType, base_paths: list[str], root: str,
-                 layout: tuple[str, Column, DataType] | None = None):
+                 layout: tuple[str, Column, DataType] | None = None, history: str | None = None):
+        """``history``, when given, replaces ``base_paths``: a folder of the base rows already
+        laid out by the layout column (see :func:`relayout_history`)."""
         self.spark = spark
         self.schema = schema
-        self.base_paths = list(base_paths)
+        self.base_paths = list(base_paths) if history is None else [history]
         self.root = root.rstrip("/")
         self.layout = layout
+        self.history = history
         self.id_col = schema.fieldNames()[0]
         self._base_max: int | None = None
         self._batch_max: dict[int, int] = {}
@@ -59,6 +62,12 @@ class LandedLog:
         return df.select(*keep)
 
     def _scan_base(self, with_layout: bool) -> DataFrame:
+        if self.history is not None and self.layout is not None:
+            # Laid-out history: the layout column comes from folder names, so joins prune it.
+            name, _, dtype = self.layout
+            stored = StructType(self.schema.fields + [StructField(name, dtype, True)])
+            df = self.spark.read.schema(stored).parquet(self.history)
+            return df if with_layout else df.select(*self.schema.fieldNames())
         df = self.spark.read.schema(self.schema).parquet(*self.base_paths)
         if with_layout and self.layout is not None:
             name, expr, _ = self.layout
@@ -156,3 +165,21 @@ class LandedLog:
              .write.mode("overwrite").partitionBy(name).parquet(path))
         self._batch_max.pop(batch, None)  # rewritten: its maximum is read again when needed
         return self._scan_batches([path], False)
+
+
+def relayout_history(log: LandedLog, target: str) -> LandedLog:
+    """Copy a log's base files, once, into folders by its layout column; return a log reading them.
+
+    The given history is usually one large unpartitioned set of files, which
+    a key check must read in full. Laid out like the landed batches, it is
+    pruned by the same join, so landing a batch reads only the history
+    folders its events can match. ``target`` must not exist yet.
+    """
+    if log.layout is None:
+        raise ValueError("the log has no layout to arrange its history by")
+    name, _, _ = log.layout
+    rows = log._scan_base(True)
+    # Range-partitioned on (value, id), as for landed batches: a hot month spreads over tasks.
+    (rows.repartitionByRange(F.col(name), F.col(log.id_col))
+     .write.mode("errorifexists").partitionBy(name).parquet(target))
+    return LandedLog(log.spark, log.schema, [], log.root, log.layout, history=target)

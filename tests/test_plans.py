@@ -75,3 +75,31 @@ def test_key_check_prunes_history_months_the_feed_does_not_touch(spark, sf001):
     keys = landed_keys(log.read(with_layout=True), passing, DELIVERY_KEY, (EVENT_MONTH, event_month()))
     assert "dynamicpruning" in plan(keys, "simple")
     assert keys.count() == landed_keys(log.read(), passing, DELIVERY_KEY).count()
+
+
+def test_relaid_history_is_pruned_too_and_lands_the_same(spark, sf001):
+    import os
+
+    from helpers import same_multiset
+    from parcelstar.plans.landing import delivery_log, land_delivery_batch, quarantine_log
+    from parcelstar.session import new_run_dir
+    from parcelstar.sources.logs import relayout_history
+
+    base = [os.path.join(sf001, "raw_deliveries.parquet")]
+    feed = read_input(spark, sf001, "delivery_feed")
+    plain_root, laid_root = new_run_dir(spark, "test-plain"), new_run_dir(spark, "test-laid")
+    plain = land_delivery_batch(feed, delivery_log(spark, base, plain_root), quarantine_log(spark, plain_root, "d"))
+    laid_log = relayout_history(delivery_log(spark, base, laid_root), f"{laid_root}/history")
+    assert laid_log.read().count() == read_input(spark, sf001, "raw_deliveries").count()
+    laid = land_delivery_batch(feed, laid_log, quarantine_log(spark, laid_root, "d"))
+    assert same_multiset(laid.collect(), plain.collect())
+    from parcelstar.functions.checks import DELIVERY_CONTRACT
+    from parcelstar.operators.ingest import DELIVERY_KEY, checked_rows, normalized_deliveries
+    from parcelstar.plans.landing import EVENT_MONTH, event_month
+
+    # The feed rows as landing checks them: only rows that pass the schema rules.
+    passing = normalized_deliveries(checked_rows(feed, DELIVERY_CONTRACT))
+    keys = landed_keys(laid_log.read(with_layout=True), passing, DELIVERY_KEY, (EVENT_MONTH, event_month()))
+    scans = [line for line in plan(keys, "formatted").split("\n\n") if line.startswith("(") and "Scan parquet" in line]
+    history_scan = [scan for scan in scans if "event_month" in scan.split("ReadSchema")[0]]
+    assert history_scan and "dynamicpruning" in history_scan[0]
