@@ -77,3 +77,17 @@ def test_dimension_schema_is_kept(spark):
     hubs, _, _ = empty_dims(spark)
     grown = load_dim_hub(stage_deliveries(deliveries(spark)), hubs, dt.datetime(2025, 1, 1))
     assert grown.schema.fieldNames() == DIM_HUB.fieldNames()
+
+
+def test_calendar_attributes_for_seven_years_match_duckdb(spark):
+    import duckdb
+
+    bounds = spark.createDataFrame([(dt.date(1995, 1, 1), dt.date(2001, 12, 31))], "start_dt date, end_dt date")
+    got = [tuple(r) for r in cal.build_dim_date(cal.date_spine(bounds)).orderBy("date_key").collect()]
+    want = duckdb.sql("""
+        SELECT CAST(strftime(d, '%Y%m%d') AS INTEGER), CAST(d AS DATE), isoyear(d), week(d), year(d),
+               quarter(d), month(d), strftime(d, '%b'), day(d), isodow(d), strftime(d, '%a'),
+               CASE WHEN isodow(d) IN (6, 7) THEN 1 ELSE 0 END
+        FROM generate_series(DATE '1995-01-01', DATE '2001-12-31', INTERVAL 1 DAY) AS t(d) ORDER BY 1
+    """).fetchall()
+    assert len(got) == 2557 and got == [tuple(int(v) if isinstance(v, int) else v for v in r) for r in want]
