@@ -4,6 +4,7 @@ import math
 import os
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from helpers import duck, same_multiset
@@ -24,9 +25,14 @@ SELECT CAST(promised_drop_utc AS DATE) AS full_date, count(DISTINCT delivery_id)
 FROM raw_deliveries WHERE is_valid = 1 AND promised_drop_utc IS NOT NULL GROUP BY 1"""
 
 
-def test_delay_quantiles_are_within_one_percent_of_rank(spark, sf001):
-    delays = duck(sf001).execute(DELAYS).df()
-    got = {r.hub_id: r for r in reports.delay_quantiles_by_hub_job(spark, sf001).collect()}
+@pytest.fixture(params=["sf0.01", "odd"])
+def folder(request, data_root):
+    return os.path.join(data_root, request.param)
+
+
+def test_delay_quantiles_are_within_one_percent_of_rank(spark, folder):
+    delays = duck(folder).execute(DELAYS).df()
+    got = {r.hub_id: r for r in reports.delay_quantiles_by_hub_job(spark, folder).collect()}
     groups = {None if isinstance(k, float) and math.isnan(k) else k: g["delay"].sort_values().tolist()
               for k, g in delays.groupby("hub_id", dropna=False)}
     assert set(got) == set(groups)
@@ -40,10 +46,10 @@ def test_delay_quantiles_are_within_one_percent_of_rank(spark, sf001):
             assert lo - 0.01 * n - 1 <= target <= hi + 0.01 * n + 1
 
 
-def test_distinct_deliveries_per_day_are_close_and_exact_when_small(spark, sf001):
-    exact = {r[0]: (r[1], r[2]) for r in duck(sf001).execute(DISTINCT_PER_DAY).fetchall()}
+def test_distinct_deliveries_per_day_are_close_and_exact_when_small(spark, folder):
+    exact = {r[0]: (r[1], r[2]) for r in duck(folder).execute(DISTINCT_PER_DAY).fetchall()}
     got = {r.full_date: (r.deliveries, r.events) for r in
-           reports.distinct_deliveries_by_day_approx_job(spark, sf001).collect()}
+           reports.distinct_deliveries_by_day_approx_job(spark, folder).collect()}
     assert set(got) == set(exact)
     for day, (n, events) in exact.items():
         assert got[day][1] == events
