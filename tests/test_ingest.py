@@ -149,3 +149,36 @@ def test_json_validity_agrees_with_a_strict_parser(spark):
     got = {r.j: r.v for r in df.select("j", is_valid_json(F.col("j")).alias("v")).collect()}
     assert got.pop(None) is None
     assert got == {c: _strict_json(c) for c in JSON_CASES}
+
+
+def test_key_verdicts_match_brute_force_on_random_feeds(spark):
+    import random
+
+    t0 = dt.datetime(2025, 1, 31, 10, 0)
+    for seed in range(3):
+        rng = random.Random(seed)
+        rows = []
+        for _ in range(60):
+            key = rng.choice(["DEL_A", "DEL_B", "DEL_C", "DEL_D"])
+            rows.append(feed_row(key, arrival_s=rng.randint(0, 5), batch=rng.randint(0, 2),
+                                 event_ts=t0 + dt.timedelta(seconds=rng.choice([0, 0, 1])),
+                                 base=rng.choice([1.0, 2.0, None])))
+        rows += rows[:10]  # rows repeated in every column count once
+        landed = {("DEL_D", t0, "drop")}
+        feed = spark.createDataFrame(rows, DELIVERY_FEED)
+        got = ingest.delivery_key_verdicts(feed, history(spark, sorted(landed))).collect()
+
+        distinct = set(rows)
+        assert len(got) == len(distinct)
+        by_key = {}
+        for r in got:
+            by_key.setdefault((r.delivery_id, r.event_ts_utc, r.event_type), []).append(r)
+        for key, group in by_key.items():
+            verdicts = sorted(r.verdict for r in group)
+            if key in landed:
+                assert set(verdicts) == {"history"}
+                continue
+            assert verdicts.count("accepted") == 1 and set(verdicts) <= {"accepted", "feed"}
+            first = min((r.arrival_ts, r.batch_id) for r in group)
+            winner = next(r for r in group if r.verdict == "accepted")
+            assert (winner.arrival_ts, winner.batch_id) == first
