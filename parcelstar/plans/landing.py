@@ -69,22 +69,44 @@ def land_delivery_batch(feed: DataFrame, log: LandedLog, quarantine: LandedLog,
     return _store(landing, log, quarantine, batch)
 
 
+def seen_feed_log(spark: SparkSession, root: str, schema) -> LandedLog:
+    """The feed rows a stream has already taken in, laid out by event month.
+
+    A row is remembered exactly as it arrived (all columns), so "equal in
+    every column" is decided on the feed's own values, not on the rounded
+    values that get stored. Rows without an event time go to a fixed month.
+    """
+    month = F.coalesce(event_month(), F.lit("1900-01-01").cast("date"))
+    return LandedLog(spark, schema, [], f"{root}/seen_feed", (EVENT_MONTH, month, DateType()))
+
+
+def unseen_rows(feed: DataFrame, seen: LandedLog, batch: int) -> DataFrame:
+    """Distinct rows of ``feed`` that no other batch of ``seen`` took in (all columns, NULLs equal).
+
+    The comparison also matches on the event month, which ``seen`` is laid
+    out by, so only the months present in the batch are read.
+    """
+    name, month, _ = seen.layout
+    rows = feed.dropDuplicates().withColumn(name, month).alias("n")
+    earlier = seen.read(exclude_batch=batch, with_layout=True).alias("e")
+    cond = F.col(f"n.{name}") == F.col(f"e.{name}")
+    for c in feed.columns:
+        cond = cond & F.col(f"n.{c}").eqNullSafe(F.col(f"e.{c}"))
+    return rows.join(earlier, cond, "left_anti").select(*[F.col(f"n.{c}") for c in feed.columns])
+
+
 def land_order_batch(feed: DataFrame, log: LandedLog, quarantine: LandedLog,
-                     batch: int | None = None, dedupe_against_batches: bool = False) -> DataFrame:
+                     batch: int | None = None, seen: LandedLog | None = None) -> DataFrame:
     """Land order events as batch ``batch`` of ``log`` and return the stored rows.
 
-    With ``dedupe_against_batches`` a row equal in every column to a row an
-    earlier batch of this log landed (a feed batch delivered twice) is left
-    out; rows of the base history are never compared.
+    With ``seen`` (see :func:`seen_feed_log`), a feed row equal in every
+    column to one an earlier batch took in (a feed batch delivered twice) is
+    left out, and the batch's new rows are remembered. A replayed batch is
+    compared with every batch but itself, so it lands as before.
     """
     batch = log.next_batch() if batch is None else batch
+    if seen is not None:
+        feed = unseen_rows(feed, seen, batch)
+        feed = seen.write_batch(feed, batch)
     landing = land_orders(feed, log.read(exclude_batch=batch), log.max_id(exclude_batch=batch))
-    if dedupe_against_batches:
-        earlier = log.read_batches(exclude_batch=batch)
-        cols = [c for c in RAW_ORDERS.fieldNames() if c != "raw_order_id"]
-        cond = None
-        for c in cols:
-            e = landing.accepted[c].eqNullSafe(earlier[c])
-            cond = e if cond is None else cond & e
-        landing = Landing(landing.accepted.join(earlier, cond, "left_anti"), landing.rejects)
     return _store(landing, log, quarantine, batch)

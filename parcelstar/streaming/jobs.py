@@ -31,6 +31,7 @@ from parcelstar.plans.landing import (
     land_order_batch,
     order_log,
     quarantine_log,
+    seen_feed_log,
 )
 from parcelstar.schemas import DELIVERY_FEED, FACT_DELIVERY, ORDER_FEED, RAW_DELIVERIES, RAW_ORDERS
 from parcelstar.session import load_time, new_run_dir
@@ -83,10 +84,17 @@ def stream_deliveries(spark: SparkSession, feed_path: str, log: LandedLog, quara
 
 def stream_orders(spark: SparkSession, feed_path: str, log: LandedLog, quarantine: LandedLog,
                   checkpoint: str, max_files_per_trigger: int | None = None,
-                  available_now: bool = True, interval: str = "1 minute") -> StreamingQuery:
-    """Land order events continuously; a batch delivered twice lands once."""
+                  available_now: bool = True, interval: str = "1 minute",
+                  seen: LandedLog | None = None) -> StreamingQuery:
+    """Land order events continuously; a batch delivered twice lands once.
+
+    ``seen`` remembers the feed rows taken in (by default beside ``log``), so
+    a row equal in every column to an earlier one is dropped in any batch.
+    """
+    seen = seen or seen_feed_log(spark, log.root, ORDER_FEED)
+
     def land(batch: DataFrame, epoch: int) -> None:
-        land_order_batch(batch, log, quarantine, batch=epoch, dedupe_against_batches=True)
+        land_order_batch(batch, log, quarantine, batch=epoch, seen=seen)
 
     stream = file_stream(spark, feed_path, ORDER_FEED, max_files_per_trigger)
     return _start(stream.writeStream.foreachBatch(land), checkpoint, available_now, interval)

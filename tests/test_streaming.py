@@ -181,3 +181,21 @@ def test_daily_kpi_stream_with_restart_equals_batch(spark, sf001):
     metrics = delivery_metrics(stage_deliveries(raw)).where(F.col("promised_drop_utc").isNotNull())
     batch = kpis.kpi_table(metrics.withColumn("full_date", F.to_date("promised_drop_utc")), ["full_date"])
     assert same_multiset(streamed.collect(), batch.collect())
+
+
+def test_order_stream_drops_exact_repeats_only(spark, sf001):
+    root = new_run_dir(spark, "test-stream-repeats")
+    src = os.path.join(root, "incoming")
+    feed = read_input(spark, sf001, "order_feed").where(F.col("batch_id") == 3)
+    log = order_log(spark, [], f"{root}/stream")
+    quarantine = quarantine_log(spark, f"{root}/stream", "o")
+    split_by(feed, "batch_id", src, [(3, 4)])
+    jobs.stream_orders(spark, src, log, quarantine, f"{root}/ckpt").awaitTermination()
+    first = log.read_batches().count()
+    assert first > 0
+    # A later file repeats batch 3 row for row, and also sends it again under another batch
+    # number: the exact repeats are dropped, the renumbered rows are new rows and land.
+    renumbered = feed.withColumn("batch_id", F.lit(99).cast("bigint"))
+    split_by(feed.unionByName(renumbered), "batch_id", src, [(0, 100)])
+    jobs.stream_orders(spark, src, log, quarantine, f"{root}/ckpt").awaitTermination()
+    assert log.read_batches().count() == 2 * first
