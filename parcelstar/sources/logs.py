@@ -1,10 +1,12 @@
 """Append-only event logs: existing files plus batches this warehouse appended.
 
 History is never copied: the log reads its base files where they lie and
-adds one folder per landed batch. A batch folder is written whole and
-overwritten whole, so replaying a batch (after a restart) replaces its own
-rows instead of adding them twice, and the batch being replayed is left out
-of the history it is checked against.
+adds one folder per landed batch. Each log object writes a batch as its
+own attempt (``batch=<n>/attempt=<run>``) and readers take the latest
+committed attempt of every batch, so replaying a batch (after a restart)
+replaces its rows in what is read without deleting what an earlier run
+wrote, and the batch being replayed is left out of the history it is
+checked against.
 
 A log may lay its batches out by a derived column (the event month for
 deliveries). A join on that column then lets Spark prune the folders a
@@ -15,14 +17,15 @@ keys against years of history reads only the months the batch touches.
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, LongType, StructField, StructType
+from pyspark.sql.types import DataType, LongType, StringType, StructField, StructType
 
-from parcelstar.sources.tables import committed_dirs
+from parcelstar.sources.tables import committed_markers
 
-_BATCH = re.compile(r"^batch=(\d+)$")
+_BATCH = re.compile(r"/batch=(\d+)/attempt=[^/]+$")
 
 
 class LandedLog:
@@ -43,15 +46,17 @@ class LandedLog:
         self.layout = layout
         self.history = history
         self.id_col = schema.fieldNames()[0]
+        self.attempt = uuid.uuid4().hex[:12]
         self._base_max: int | None = None
-        self._batch_max: dict[int, int] = {}
+        self._batch_max: dict[tuple[int, str], int] = {}
 
     # -------------------------------------------------------------- reading
 
     def _scan_batches(self, paths: list[str], with_layout: bool) -> DataFrame:
         # Batch folders are partitions of one table under ``root``: the batch number, and the
         # layout column inside each batch, are read from folder names.
-        fields = self.schema.fields + [StructField("batch", LongType(), True)]
+        fields = self.schema.fields + [StructField("batch", LongType(), True),
+                                       StructField("attempt", StringType(), True)]
         keep = self.schema.fieldNames()
         if self.layout is not None:
             name, _, dtype = self.layout
@@ -87,7 +92,7 @@ class LandedLog:
         names for batches (so joins on it prune folders), computed for the
         base files.
         """
-        batch_paths = [self.batch_path(b) for b in self.batches() if b != exclude_batch]
+        batch_paths = [p for b, p in sorted(self._committed().items()) if b != exclude_batch]
         parts = []
         if self.base_paths:
             parts.append(self._scan_base(with_layout))
@@ -106,7 +111,7 @@ class LandedLog:
 
         ``after`` and ``upto`` restrict it to batches ``after < batch <= upto``.
         """
-        paths = [self.batch_path(b) for b in self.batches()
+        paths = [p for b, p in sorted(self._committed().items())
                  if b != exclude_batch and (after is None or b > after) and (upto is None or b <= upto)]
         return self._scan_batches(paths, False) if paths else self._empty(False)
 
@@ -126,24 +131,31 @@ class LandedLog:
         if self._base_max is None:
             self._base_max = self._max_of(self._scan_base(False)) if self.base_paths else 0
         best = self._base_max
-        for b in self.batches():
+        for b, path in self._committed().items():
             if b == exclude_batch:
                 continue
-            if b not in self._batch_max:
-                self._batch_max[b] = self._max_of(self._scan_batches([self.batch_path(b)], False))
-            best = max(best, self._batch_max[b])
+            if (b, path) not in self._batch_max:
+                self._batch_max[(b, path)] = self._max_of(self._scan_batches([path], False))
+            best = max(best, self._batch_max[(b, path)])
         return best
 
-    def batches(self) -> list[int]:
-        found = []
-        for d in committed_dirs(self.spark, f"{self.root}/batch=*"):
-            m = _BATCH.match(d)
+    def _committed(self) -> dict[int, str]:
+        """Each committed batch and the folder of its latest committed attempt (one glob call)."""
+        latest: dict[int, tuple[int, str]] = {}
+        for path, when in committed_markers(self.spark, f"{self.root}/batch=*/attempt=*"):
+            m = _BATCH.search(path)
             if m:
-                found.append(int(m.group(1)))
-        return sorted(found)
+                b = int(m.group(1))
+                if b not in latest or (when, path) > latest[b]:
+                    latest[b] = (when, path)
+        return {b: path for b, (_, path) in latest.items()}
+
+    def batches(self) -> list[int]:
+        return sorted(self._committed())
 
     def batch_path(self, batch: int) -> str:
-        return f"{self.root}/batch={batch}"
+        """The folder read for ``batch``: its latest committed attempt."""
+        return self._committed()[batch]
 
     def next_batch(self) -> int:
         done = self.batches()
@@ -152,8 +164,14 @@ class LandedLog:
     # -------------------------------------------------------------- writing
 
     def write_batch(self, df: DataFrame, batch: int) -> DataFrame:
-        """Store ``df`` as batch ``batch``, replacing an earlier write of the same batch."""
-        path = self.batch_path(batch)
+        """Store ``df`` as this log object's attempt at batch ``batch`` and return the stored rows.
+
+        Once committed it is the attempt readers see. Only this object's own
+        attempt folder is ever overwritten (when it writes the same batch
+        twice); attempts of earlier runs stay where they are.
+        """
+        path = f"{self.root}/batch={batch}/attempt={self.attempt}"
+        self._batch_max = {k: v for k, v in self._batch_max.items() if k[0] != batch}
         rows = df.select(*self.schema.fieldNames())
         if self.layout is None:
             rows.write.mode("overwrite").parquet(path)
@@ -163,7 +181,6 @@ class LandedLog:
             # value, while a value holding most of the batch still spreads over many tasks.
             (rows.withColumn(name, expr).repartitionByRange(F.col(name), F.col(self.id_col))
              .write.mode("overwrite").partitionBy(name).parquet(path))
-        self._batch_max.pop(batch, None)  # rewritten: its maximum is read again when needed
         return self._scan_batches([path], False)
 
 

@@ -58,6 +58,14 @@ def committed_dirs(spark: SparkSession, pattern: str) -> list[str]:
     return [] if found is None else [s.getPath().getParent().getName() for s in found]
 
 
+def committed_markers(spark: SparkSession, pattern: str) -> list[tuple[str, int]]:
+    """``(folder path, commit time in ms)`` of every folder matching ``pattern`` with a ``_SUCCESS``."""
+    fs, hpath = _hadoop_fs(spark, f"{pattern}/_SUCCESS")
+    found = fs.globStatus(hpath)
+    return [] if found is None else [(s.getPath().getParent().toString(), int(s.getModificationTime()))
+                                     for s in found]
+
+
 class TableStore:
     """Versioned Parquet tables under one root folder."""
 

@@ -199,3 +199,19 @@ def test_order_stream_drops_exact_repeats_only(spark, sf001):
     split_by(feed.unionByName(renumbered), "batch_id", src, [(0, 100)])
     jobs.stream_orders(spark, src, log, quarantine, f"{root}/ckpt").awaitTermination()
     assert log.read_batches().count() == 2 * first
+
+
+def test_a_replayed_batch_from_another_run_replaces_it_without_deleting_it(spark, sf001):
+    root = new_run_dir(spark, "test-replay")
+    feed = read_input(spark, sf001, "delivery_feed")
+    base = [os.path.join(sf001, "raw_deliveries.parquet")]
+    first_run = delivery_log(spark, base, f"{root}/log")
+    land_delivery_batch(feed, first_run, quarantine_log(spark, f"{root}/log", "d"), batch=0)
+    landed = sorted(tuple(r) for r in first_run.read_batches().collect())
+    # A later run (a new log object over the same folder) lands batch 0 again.
+    second_run = delivery_log(spark, base, f"{root}/log")
+    land_delivery_batch(feed, second_run, quarantine_log(spark, f"{root}/log", "d"), batch=0)
+    assert sorted(tuple(r) for r in second_run.read_batches().collect()) == landed
+    assert sorted(tuple(r) for r in first_run.read_batches().collect()) == landed
+    attempts = os.listdir(os.path.join(local(root), "log", "raw_deliveries", "batch=0"))
+    assert len([a for a in attempts if a.startswith("attempt=")]) == 2  # the first run's files stay
