@@ -132,7 +132,7 @@ def pack(pieces: DataFrame, room: int = 1024) -> DataFrame:
     earlier = Window.partitionBy("length").orderBy("_group").rowsBetween(Window.unboundedPreceding, -1)
     starts = sizes.select("length", "_group", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_start"))
     within = F.row_number().over(Window.partitionBy("length", "_group").orderBy(*order)) - 1
-    ranked = (grouped.withColumn("_within", within).join(F.broadcast(starts), ["length", "_group"])
+    ranked = (grouped.withColumn("_within", within).join(starts, ["length", "_group"])
               .withColumn("_rank", F.col("_start") + F.col("_within")))
     place = F.col("_rank") - F.col("_from")
     nth = place % F.col("_each")

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 SAMPLE = 4000
 FEATURES = 2000
 #: Standard errors by which the mean grade of a word's documents must differ from that of all.
-SIGNIFICANT = 5
+SIGNIFICANT = 8
 WORDS = re.compile(r"[^\W\d_]{2,}")
 
 
@@ -39,7 +39,7 @@ class SeverityModel:
         return 1 / (1 + np.exp(self.thresholds - score))
 
 
-def fit_ordinal(features: list[list[int]], grades: np.ndarray, width: int, levels: int, ridge: float = 1e-5,
+def fit_ordinal(features: list[list[int]], grades: np.ndarray, width: int, levels: int, ridge: float = 1e-4,
                 steps: int = 1500, rate: float = 0.05) -> tuple[np.ndarray, np.ndarray]:
     """Weights and thresholds that maximise the cumulative-link likelihood, by Adam on all rows at once.
 
@@ -79,14 +79,15 @@ def fit_severity(labelled: DataFrame, sample: int = SAMPLE, features: int = FEAT
     """A model of ``grade`` (0 and up, without gaps) by ``text``.
 
     It is fitted on about ``sample`` rows of each grade at most. Its features are
-    the words whose documents' mean grade differs most from that of all. Rows without a grade are left out; with one grade only, every text gets it.
+    the words whose documents' mean grade differs most from that of all. Rows without a grade are left out, and equal rows
+    count once; with one grade only, every text gets it.
     """
     known = labelled.where(F.col("grade").isNotNull()).select(F.col("grade").cast("int").alias("grade"), "text")
     counts = {r["grade"]: r["count"] for r in known.groupBy("grade").count().collect()}
     if len(counts) < 2:
         return SeverityModel({}, np.zeros(0))
     chosen = known.sampleBy("grade", {g: min(1.0, sample / n) for g, n in counts.items()}, seed)
-    rows = chosen.mapInArrow(_word_sets, "grade int, words array<string>").persist()
+    rows = chosen.dropDuplicates().mapInArrow(_word_sets, "grade int, words array<string>").persist()
     all_ = rows.agg(F.avg("grade").alias("mean"), F.var_pop("grade").alias("variance")).first()
     gain = F.count("*") * (F.avg("grade") - all_["mean"]) ** 2 / all_["variance"]
     words = (rows.select("grade", F.explode("words").alias("word")).groupBy("word").agg(gain.alias("gain"))
