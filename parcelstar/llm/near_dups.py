@@ -26,11 +26,16 @@ from parcelstar.llm.graph import components
 
 #: A token is frequent if about this share of documents has it. At most 1 / FREQUENT times the mean
 #: set size of tokens can be, whatever the number of documents, so each task can hold them all.
-FREQUENT = 0.002
+FREQUENT = 0.001
 #: Tokens that a task counts at a time.
-CHUNK = 2_000_000
-#: Turns in which each index entry compares its sets with one of them only.
-STAR_TURNS = 5
+CHUNK = 4_000_000
+#: Entries of up to so many sets have all their pairs counted.
+FEW = 32
+#: Turns in which an entry of more sets compares them with one of them only.
+STAR_TURNS = 3
+
+_ENTRY_NAMES = ["entry", "set_id", "first", "paired", "n", "rest", "most"]
+_ENTRIES = "entry long, set_id long, first boolean, paired boolean, n int, rest int, most int"
 
 _MIX = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB, 0xD6E8FEB86659FD93,
                                0xA0761D6478BD642F, 0xE7037ED1A0B428DB, 0x8EBC6AF09C88C6E3, 0x589965CC75374CC3)]
@@ -113,9 +118,11 @@ def _read(n: int):
 def _index(n: int, t: float, frequent: np.ndarray):
     """A task that gives the index entries of its sets, once for each different set.
 
-    ``first`` marks the entries by which a set is found from larger ones or its equals.
+    ``first`` marks the entries by which a set is found from larger ones or its
+    equals. ``rest`` is how many of the set's tokens are in no entry, and may be
+    shared unseen. ``most`` is how many can be shared if no rare one is.
     """
-    names = ["entry", "set_id", "n", "first", "paired"]
+    names = _ENTRY_NAMES
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen, found, size = set(), [], 0
@@ -127,8 +134,10 @@ def _index(n: int, t: float, frequent: np.ndarray):
                 entries = np.concatenate([singles, pairs])
                 place = np.arange(len(entries))
                 paired = place >= len(singles)
-                found.append((entries.view(np.int64), np.full(len(entries), set_id), np.full(len(entries), len(tokens), np.int32),
-                              (place < short) | paired, paired))
+                whole = lambda x: np.full(len(entries), x, np.int32)
+                rest = len(tokens) - (0 if len(pairs) else len(singles))
+                found.append((entries.view(np.int64), np.full(len(entries), set_id), (place < short) | paired, paired,
+                              whole(len(tokens)), whole(rest), np.where(paired, whole(len(tokens) - len(singles)), whole(len(tokens)))))
                 size += len(entries)
             if found and (size > CHUNK // 8 or text is None):
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)], names)
@@ -149,7 +158,7 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if not batch.num_rows:
             continue
         entry = batch.column(0).to_numpy()
-        twin = np.array(batch.column(4).to_numpy(zero_copy_only=False))
+        twin = np.array(batch.column(3).to_numpy(zero_copy_only=False))
         twin[1:] |= entry[1:] == entry[:-1]
         twin[:-1] |= entry[1:] == entry[:-1]
         if entry[0] == last[0]:
@@ -187,39 +196,61 @@ def _similar(pairs: DataFrame, sets: DataFrame, t: float) -> DataFrame:
     return both.where(100 * F.col("common") >= round(100 * t) * (F.col("n") - F.col("common"))).select("a", "b")
 
 
-def link_sets(entries: DataFrame, sets: DataFrame, t: float) -> DataFrame | None:
-    """Links (``a, b``) that connect all sets which similar pairs connect.
+def _pairs(x: DataFrame, t: float, apart: bool) -> DataFrame:
+    """Every pair of sets (``a, b``) under each entry that sizes don't rule out; ``apart``: of different components ``c``."""
+    names = ["set_id", "first", "n", "rest", "most", *["c"] * apart]
+    y = x.select("entry", *[F.col(k).alias(f"y_{k}") for k in names])
+    least = t / (1 + t) * (F.col("n") + F.col("y_n")) - 1e-6
+    fits = (F.col("set_id") < F.col("y_set_id")) & (F.least("most", "y_most") >= least)
+    return x.join(y, "entry").where(fits & (F.col("c") != F.col("y_c")) if apart else fits).select(
+        F.col("set_id").alias("a"), F.col("y_set_id").alias("b"), (least - F.greatest("rest", "y_rest")).alias("least"),
+        F.when(F.col("n") < F.col("y_n"), F.col("first")).when(F.col("n") > F.col("y_n"), F.col("y_first"))
+        .otherwise(F.col("first") | F.col("y_first")).alias("first"))
+
+
+def counted_pairs(entries: DataFrame, t: float) -> DataFrame:
+    """Pairs under entries of few sets that share enough entries to be similar.
+
+    Two sets share at most the entries counted here, those among entries of
+    many sets, and the tokens that are in no entry.
+    """
+    many = stored(entries.where(F.col("size") > FEW).groupBy("set_id").agg(F.count("*").alias("many")), "in-many")
+    pairs = (_pairs(entries.where(F.col("size") <= FEW), t, False).groupBy("a", "b")
+             .agg(F.count("*").alias("common"), F.first("least").alias("least"), F.max("first").alias("first")).where("first"))
+    for side in ("a", "b"):
+        pairs = pairs.join(many.select(F.col("set_id").alias(side), F.col("many").alias(f"{side}_many")), side, "left")
+    unseen = F.least(F.coalesce("a_many", F.lit(0)), F.coalesce("b_many", F.lit(0)))
+    return pairs.where(F.col("common") + unseen >= F.col("least")).select("a", "b")
+
+
+def link_many(entries: DataFrame, links: DataFrame, sets: DataFrame, t: float) -> DataFrame:
+    """``links`` and those that connect what is left apart under entries of many sets.
 
     An entry's sets are first compared with one of them each turn, another one
     every time, and only while they are in different components. That settles
     large groups of copies with one comparison or a few for each member. The
     pairs then left between components are few, and are all compared.
     """
-    links, live, turn = None, entries.withColumn("c", F.col("set_id")), 0
+    live, turn = entries, 0
     while True:
-        group = live.groupBy("entry").agg(F.count("*").alias("size"), F.min(F.struct(F.xxhash64("set_id", F.lit(turn)).alias("o"), "set_id", "n", "c")).alias("one"),
-                                          F.min("c").alias("low"), F.max("c").alias("high")).where("low < high")
-        live = stored(live.join(group.select("entry", "one", "size"), "entry"), "live-entries")
-        load = live.agg(F.count("*").alias("rows"), F.sum("size").alias("pairs")).first()
-        if not load["rows"]:
+        names = components(links).select(F.col("node").alias("set_id"), F.col("component").alias("c"))
+        named = live.drop("c").join(names, "set_id", "left").withColumn("c", F.coalesce("c", "set_id"))
+        order = F.xxhash64("set_id", F.lit(turn))
+        group = named.groupBy("entry").agg(F.min(F.struct(order.alias("o"), "set_id", "n", "c")).alias("one"),
+                                           F.min("c").alias("low"), F.max("c").alias("high")).where("low < high")
+        live = stored(named.join(group.select("entry", "one"), "entry"), "live-entries")
+        if live.isEmpty():
             return links
-        last = turn == STAR_TURNS or load["pairs"] <= 8 * load["rows"]
-        x, fits = live.alias("x"), lambda m, n: (F.least(m, n) >= t * F.greatest(m, n))
-        if last:
-            y = live.select("entry", *[F.col(k).alias(f"y_{k}") for k in ("set_id", "n", "first", "c")])
-            smaller = F.when(F.col("n") < F.col("y_n"), F.col("first")).when(F.col("n") > F.col("y_n"), F.col("y_first")).otherwise(F.col("first") | F.col("y_first"))
-            met = live.join(y, "entry").where((F.col("set_id") < F.col("y_set_id")) & (F.col("c") != F.col("y_c")) & smaller & fits(F.col("n"), F.col("y_n")))
-            pairs = met.select(F.col("set_id").alias("a"), F.col("y_set_id").alias("b"))
+        if turn == STAR_TURNS:
+            pairs = _pairs(live.drop("one"), t, True).where("first").select("a", "b")
         else:
-            met = live.where((F.col("c") != F.col("one.c")) & fits(F.col("n"), F.col("one.n")))
-            pairs = met.select(F.least("set_id", "one.set_id").alias("a"), F.greatest("set_id", "one.set_id").alias("b"))
-        found = stored(_similar(pairs.distinct(), sets, t), "similar-sets")
-        links = found if links is None else links.unionByName(found)
-        if last:
+            fits = F.least("n", "one.n") >= t * F.greatest("n", "one.n")
+            pairs = live.where((F.col("c") != F.col("one.c")) & fits).select(
+                F.least("set_id", "one.set_id").alias("a"), F.greatest("set_id", "one.set_id").alias("b"))
+        links = links.unionByName(stored(_similar(pairs.distinct(), sets, t), "similar-sets"))
+        if turn == STAR_TURNS:
             return links
-        names = components(links).select(F.col("node").alias("set_id"), "component")
-        live = live.drop("one", "size").join(names, "set_id", "left").withColumn("c", F.coalesce("component", "set_id")).drop("component")
-        turn += 1
+        live, turn = live.drop("one"), turn + 1
 
 
 def near_groups(docs: DataFrame, n: int = 5, t: float = 0.75, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -242,21 +273,22 @@ def near_groups(docs: DataFrame, n: int = 5, t: float = 0.75, id_col: str = "doc
              .where(F.col("times") >= FREQUENT / 2 * rows.count()).select("token").toArrow())
     frequent = np.sort(often.column(0).to_numpy().view(np.uint64))
     # Entries of frequent pairs are needed whoever shares them, so they are dealt out evenly.
-    entries = keyed.select("text").mapInArrow(_index(n, t, frequent), "entry long, set_id long, n int, first boolean, paired boolean")
+    entries = keyed.select("text").mapInArrow(_index(n, t, frequent), _ENTRIES)
     dealt = entries.repartition(F.when(F.col("paired"), F.xxhash64("entry", "set_id")).otherwise(F.col("entry")))
-    shared = stored(dealt.sortWithinPartitions("entry", "set_id").mapInArrow(_shared, entries.schema).drop("paired"), "shared-entries")
+    shared = stored(dealt.sortWithinPartitions("entry", "set_id").mapInArrow(_shared, _ENTRIES).drop("paired").distinct(), "shared-entries")
+    sized = stored(shared.join(shared.groupBy("entry").agg(F.count("*").alias("size")).where("size > 1"), "entry"), "sized-entries")
+    pairs, many = stored(counted_pairs(sized, t), "counted-pairs"), sized.where(F.col("size") > FEW)
 
-    wanted = small(stored(shared.select("set_id").distinct(), "candidate-sets"))
+    either = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).unionByName(many.select("set_id"))
+    wanted = small(stored(either.distinct(), "candidate-sets"))
     chosen = stored(rows.join(wanted, "set_id").groupBy("set_id").agg(F.min(F.struct("_text", "_id")).alias("row")).select("row.*"), "candidate-rows")
     key = small(chosen)
     texts = keyed.join(key, (keyed["_text"] == key["_text"]) & keyed["_id"].eqNullSafe(key["_id"]), "left_semi")
     sets = stored(texts.select("text").mapInArrow(_sets(n), "set_id long, tokens array<long>"), "candidate-tokens")
 
-    links = link_sets(shared, sets, t)
-    named = rows.withColumn("c", F.col("set_id"))
-    if links is not None:
-        names = small(components(links)).select(F.col("node").alias("set_id"), "component")
-        named = rows.join(names, "set_id", "left").withColumn("c", F.coalesce("component", "set_id"))
+    links = link_many(many, stored(_similar(pairs, sets, t), "similar-sets"), sets, t)
+    names = small(components(links)).select(F.col("node").alias("set_id"), "component")
+    named = rows.join(names, "set_id", "left").withColumn("c", F.coalesce("component", "set_id"))
     first = named.where("c is not null").groupBy("c").agg(F.min(F.struct(F.col("_id").isNull().alias("none"), "_id", "_text")).alias("first"))
     grouped = named.join(first, "c", "left")
     alone = F.col("c").isNull()
