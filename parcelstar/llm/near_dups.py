@@ -24,9 +24,10 @@ from pyspark.sql import functions as F
 from parcelstar.llm.common import keep_marked, row_key, small, stored
 from parcelstar.llm.graph import components
 
-#: A token is frequent if about this share of documents has it. At most 1 / FREQUENT times the mean
-#: set size of tokens can be, whatever the number of documents, so each task can hold them all.
-FREQUENT = 0.001
+#: A token is frequent if the parts of the table that have it in two sets or more have it in so many.
+#: Which tokens are frequent decides how much is compared, not what is found, so the list can end.
+FREQUENT = 16
+MOST_FREQUENT = 1_000_000
 #: Tokens that a task counts at a time.
 CHUNK = 4_000_000
 #: Entries of up to so many sets have all their pairs counted.
@@ -68,7 +69,9 @@ def index_entries(tokens: np.ndarray, frequent: np.ndarray, t: float) -> tuple[n
     """What a set is indexed under: single rare tokens, pairs of frequent ones, and how many of the
     singles are needed to find larger or equally large sets."""
     n = len(tokens)
-    often = np.isin(tokens, frequent, assume_unique=True) if len(frequent) else np.zeros(n, dtype=bool)
+    often = np.zeros(n, dtype=bool)
+    if len(frequent):
+        often = frequent[np.minimum(np.searchsorted(frequent, tokens), len(frequent) - 1)] == tokens
     rare, common = tokens[~often], tokens[often]
     length = n - math.ceil(t * n - 1e-9) + 1
     short = n - math.ceil(2 * t / (1 + t) * n - 1e-9) + 1
@@ -83,12 +86,12 @@ def _set_id(tokens: np.ndarray) -> int:
 
 
 def _read(n: int):
-    """A task that gives each row's set by id and size, and counts of tokens that are frequent where it looks."""
+    """A task that gives each row's set by id and size, and counts of the tokens that several sets have."""
     names = ["_id", "_text", "set_id", "n", "token", "times"]
 
     def counts(kind: pa.DataType, sets: list[np.ndarray]) -> pa.RecordBatch:
         tokens, times = np.unique(np.concatenate(sets), return_counts=True)
-        keep = times >= max(8, FREQUENT * len(sets))
+        keep = times > 1
         none = [pa.nulls(int(keep.sum()), k) for k in (kind, pa.int64(), pa.int64(), pa.int64())]
         return pa.RecordBatch.from_arrays([*none, pa.array(tokens[keep].view(np.int64)), pa.array(times[keep].astype(np.int64))], names)
 
@@ -272,7 +275,7 @@ def near_groups(docs: DataFrame, n: int = 5, t: float = 0.75, id_col: str = "doc
     read = stored(keyed.mapInArrow(_read(n), f"_id {kind}, _text long, set_id long, n long, token long, times long"), "sets-read")
     rows = read.where("n is not null").select("_id", "_text", "set_id", "n")
     often = (read.where("token is not null").groupBy("token").agg(F.sum("times").alias("times"))
-             .where(F.col("times") >= FREQUENT / 2 * rows.count()).select("token").toArrow())
+             .where(F.col("times") >= FREQUENT).orderBy(F.desc("times"), "token").limit(MOST_FREQUENT).select("token").toArrow())
     frequent = np.sort(often.column(0).to_numpy().view(np.uint64))
     # Entries of frequent pairs are needed whoever shares them, so they are dealt out evenly.
     entries = keyed.select("text").mapInArrow(_index(n, t, frequent), _ENTRIES)
