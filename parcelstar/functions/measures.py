@@ -6,10 +6,10 @@ load and the streaming jobs, so every path computes identical numbers.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from parcelstar.schemas import MONEY
+from parcelstar.schemas import COST, MONEY
 
 
 def delay_minutes(promised: str = "promised_drop_utc", actual: str = "actual_drop_utc") -> Column:
@@ -33,13 +33,21 @@ def is_on_time(promised: str = "promised_drop_utc", actual: str = "actual_drop_u
 
 
 def total_cost(*parts: str) -> Column:
-    """Sum of the cost parts with a missing part counted as 0, to 2 decimals."""
+    """Sum of the cost parts with a missing part counted as 0, to 2 decimals.
+
+    The type has room for the sum of any three parts that fit :data:`MONEY`.
+    """
     parts = parts or ("base_cost", "fuel_surcharge", "other_cost")
     total = None
     for p in parts:
         c = F.coalesce(F.col(p), F.lit(0).cast(MONEY))
         total = c if total is None else total + c
-    return F.round(total, 2).cast(MONEY)
+    return F.round(total, 2).cast(COST)
+
+
+def reported_cost(df: DataFrame) -> DataFrame:
+    """``df`` with ``total_cost`` as :data:`MONEY`; NULL where the sum doesn't fit that type."""
+    return df.withColumn("total_cost", F.col("total_cost").try_cast(MONEY))
 
 
 def ratio2(numerator: Column, denominator: Column) -> Column:

@@ -126,6 +126,9 @@ def landed_keys(history: DataFrame, rows: DataFrame, key: Sequence[str],
     else:
         name, expr = prune
         feed_keys = rows.select(*key, expr.alias(name)).distinct()
+        # The folders to read are named outright, so they are pruned whatever join Spark picks.
+        folders = [r[0] for r in rows.select(expr).distinct().collect()]
+        history = history.where(F.col(name).isin(folders))
         matched = history.select(*key, name).join(checked_broadcast(feed_keys), key + [name], "left_semi")
     return matched.select(*key).distinct()
 

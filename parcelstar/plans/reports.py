@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from parcelstar.functions.measures import reported_cost
 from parcelstar.operators import calendar as cal
 from parcelstar.operators import facts, kpis, monitoring
 from parcelstar.operators.metrics import delivery_metrics, metrics_preview
@@ -62,12 +63,12 @@ def stage_orders_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delivery_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delay, on-time flag and total cost of every valid delivery event."""
-    return _metrics(spark, data_dir)
+    return reported_cost(_metrics(spark, data_dir))
 
 
 def metrics_preview_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Metrics of the ten earliest-stored valid delivery events."""
-    return metrics_preview(_staged(spark, data_dir), 10)
+    return reported_cost(metrics_preview(_staged(spark, data_dir), 10))
 
 
 # ------------------------------------------------------------- direct KPIs
@@ -165,12 +166,12 @@ def dim_courier_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_delivery_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table, loaded (overwritten) after the dimensions, read back."""
-    return _star(spark, data_dir, store_fact=True)["fact_delivery"]
+    return reported_cost(_star(spark, data_dir, store_fact=True)["fact_delivery"])
 
 
 def fact_detail_job(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _star(spark, data_dir)
-    return facts.fact_detail(t["fact_delivery"], t["dim_hub"], t["dim_courier"])
+    return reported_cost(facts.fact_detail(t["fact_delivery"], t["dim_hub"], t["dim_courier"]))
 
 
 def reconcile_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,6 +22,7 @@ from pyspark.sql.types import (
 )
 
 MONEY = DecimalType(12, 2)
+COST = DecimalType(14, 2)  # sums of a few amounts of money
 DISTANCE = DecimalType(8, 3)
 
 
@@ -139,7 +140,7 @@ FACT_DELIVERY = _schema(
     ("status", StringType(), True),
     ("delay_minutes", IntegerType(), True),
     ("is_on_time", IntegerType(), True),
-    ("total_cost", MONEY, True),
+    ("total_cost", COST, True),
     ("currency", StringType(), True),
     ("created_at", TimestampType(), False),
 )

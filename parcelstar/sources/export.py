@@ -19,7 +19,7 @@ def export_csv(df: DataFrame, path: str) -> int:
     NULL becomes an empty field, dates are ``yyyy-MM-dd``, floating numbers
     are written as plain decimals, and text keeps its leading and trailing
     spaces (the CSV writer trims them by default, which would merge distinct
-    ids). The frame is written by its own tasks in parallel, so the folder
+    ids). Quotes inside text are doubled. The frame is written by its own tasks in parallel, so the folder
     holds one part file per task.
     """
     cols = []
@@ -29,8 +29,8 @@ def export_csv(df: DataFrame, path: str) -> int:
         else:
             cols.append(F.col(f.name))
     (df.select(*cols).write.mode("errorifexists")
-       .option("header", True).option("nullValue", "").option("dateFormat", "yyyy-MM-dd")
+       .option("header", True).option("nullValue", "").option("dateFormat", "yyyy-MM-dd").option("escape", '"')
        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
        .csv(path))
     spark = df.sparkSession
-    return spark.read.option("header", True).option("multiLine", True).csv(path).count()
+    return spark.read.option("header", True).option("multiLine", True).option("escape", '"').csv(path).count()

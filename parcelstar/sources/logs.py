@@ -1,12 +1,13 @@
 """Append-only event logs: existing files plus batches this warehouse appended.
 
 History is never copied: the log reads its base files where they lie and
-adds one folder per landed batch. Each log object writes a batch as its
-own attempt (``batch=<n>/attempt=<run>``) and readers take the latest
-committed attempt of every batch, so replaying a batch (after a restart)
-replaces its rows in what is read without deleting what an earlier run
-wrote, and the batch being replayed is left out of the history it is
-checked against.
+adds one folder per landed batch. A batch is known by its writer and its
+number, so a stream that counts from 0 never stands in for batches that
+others landed. Each log object writes a batch as its own attempt
+(``batch=<n>/attempt=<writer>-<run>``) and readers take the latest committed
+attempt of every batch, so replaying a batch (after a restart) replaces its
+rows in what is read without deleting what an earlier run wrote, and the
+batch being replayed is left out of the history it is checked against.
 
 A log may lay its batches out by a derived column (the event month for
 deliveries). A join on that column then lets Spark prune the folders a
@@ -16,6 +17,8 @@ keys against years of history reads only the months the batch touches.
 
 from __future__ import annotations
 
+import copy
+import hashlib
 import re
 import uuid
 
@@ -25,7 +28,8 @@ from pyspark.sql.types import DataType, LongType, StringType, StructField, Struc
 
 from parcelstar.sources.tables import committed_markers
 
-_BATCH = re.compile(r"/batch=(\d+)/attempt=[^/]+$")
+_BATCH = re.compile(r"/batch=(\d+)/attempt=([^/-]+)(?:-[^/]+)?$")
+MAIN_WRITER = "main"
 
 
 class LandedLog:
@@ -46,9 +50,21 @@ class LandedLog:
         self.layout = layout
         self.history = history
         self.id_col = schema.fieldNames()[0]
-        self.attempt = uuid.uuid4().hex[:12]
+        self.writer = MAIN_WRITER
+        self.attempt = f"{self.writer}-{uuid.uuid4().hex[:12]}"
         self._base_max: int | None = None
-        self._batch_max: dict[tuple[int, str], int] = {}
+        self._batch_max: dict[str, int] = {}
+
+    def written_by(self, name: str) -> LandedLog:
+        """This log for another writer, such as a stream named by its checkpoint folder.
+
+        The writer numbers its batches on its own and replaces only its own.
+        """
+        other = copy.copy(self)
+        other.writer = hashlib.sha256(name.encode()).hexdigest()[:12]
+        other.attempt = f"{other.writer}-{uuid.uuid4().hex[:12]}"
+        other._batch_max = {}
+        return other
 
     # -------------------------------------------------------------- reading
 
@@ -86,13 +102,13 @@ class LandedLog:
         return self.spark.createDataFrame([], StructType(fields))
 
     def read(self, exclude_batch: int | None = None, with_layout: bool = False) -> DataFrame:
-        """Base history plus every committed batch except ``exclude_batch``.
+        """Base history plus every committed batch except this writer's ``exclude_batch``.
 
         With ``with_layout`` the layout column is included: read from folder
         names for batches (so joins on it prune folders), computed for the
         base files.
         """
-        batch_paths = [p for b, p in sorted(self._committed().items()) if b != exclude_batch]
+        batch_paths = [p for b, p in sorted(self._committed().items()) if b != (self.writer, exclude_batch)]
         parts = []
         if self.base_paths:
             parts.append(self._scan_base(with_layout))
@@ -112,7 +128,7 @@ class LandedLog:
         ``after`` and ``upto`` restrict it to batches ``after < batch <= upto``.
         """
         paths = [p for b, p in sorted(self._committed().items())
-                 if b != exclude_batch and (after is None or b > after) and (upto is None or b <= upto)]
+                 if b != (self.writer, exclude_batch) and (after is None or b[1] > after) and (upto is None or b[1] <= upto)]
         return self._scan_batches(paths, False) if paths else self._empty(False)
 
     # ------------------------------------------------------------ ids, batches
@@ -130,32 +146,33 @@ class LandedLog:
         """
         if self._base_max is None:
             self._base_max = self._max_of(self._scan_base(False)) if self.base_paths else 0
-        best = self._base_max
-        for b, path in self._committed().items():
-            if b == exclude_batch:
-                continue
-            if (b, path) not in self._batch_max:
-                self._batch_max[(b, path)] = self._max_of(self._scan_batches([path], False))
-            best = max(best, self._batch_max[(b, path)])
-        return best
-
-    def _committed(self) -> dict[int, str]:
+        committed = self._committed()
+        new = [p for p in committed.values() if p not in self._batch_max]
+        if new:  # one job, however many batches there are
+            folder = F.regexp_extract(F.input_file_name(), r"/(batch=\d+/attempt=[^/]+)/", 1)
+            found = {r["f"]: r["top"] for r in self._scan_batches(new, False).groupBy(folder.alias("f"))
+                     .agg(F.max(self.id_col).alias("top")).collect()}
+            self._batch_max |= {p: int(found.get("/".join(p.split("/")[-2:])) or 0) for p in new}
+        return max([self._base_max, *(self._batch_max[p] for b, p in committed.items() if b != (self.writer, exclude_batch))])
+
+    def _committed(self) -> dict[tuple[str, int], str]:
         """Each committed batch and the folder of its latest committed attempt (one glob call)."""
-        latest: dict[int, tuple[int, str]] = {}
+        latest: dict[tuple[str, int], tuple[int, str]] = {}
         for path, when in committed_markers(self.spark, f"{self.root}/batch=*/attempt=*"):
             m = _BATCH.search(path)
             if m:
-                b = int(m.group(1))
+                b = (m.group(2), int(m.group(1)))
                 if b not in latest or (when, path) > latest[b]:
                     latest[b] = (when, path)
         return {b: path for b, (_, path) in latest.items()}
 
     def batches(self) -> list[int]:
-        return sorted(self._committed())
+        """Numbers of the batches that this writer landed."""
+        return sorted(n for writer, n in self._committed() if writer == self.writer)
 
     def batch_path(self, batch: int) -> str:
         """The folder read for ``batch``: its latest committed attempt."""
-        return self._committed()[batch]
+        return self._committed()[self.writer, batch]
 
     def next_batch(self) -> int:
         done = self.batches()
@@ -171,7 +188,7 @@ class LandedLog:
         twice); attempts of earlier runs stay where they are.
         """
         path = f"{self.root}/batch={batch}/attempt={self.attempt}"
-        self._batch_max = {k: v for k, v in self._batch_max.items() if k[0] != batch}
+        self._batch_max = {k: v for k, v in self._batch_max.items() if not k.endswith(f"/batch={batch}/attempt={self.attempt}")}
         rows = df.select(*self.schema.fieldNames())
         if self.layout is None:
             rows.write.mode("overwrite").parquet(path)

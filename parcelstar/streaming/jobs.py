@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from parcelstar.functions.measures import kpi_sums
+from parcelstar.functions.measures import kpi_sums, reported_cost
 from parcelstar.operators.dimensions import load_dim_courier, load_dim_hub
 from parcelstar.operators.facts import build_fact
 from parcelstar.operators.metrics import delivery_metrics
@@ -75,6 +75,8 @@ def stream_deliveries(spark: SparkSession, feed_path: str, log: LandedLog, quara
                       checkpoint: str, max_files_per_trigger: int | None = None,
                       available_now: bool = True, interval: str = "1 minute") -> StreamingQuery:
     """Land delivery events continuously; the event key holds across batches and restarts."""
+    log, quarantine = log.written_by(checkpoint), quarantine.written_by(checkpoint)
+
     def land(batch: DataFrame, epoch: int) -> None:
         land_delivery_batch(batch, log, quarantine, batch=epoch)
 
@@ -91,7 +93,8 @@ def stream_orders(spark: SparkSession, feed_path: str, log: LandedLog, quarantin
     ``seen`` remembers the feed rows taken in (by default beside ``log``), so
     a row equal in every column to an earlier one is dropped in any batch.
     """
-    seen = seen or seen_feed_log(spark, log.root, ORDER_FEED)
+    seen = (seen or seen_feed_log(spark, log.root, ORDER_FEED)).written_by(checkpoint)
+    log, quarantine = log.written_by(checkpoint), quarantine.written_by(checkpoint)
 
     def land(batch: DataFrame, epoch: int) -> None:
         land_order_batch(batch, log, quarantine, batch=epoch, seen=seen)
@@ -233,7 +236,7 @@ def stream_fact_delivery_job(spark: SparkSession, data_dir: str) -> DataFrame:
     stream_facts(spark, _input_path(data_dir, "raw_deliveries"), store, facts,
                  read_input(spark, data_dir, "dim_hub"), read_input(spark, data_dir, "dim_courier"),
                  f"{root}/_checkpoint").awaitTermination()
-    return facts.read_batches()
+    return reported_cost(facts.read_batches())
 
 
 def stream_stage_orders_job(spark: SparkSession, data_dir: str) -> DataFrame:
