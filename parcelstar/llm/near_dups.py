@@ -13,12 +13,12 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, product
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from parcelstar.llm.common import keep_marked, row_key, small, stored
@@ -34,6 +34,8 @@ CHUNK = 4_000_000
 FEW = 32
 #: Turns in which an entry of more sets compares them with one of them only.
 STAR_TURNS = 3
+#: Entries of a set that are looked through for one that gives the same pair.
+BEFORE = 4
 
 _ENTRY_NAMES = ["entry", "set_id", "first", "paired", "n", "rest", "most"]
 _ENTRIES = "entry long, set_id long, first boolean, paired boolean, n int, rest int, most int"
@@ -200,15 +202,29 @@ def _similar(pairs: DataFrame, sets: DataFrame, t: float) -> DataFrame:
 
 
 def _pairs(x: DataFrame, t: float, apart: bool) -> DataFrame:
-    """Every pair of sets (``a, b``) under each entry that sizes don't rule out; ``apart``: of different components ``c``."""
-    names = ["set_id", "first", "n", "rest", "most", *["c"] * apart]
+    """Every pair of sets (``a, b``) under each entry that sizes don't rule out.
+
+    ``apart``: only ``first`` pairs of different components ``c``, and not again under an
+    entry if one of the :data:`BEFORE` ahead of it has both sets and gives the
+    pair. Those ahead are of the same kind (``most``) and marked ``first`` in
+    both sets, so none of the conditions on a pair can fail there alone.
+    """
+    before = [f"before_{i}" for i in range(BEFORE)] if apart else []
+    if apart:
+        ahead = Window.partitionBy("set_id", "most").orderBy("entry")
+        x = x.withColumns({k: F.lag(F.when(F.col("first"), F.col("entry")), i + 1).over(ahead) for i, k in enumerate(before)})
+    names = ["set_id", "first", "n", "rest", "most", *["c"] * apart, *before]
     y = x.select("entry", *[F.col(k).alias(f"y_{k}") for k in names])
     least = t / (1 + t) * (F.col("n") + F.col("y_n")) - 1e-6
     fits = (F.col("set_id") < F.col("y_set_id")) & (F.least("most", "y_most") >= least)
-    return x.join(y, "entry").where(fits & (F.col("c") != F.col("y_c")) if apart else fits).select(
-        F.col("set_id").alias("a"), F.col("y_set_id").alias("b"), (least - F.greatest("rest", "y_rest")).alias("least"),
-        F.when(F.col("n") < F.col("y_n"), F.col("first")).when(F.col("n") > F.col("y_n"), F.col("y_first"))
-        .otherwise(F.col("first") | F.col("y_first")).alias("first"))
+    first = (F.when(F.col("n") < F.col("y_n"), F.col("first")).when(F.col("n") > F.col("y_n"), F.col("y_first"))
+             .otherwise(F.col("first") | F.col("y_first")))
+    if apart:
+        fits = fits & (F.col("c") != F.col("y_c")) & first
+        for i, j in product(before, before):
+            fits = fits & F.coalesce(F.col(i) != F.col(f"y_{j}"), F.lit(True))
+    return x.join(y, "entry").where(fits).select(
+        F.col("set_id").alias("a"), F.col("y_set_id").alias("b"), (least - F.greatest("rest", "y_rest")).alias("least"), first.alias("first"))
 
 
 def counted_pairs(entries: DataFrame, t: float) -> DataFrame:
@@ -229,23 +245,25 @@ def counted_pairs(entries: DataFrame, t: float) -> DataFrame:
 def link_many(entries: DataFrame, links: DataFrame, sets: DataFrame, t: float) -> DataFrame:
     """``links`` and those that connect what is left apart under entries of many sets.
 
-    An entry's sets are first compared with one of them each turn, another one
-    every time, and only while they are in different components. That settles
-    large groups of copies with one comparison or a few for each member. The
-    pairs then left between components are few, and are all compared.
+    An entry's sets are first compared with one of them each turn, and only
+    while they are in different components. In the first turn entries choose
+    alike, which settles large groups of copies with one comparison or a few for
+    each member. Later each entry chooses for itself, so a set still apart meets
+    as many others as it has entries. The pairs then left between components
+    are few, and are all compared.
     """
     live, turn = entries, 0
     while True:
         names = components(links).select(F.col("node").alias("set_id"), F.col("component").alias("c"))
         named = live.drop("c").join(names, "set_id", "left").withColumn("c", F.coalesce("c", "set_id"))
-        order = F.xxhash64("set_id", F.lit(turn))
+        order = F.xxhash64("set_id", "entry", F.lit(turn)) if turn else F.xxhash64("set_id")
         group = named.groupBy("entry").agg(F.min(F.struct(order.alias("o"), "set_id", "n", "c")).alias("one"),
                                            F.min("c").alias("low"), F.max("c").alias("high")).where("low < high")
         live = stored(named.join(group.select("entry", "one"), "entry"), "live-entries")
         if live.isEmpty():
             return links
         if turn == STAR_TURNS:
-            pairs = _pairs(live.drop("one"), t, True).where("first").select("a", "b")
+            pairs = _pairs(live.drop("one"), t, True).select("a", "b")
         else:
             fits = F.least("n", "one.n") >= t * F.greatest("n", "one.n")
             pairs = live.where((F.col("c") != F.col("one.c")) & fits).select(
