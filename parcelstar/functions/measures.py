@@ -80,6 +80,11 @@ def kpi_sums() -> list[Column]:
     ]
 
 
+def merge_sums() -> list[Column]:
+    """:func:`kpi_sums` of larger groups from those of the groups they are made of."""
+    return [F.sum(c).alias(c) for c in ("_rows", "_on_time", "_delay_sum", "_delay_n", "_cost_sum", "_cost_n")]
+
+
 def kpis_from_sums(prefix: str = "") -> dict[str, Column]:
     """The five KPI columns computed from :func:`kpi_sums`."""
     def c(name: str) -> Column:

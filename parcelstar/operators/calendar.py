@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelstar.functions.calendar import calendar_columns
+from parcelstar.operators.settings import upsert
 from parcelstar.schemas import DIM_DATE
 
 
@@ -46,20 +47,9 @@ def upsert_dim_date(existing: DataFrame, new: DataFrame) -> DataFrame:
 
     A key only in ``new`` is inserted; a key in both keeps its stored columns
     but takes the computed ``full_date``; a key only in ``existing`` is
-    unchanged. Presence markers decide, so a NULL value never hides a row.
+    unchanged.
     """
-    e = existing.select(*DIM_DATE.fieldNames(), F.lit(True).alias("_in_e")).alias("e")
-    n = new.select(*DIM_DATE.fieldNames(), F.lit(True).alias("_in_n")).alias("n")
-    joined = e.join(n, F.col("e.date_key") == F.col("n.date_key"), "full_outer")
-    in_e = F.col("e._in_e").isNotNull()
-    in_n = F.col("n._in_n").isNotNull()
-    cols = [F.coalesce(F.col("e.date_key"), F.col("n.date_key")).alias("date_key")]
-    for name in DIM_DATE.fieldNames()[1:]:
-        if name == "full_date":
-            cols.append(F.when(in_n, F.col("n.full_date")).otherwise(F.col("e.full_date")).alias(name))
-        else:
-            cols.append(F.when(in_e, F.col("e." + name)).otherwise(F.col("n." + name)).alias(name))
-    return joined.select(*cols)
+    return upsert(existing.select(*DIM_DATE.fieldNames()), new, ["date_key"], ["full_date"])
 
 
 def calendar_edges(dates: DataFrame, n: int = 5) -> DataFrame:

@@ -7,7 +7,6 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcelstar.operators.joins import checked_broadcast
 from parcelstar.operators.keys import assign_keys, max_value
 
 
@@ -29,7 +28,7 @@ def load_dimension(stg: DataFrame, existing: DataFrame, id_col: str, key_col: st
     ascending code-point order of the id, a NULL name, ``is_active = 1`` and
     ``created_at = now``. Existing rows pass through unchanged.
     """
-    known = checked_broadcast(existing.select(id_col))
+    known = existing.select(id_col)
     # The new ids are few but come from a scan of all staged events; checkpointing them
     # lets key assignment count and number them without scanning the events again.
     new_ids = distinct_keys(stg, id_col).join(known, id_col, "left_anti").checkpoint(eager=True)

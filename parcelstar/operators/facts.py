@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelstar.functions.times import date_key
-from parcelstar.operators.joins import checked_broadcast
 from parcelstar.operators.metrics import with_measures
 
 FACT_COLUMNS = [
@@ -17,23 +16,22 @@ FACT_COLUMNS = [
 ]
 
 
-def build_fact(stg: DataFrame, hubs: DataFrame, couriers: DataFrame, now: dt.datetime,
+def build_fact(stg: DataFrame, hubs: DataFrame | None, couriers: DataFrame | None, now: dt.datetime,
                fact_id_base: int = 0) -> DataFrame:
     """One fact row per staged event, with surrogate keys, date key and measures.
 
     Hub and courier keys are looked up with left joins, so an event with a
-    NULL or unknown id keeps a NULL key instead of disappearing. The
-    dimensions are broadcast after a size check, so the events are never
-    shuffled and a hot hub causes no skew. ``date_key`` is computed from the
+    NULL or unknown id keeps a NULL key instead of disappearing. Without a
+    dimension its key is NULL everywhere. Spark broadcasts stored dimensions
+    by their size, so the events aren't shuffled. ``date_key`` is computed from the
     promised UTC date, not looked up. ``fact_id`` is ``raw_delivery_id`` plus
     ``fact_id_base`` (the table's current maximum when appending): unique,
     and found without a shuffle.
     """
-    rows = (
-        with_measures(stg)
-        .join(checked_broadcast(hubs.select("hub_id", "hub_key")), "hub_id", "left")
-        .join(checked_broadcast(couriers.select("courier_id", "courier_key")), "courier_id", "left")
-    )
+    rows = with_measures(stg)
+    for dim, id_col, key in ((hubs, "hub_id", "hub_key"), (couriers, "courier_id", "courier_key")):
+        rows = (rows.withColumn(key, F.lit(None).cast("bigint")) if dim is None
+                else rows.join(dim.select(id_col, key), id_col, "left"))
     return rows.select(
         (F.col("raw_delivery_id") + F.lit(fact_id_base).cast("bigint")).alias("fact_id"),
         "delivery_id", "order_id", "hub_key", "courier_key",
@@ -46,8 +44,8 @@ def build_fact(stg: DataFrame, hubs: DataFrame, couriers: DataFrame, now: dt.dat
 def fact_detail(fact: DataFrame, hubs: DataFrame, couriers: DataFrame) -> DataFrame:
     """Fact rows joined back to their hub and courier ids (inner star joins)."""
     return (
-        fact.join(checked_broadcast(hubs.select("hub_key", "hub_id")), "hub_key", "inner")
-        .join(checked_broadcast(couriers.select("courier_key", "courier_id")), "courier_key", "inner")
+        fact.join(hubs.select("hub_key", "hub_id"), "hub_key", "inner")
+        .join(couriers.select("courier_key", "courier_id"), "courier_key", "inner")
         .select("delivery_id", "hub_id", "courier_id", "delay_minutes", "is_on_time", "total_cost")
     )
 
@@ -74,7 +72,7 @@ def fact_key_gaps(fact: DataFrame, dates: DataFrame) -> DataFrame:
     the calendar (an early drop before midnight can end the calendar before
     the promised day).
     """
-    cal = checked_broadcast(dates.select("date_key", F.lit(1).alias("_in_cal")))
+    cal = dates.select("date_key", F.lit(1).alias("_in_cal"))
     rows = fact.select("hub_key", "courier_key", "date_key").join(cal, "date_key", "left")
 
     def count_if(cond, name):

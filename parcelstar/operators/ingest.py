@@ -24,7 +24,6 @@ from parcelstar.functions.checks import (
     to_decimal,
 )
 from parcelstar.functions.times import round_to_millis, utc_to_ist
-from parcelstar.operators.joins import checked_broadcast
 from parcelstar.operators.keys import assign_keys, max_value
 from parcelstar.schemas import RAW_DELIVERIES, RAW_ORDERS
 
@@ -41,6 +40,11 @@ class Landing:
     rejects: DataFrame
 
 
+def row_digest(columns: Sequence[str]) -> Column:
+    """A SHA-256 that tells rows of these columns apart, NULLs and microseconds included."""
+    return F.sha2(F.to_json(F.array(*[F.col(c).cast("string") for c in columns])), 256)
+
+
 def checked_rows(feed: DataFrame, contract: Contract) -> DataFrame:
     """Distinct feed rows with ``_broken``, the array of rules each row breaks."""
     return feed.dropDuplicates().withColumn("_broken", broken_rules(contract, feed.columns))
@@ -112,24 +116,22 @@ def landed_keys(history: DataFrame, rows: DataFrame, key: Sequence[str],
                 prune: tuple[str, Column] | None = None) -> DataFrame:
     """The keys of ``rows`` that ``history`` already holds.
 
-    The feed's keys are broadcast (after a size check) to filter the history
-    where it lies, so the large history is scanned once and never shuffled;
-    only its matching keys move. With ``prune = (column, expression)``, where
+    The history's keys are scanned once and joined to those of the feed. With ``prune = (column, expression)``, where
     ``column`` is a history column laid out as folders and ``expression``
-    computes it from a feed row, the join also matches on it and Spark
-    skips every history folder no feed key can fall in.
+    computes it from a feed row, only the folders that a feed key can fall
+    in are read, whatever the size of the feed.
     """
     key = list(key)
     if prune is None:
         feed_keys = rows.select(*key).distinct()
-        matched = history.select(*key).join(checked_broadcast(feed_keys), key, "left_semi")
+        matched = history.select(*key).join(feed_keys, key, "left_semi")
     else:
         name, expr = prune
         feed_keys = rows.select(*key, expr.alias(name)).distinct()
         # The folders to read are named outright, so they are pruned whatever join Spark picks.
         folders = [r[0] for r in rows.select(expr).distinct().collect()]
         history = history.where(F.col(name).isin(folders))
-        matched = history.select(*key, name).join(checked_broadcast(feed_keys), key + [name], "left_semi")
+        matched = history.select(*key, name).join(feed_keys, key + [name], "left_semi")
     return matched.select(*key).distinct()
 
 
@@ -141,7 +143,7 @@ def key_verdicts(rows: DataFrame, history: DataFrame, key: Sequence[str],
     Spark reduces map-side, and joined back on the key; a key repeated by a
     third of the feed is split across tasks by adaptive skew-join handling
     instead of landing in one window partition. ``order_cols`` must order
-    rows totally (rows are distinct, so all columns do).
+    rows totally; :func:`row_digest` as the last one makes them do so.
     """
     key = list(key)
     order = F.struct(*[F.col(c) for c in order_cols])
@@ -168,8 +170,10 @@ def reject_duplicates(batch: DataFrame, existing: DataFrame, keys: Sequence[str]
     return accepted, verdicts.where(F.col("verdict") != "accepted")
 
 
-def _order_cols(df: DataFrame, leading: Sequence[str]) -> list[str]:
-    return list(leading) + [c for c in df.columns if c not in leading]
+def _arrival_order(df: DataFrame, leading: Sequence[str]) -> list[str]:
+    """A total order by ``leading``, then the short columns, then ``_digest`` for what texts decide."""
+    texts = ("payload_json", "validation_notes", "_digest")
+    return [*leading, *[c for c in df.columns if c not in (*leading, *texts)], "_digest"]
 
 
 def land_deliveries(feed: DataFrame, history: DataFrame, start_id: int | None = None,
@@ -186,14 +190,15 @@ def land_deliveries(feed: DataFrame, history: DataFrame, start_id: int | None =
     """
     checked = checked_rows(feed, DELIVERY_CONTRACT).checkpoint(eager=True)
     passing = normalized_deliveries(checked)
-    order = _order_cols(passing, ["arrival_ts", "batch_id", *DELIVERY_KEY])
+    row_cols = [c for c in passing.columns if c != "_orig"]
+    passing = passing.withColumn("_digest", row_digest(passing.columns))
+    order = _arrival_order(passing, ["arrival_ts", "batch_id", *DELIVERY_KEY])
     verdicts = key_verdicts(passing, history, DELIVERY_KEY, order, prune).checkpoint(eager=True)
     winners = verdicts.where(F.col("verdict") == "accepted").drop("verdict")
     if start_id is None:
         start_id = max_value(history, "raw_delivery_id")
     accepted = assign_keys(winners, [F.col(c) for c in order], "raw_delivery_id", start=start_id)
     losers = verdicts.where(F.col("verdict") != "accepted")
-    row_cols = [c for c in passing.columns if c != "_orig"]
     dup_rejects = losers.select(
         F.lit("deliveries").alias("feed"), "batch_id", "arrival_ts", "order_id", "delivery_id",
         F.concat(F.lit("duplicate:"), F.col("verdict")).alias("reason"),
@@ -212,7 +217,8 @@ def land_orders(feed: DataFrame, history: DataFrame, start_id: int | None = None
     """
     checked = checked_rows(feed, ORDER_CONTRACT).checkpoint(eager=True)
     passing = normalized_orders(checked)
-    order = _order_cols(passing, ["arrival_ts", "batch_id"])
+    passing = passing.withColumn("_digest", row_digest(passing.columns))
+    order = _arrival_order(passing, ["arrival_ts", "batch_id"])
     if start_id is None:
         start_id = max_value(history, "raw_order_id")
     accepted = assign_keys(passing, [F.col(c) for c in order], "raw_order_id", start=start_id)
@@ -232,12 +238,12 @@ def delivery_key_verdicts(delivery_feed: DataFrame, history: DataFrame) -> DataF
     Schema checks are ignored here; the key's time is rounded to the
     millisecond as it would be stored.
     """
-    rows = (delivery_feed.dropDuplicates()
-            .withColumn("_orig", F.col("event_ts_utc"))
+    rows = (delivery_feed.dropDuplicates().withColumn("_digest", row_digest(delivery_feed.columns))
+            .drop("payload_json", "validation_notes").withColumn("_orig", F.col("event_ts_utc"))
             .withColumn("event_ts_utc", round_to_millis(F.col("event_ts_utc")))
             .where(F.col("delivery_id").isNotNull() & F.col("event_ts_utc").isNotNull()
                    & F.col("event_type").isNotNull()))
-    order = _order_cols(rows, ["arrival_ts", "batch_id", *DELIVERY_KEY])
+    order = _arrival_order(rows, ["arrival_ts", "batch_id", *DELIVERY_KEY])
     return key_verdicts(rows, history, DELIVERY_KEY, order).select(
         "batch_id", "arrival_ts", "delivery_id", "event_ts_utc", "event_type", "verdict")
 

@@ -14,8 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from parcelstar.functions.measures import KPI_COLUMNS, kpi_sums, kpis_from_sums, ratio2
-from parcelstar.operators.joins import checked_broadcast
+from parcelstar.functions.measures import KPI_COLUMNS, kpi_sums, kpis_from_sums, merge_sums, ratio2
 
 
 def kpi_table(metrics: DataFrame, group_cols: Sequence[str | Column] = ()) -> DataFrame:
@@ -87,10 +86,12 @@ def collated_hub_kpis(metrics: DataFrame, collation: str = "UNICODE_CI_AI") -> D
     Grouping uses a Unicode case- and accent-insensitive collation, which
     still tells trailing spaces apart. Each group shows its smallest
     spelling in code-point order, so the output does not depend on which
-    spelling a task saw first.
+    spelling a task saw first. Events are summed by exact id first: collated
+    groups are sorted, and this way only one row per id is.
     """
-    keyed = with_key_collation(metrics.withColumn("_hub", F.col("hub_id")), ["_hub"], collation)
-    grouped = keyed.groupBy("_hub").agg(F.min("hub_id").alias("hub_id"), *kpi_sums())
+    per_id = metrics.groupBy("hub_id").agg(*kpi_sums())
+    keyed = with_key_collation(per_id.withColumn("_hub", F.col("hub_id")), ["_hub"], collation)
+    grouped = keyed.groupBy("_hub").agg(F.min("hub_id").alias("hub_id"), *merge_sums())
     kpis = kpis_from_sums()
     return (
         grouped.select(
@@ -128,80 +129,74 @@ def top_couriers(metrics: DataFrame, n: int = 10) -> DataFrame:
 # ---------------------------------------------------------------- star KPIs
 
 
-def star_rows(fact: DataFrame, hubs: DataFrame | None = None,
-              couriers: DataFrame | None = None, dates: DataFrame | None = None,
-              date_cols: Sequence[str] = ("full_date",)) -> DataFrame:
-    """Fact rows joined to the requested dimensions with inner joins.
+def star_kpis(fact: DataFrame, group_cols: Sequence[str], hubs: DataFrame | None = None,
+              couriers: DataFrame | None = None, dates: DataFrame | None = None) -> DataFrame:
+    """KPIs by columns of the given dimensions, which the fact table meets in inner joins.
 
     A fact row whose hub, courier or date key is NULL or unknown drops out,
-    as in any star query. Dimensions are broadcast after a size check, so
-    the fact table is never shuffled for a join.
+    as in any star query. Facts are summed by their keys first, so the joins
+    see one row per combination of keys, whatever the number of events.
     """
-    rows = fact
-    if hubs is not None:
-        rows = rows.join(checked_broadcast(hubs.select("hub_key", "hub_id")), "hub_key", "inner")
-    if couriers is not None:
-        rows = rows.join(checked_broadcast(couriers.select("courier_key", "courier_id")),
-                         "courier_key", "inner")
-    if dates is not None:
-        rows = rows.join(checked_broadcast(dates.select("date_key", *date_cols)), "date_key", "inner")
-    return rows
+    known = [("hub_key", hubs), ("courier_key", couriers), ("date_key", dates)]
+    used = [(key, dim) for key, dim in known if dim is not None]
+    rows = fact.groupBy(*[key for key, _ in used]).agg(*kpi_sums())
+    for key, dim in used:
+        rows = rows.join(dim.select(key, *[c for c in group_cols if c in dim.columns]), key, "inner")
+    kpis = kpis_from_sums()
+    return (rows.groupBy(*group_cols).agg(*merge_sums())
+            .select(*group_cols, *[kpis[c].alias(c) for c in KPI_COLUMNS]))
 
 
 def kpi_daily(fact: DataFrame, dates: DataFrame) -> DataFrame:
     """KPIs per reporting day (the calendar row of the promised UTC date)."""
-    return kpi_table(star_rows(fact, dates=dates), ["full_date"]).orderBy("full_date")
+    return star_kpis(fact, ["full_date"], dates=dates).orderBy("full_date")
 
 
 def kpi_daily_by_hub(fact: DataFrame, hubs: DataFrame, dates: DataFrame) -> DataFrame:
     """KPIs per reporting day and hub."""
-    return (kpi_table(star_rows(fact, hubs=hubs, dates=dates), ["full_date", "hub_id"])
+    return (star_kpis(fact, ["full_date", "hub_id"], hubs=hubs, dates=dates)
             .orderBy("full_date", "hub_id"))
 
 
 def kpi_daily_by_courier(fact: DataFrame, couriers: DataFrame, dates: DataFrame) -> DataFrame:
     """KPIs per reporting day and courier."""
-    return (kpi_table(star_rows(fact, couriers=couriers, dates=dates), ["full_date", "courier_id"])
+    return (star_kpis(fact, ["full_date", "courier_id"], couriers=couriers, dates=dates)
             .orderBy("full_date", "courier_id"))
 
 
 def kpi_by_courier(fact: DataFrame, couriers: DataFrame) -> DataFrame:
     """KPIs per courier over all days; best rate first."""
-    return (kpi_table(star_rows(fact, couriers=couriers), ["courier_id"])
+    return (star_kpis(fact, ["courier_id"], couriers=couriers)
             .orderBy(F.desc("on_time_rate_pct"), F.asc("courier_id")))
 
 
 def kpi_by_hub_star(fact: DataFrame, hubs: DataFrame) -> DataFrame:
     """KPIs per hub over all days; best rate first."""
-    return (kpi_table(star_rows(fact, hubs=hubs), ["hub_id"])
+    return (star_kpis(fact, ["hub_id"], hubs=hubs)
             .orderBy(F.desc("on_time_rate_pct"), F.asc("hub_id")))
 
 
 def top_couriers_star(fact: DataFrame, couriers: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` best couriers by on-time rate from the star schema."""
-    return top_k(kpi_table(star_rows(fact, couriers=couriers), ["courier_id"]),
+    return top_k(star_kpis(fact, ["courier_id"], couriers=couriers),
                  "on_time_rate_pct", "courier_id", n)
 
 
 def kpi_by_hub_and_courier(fact: DataFrame, hubs: DataFrame, couriers: DataFrame) -> DataFrame:
     """KPIs per hub and courier pair from the star schema, to find couriers who struggle at one hub."""
-    rows = star_rows(fact, hubs=hubs, couriers=couriers)
-    return kpi_table(rows, ["hub_id", "courier_id"]).orderBy("hub_id", "courier_id")
+    return star_kpis(fact, ["hub_id", "courier_id"], hubs=hubs, couriers=couriers).orderBy("hub_id", "courier_id")
 
 
 def kpi_by_iso_week(fact: DataFrame, dates: DataFrame) -> DataFrame:
     """KPIs per ISO year and week of the promised date."""
-    rows = star_rows(fact, dates=dates, date_cols=("iso_year", "iso_week"))
-    return kpi_table(rows, ["iso_year", "iso_week"]).orderBy("iso_year", "iso_week")
+    return star_kpis(fact, ["iso_year", "iso_week"], dates=dates).orderBy("iso_year", "iso_week")
 
 
 def kpi_by_month(fact: DataFrame, dates: DataFrame) -> DataFrame:
     """KPIs per calendar year and month of the promised date."""
-    rows = star_rows(fact, dates=dates, date_cols=("year_num", "month_num"))
-    return kpi_table(rows, ["year_num", "month_num"]).orderBy("year_num", "month_num")
+    return star_kpis(fact, ["year_num", "month_num"], dates=dates).orderBy("year_num", "month_num")
 
 
 def kpi_weekend_split(fact: DataFrame, dates: DataFrame) -> DataFrame:
     """KPIs for weekdays against weekends of the promised date."""
-    rows = star_rows(fact, dates=dates, date_cols=("is_weekend",))
-    return kpi_table(rows, ["is_weekend"]).orderBy("is_weekend")
+    return star_kpis(fact, ["is_weekend"], dates=dates).orderBy("is_weekend")

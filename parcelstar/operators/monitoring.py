@@ -135,26 +135,15 @@ def delay_quantiles_by_hub(stg: DataFrame, accuracy: int = 10000) -> DataFrame:
     )
 
 
-def distinct_deliveries_by_day_approx(stg: DataFrame, rsd: float = 0.01,
-                                      exact_below: int = 1000) -> DataFrame:
-    """Distinct deliveries per promised UTC day: HyperLogLog, exact on small days.
-
-    Days whose estimate is under ``exact_below`` are recounted exactly, so a
-    small day is never off by one, while a large day keeps the constant-memory
-    sketch. The join back is left to adaptive execution, which broadcasts
-    the per-day side once its measured size is known to be small.
+def distinct_deliveries_by_day_approx(stg: DataFrame, log2_size: int = 14) -> DataFrame:
+    """Distinct deliveries per promised UTC day, by one theta sketch per day.
+
+    A sketch counts exactly up to ``2 ** log2_size`` deliveries; beyond that its
+    standard error is below 1 in 100. Sketches merge, so a hot day is
+    summarised map-side.
     """
-    rows = stg.where(F.col("promised_drop_utc").isNotNull()).select(
-        F.to_date("promised_drop_utc").alias("full_date"), "delivery_id")
-    approx = rows.groupBy("full_date").agg(
-        F.approx_count_distinct("delivery_id", rsd).alias("_est"),
-        F.count(F.lit(1)).alias("events"),
-    )
-    small_days = approx.where(F.col("_est") < exact_below).select("full_date")
-    exact = (rows.join(small_days, "full_date", "left_semi")
-             .groupBy("full_date").agg(F.countDistinct("delivery_id").alias("_exact")))
-    return approx.join(exact, "full_date", "left").select(
-        "full_date",
-        F.coalesce(F.col("_exact"), F.col("_est")).cast("bigint").alias("deliveries"),
-        F.col("events").cast("bigint").alias("events"),
-    )
+    # Sketches pass over empty strings, so every id gets a character in front.
+    sketch = F.theta_sketch_agg(F.concat(F.lit("#"), "delivery_id"), log2_size)
+    return (stg.where(F.col("promised_drop_utc").isNotNull())
+            .groupBy(F.to_date("promised_drop_utc").alias("full_date"))
+            .agg(F.theta_sketch_estimate(sketch).cast("bigint").alias("deliveries"), F.count(F.lit(1)).alias("events")))

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType, TimestampNTZType
 
-from parcelstar.operators.ingest import Landing, land_deliveries, land_orders
+from parcelstar.operators.ingest import Landing, land_deliveries, land_orders, row_digest
 from parcelstar.schemas import RAW_DELIVERIES, RAW_ORDERS
 from parcelstar.sources.logs import LandedLog
 
@@ -21,7 +21,7 @@ QUARANTINE = StructType([
     StructField("delivery_id", StringType()), StructField("reason", StringType()),
     StructField("row_json", StringType()),
 ])
-
+SEEN_ROWS = StructType([StructField("row_digest", StringType()), StructField("event_ts_utc", TimestampNTZType())])
 
 EVENT_MONTH = "event_month"
 
@@ -69,30 +69,27 @@ def land_delivery_batch(feed: DataFrame, log: LandedLog, quarantine: LandedLog,
     return _store(landing, log, quarantine, batch)
 
 
-def seen_feed_log(spark: SparkSession, root: str, schema) -> LandedLog:
-    """The feed rows a stream has already taken in, laid out by event month.
+def seen_feed_log(spark: SparkSession, root: str) -> LandedLog:
+    """Digests of the feed rows a stream has already taken in, laid out by event month.
 
-    A row is remembered exactly as it arrived (all columns), so "equal in
+    A digest is of the row exactly as it arrived (all columns), so "equal in
     every column" is decided on the feed's own values, not on the rounded
     values that get stored. Rows without an event time go to a fixed month.
     """
     month = F.coalesce(event_month(), F.lit("1900-01-01").cast("date"))
-    return LandedLog(spark, schema, [], f"{root}/seen_feed", (EVENT_MONTH, month, DateType()))
+    return LandedLog(spark, SEEN_ROWS, [], f"{root}/seen_feed", (EVENT_MONTH, month, DateType()))
 
 
 def unseen_rows(feed: DataFrame, seen: LandedLog, batch: int) -> DataFrame:
-    """Distinct rows of ``feed`` that no other batch of ``seen`` took in (all columns, NULLs equal).
+    """Distinct rows of ``feed``, with ``row_digest``, that no other batch of ``seen`` took in.
 
-    The comparison also matches on the event month, which ``seen`` is laid
-    out by, so only the months present in the batch are read.
+    Only digests of the months present in the batch are read.
     """
     name, month, _ = seen.layout
-    rows = feed.dropDuplicates().withColumn(name, month).alias("n")
-    earlier = seen.read(exclude_batch=batch, with_layout=True).alias("e")
-    cond = F.col(f"n.{name}") == F.col(f"e.{name}")
-    for c in feed.columns:
-        cond = cond & F.col(f"n.{c}").eqNullSafe(F.col(f"e.{c}"))
-    return rows.join(earlier, cond, "left_anti").select(*[F.col(f"n.{c}") for c in feed.columns])
+    rows = feed.dropDuplicates().withColumn("row_digest", row_digest(feed.columns))
+    months = [r[0] for r in feed.select(month).distinct().collect()]
+    earlier = seen.read(exclude_batch=batch, with_layout=True).where(F.col(name).isin(months))
+    return rows.join(earlier.select("row_digest"), "row_digest", "left_anti")
 
 
 def land_order_batch(feed: DataFrame, log: LandedLog, quarantine: LandedLog,
@@ -106,7 +103,8 @@ def land_order_batch(feed: DataFrame, log: LandedLog, quarantine: LandedLog,
     """
     batch = log.next_batch() if batch is None else batch
     if seen is not None:
-        feed = unseen_rows(feed, seen, batch)
-        feed = seen.write_batch(feed, batch)
+        new = unseen_rows(feed, seen, batch)
+        seen.write_batch(new, batch)
+        feed = new.select(*feed.columns)
     landing = land_orders(feed, log.read(exclude_batch=batch), log.max_id(exclude_batch=batch))
     return _store(landing, log, quarantine, batch)

@@ -36,14 +36,19 @@ def _metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery_metrics(_staged(spark, data_dir))
 
 
-def _star(spark: SparkSession, data_dir: str, store_fact: bool = False) -> dict:
-    """Load dimensions and calendar into a fresh store; the fact is stored only on request.
+def _star(spark: SparkSession, data_dir: str, *dimensions: str) -> dict:
+    """The named dimensions in a fresh store, and the fact rows as a plan over them.
 
-    A report reads the fact rows once, so by default they stay a plan over
-    the stored dimensions instead of a write followed by a read.
+    A report reads the fact rows once, so they aren't stored first.
     """
     store = TableStore(spark, new_run_dir(spark, "star"))
-    return load_star(sources(spark, data_dir), store, load_time(), store_fact=store_fact)
+    return load_star(sources(spark, data_dir), store, load_time(), store_fact=False, dimensions=dimensions)
+
+
+def _stored_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    store = TableStore(spark, new_run_dir(spark, "star"))
+    keyed = ("dim_hub", "dim_courier")
+    return load_star(sources(spark, data_dir), store, load_time(), dimensions=keyed)["fact_delivery"]
 
 
 # ------------------------------------------------------------------ staging
@@ -136,7 +141,7 @@ def upsert_dim_date_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def calendar_edges_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cal.calendar_edges(_merged_calendar(spark, data_dir), 5)
+    return cal.calendar_edges(upsert_dim_date_job(spark, data_dir), 5)
 
 
 # --------------------------------------------------------------- dimensions
@@ -166,71 +171,70 @@ def dim_courier_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_delivery_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table, loaded (overwritten) after the dimensions, read back."""
-    return reported_cost(_star(spark, data_dir, store_fact=True)["fact_delivery"])
+    return reported_cost(_stored_fact(spark, data_dir))
 
 
 def fact_detail_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = _star(spark, data_dir)
+    t = _star(spark, data_dir, "dim_hub", "dim_courier")
     return reported_cost(facts.fact_detail(t["fact_delivery"], t["dim_hub"], t["dim_courier"]))
 
 
 def reconcile_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = _star(spark, data_dir, store_fact=True)
-    return facts.reconcile_counts(_staged(spark, data_dir), t["fact_delivery"])
+    return facts.reconcile_counts(_staged(spark, data_dir), _stored_fact(spark, data_dir))
 
 
 def fact_key_gaps_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = _star(spark, data_dir)
+    t = _star(spark, data_dir, "dim_hub", "dim_courier", "dim_date")
     return facts.fact_key_gaps(t["fact_delivery"], t["dim_date"])
 
 
 def kpi_daily_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = _star(spark, data_dir)
+    t = _star(spark, data_dir, "dim_date")
     return kpis.kpi_daily(t["fact_delivery"], t["dim_date"])
 
 
 def kpi_daily_by_hub_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = _star(spark, data_dir)
+    t = _star(spark, data_dir, "dim_hub", "dim_date")
     return kpis.kpi_daily_by_hub(t["fact_delivery"], t["dim_hub"], t["dim_date"])
 
 
 def kpi_daily_by_courier_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = _star(spark, data_dir)
+    t = _star(spark, data_dir, "dim_courier", "dim_date")
     return kpis.kpi_daily_by_courier(t["fact_delivery"], t["dim_courier"], t["dim_date"])
 
 
 def kpi_by_courier_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = _star(spark, data_dir)
+    t = _star(spark, data_dir, "dim_courier")
     return kpis.kpi_by_courier(t["fact_delivery"], t["dim_courier"])
 
 
 def kpi_by_hub_star_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = _star(spark, data_dir)
+    t = _star(spark, data_dir, "dim_hub")
     return kpis.kpi_by_hub_star(t["fact_delivery"], t["dim_hub"])
 
 
 def top_couriers_star_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = _star(spark, data_dir)
+    t = _star(spark, data_dir, "dim_courier")
     return kpis.top_couriers_star(t["fact_delivery"], t["dim_courier"], 10)
 
 
 def kpi_by_hub_and_courier_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = _star(spark, data_dir)
+    t = _star(spark, data_dir, "dim_hub", "dim_courier")
     return kpis.kpi_by_hub_and_courier(t["fact_delivery"], t["dim_hub"], t["dim_courier"])
 
 
 def kpi_by_iso_week_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = _star(spark, data_dir)
+    t = _star(spark, data_dir, "dim_date")
     return kpis.kpi_by_iso_week(t["fact_delivery"], t["dim_date"])
 
 
 def kpi_by_month_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = _star(spark, data_dir)
+    t = _star(spark, data_dir, "dim_date")
     return kpis.kpi_by_month(t["fact_delivery"], t["dim_date"])
 
 
 def kpi_weekend_split_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = _star(spark, data_dir)
+    t = _star(spark, data_dir, "dim_date")
     return kpis.kpi_weekend_split(t["fact_delivery"], t["dim_date"])
 
 

@@ -9,6 +9,7 @@ back from storage, which fixes their keys.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +26,7 @@ from parcelstar.operators.staging import stage_deliveries, stage_orders
 from parcelstar.session import load_time
 from parcelstar.sources.tables import TableStore
 
+DIMENSIONS = ("dim_hub", "dim_courier", "dim_date")
 STORED_TABLES = ["stg_orders", "stg_deliveries", "dim_hub", "dim_courier", "dim_date", "fact_delivery"]
 VIEW_NAMES = ["vw_recent_raw", "vw_delivery_metrics", "vw_kpi_daily", "vw_kpi_daily_by_hub",
               "vw_kpi_by_courier"]
@@ -49,14 +51,15 @@ def _current_or(store: TableStore, name: str, seed: DataFrame) -> DataFrame:
     return store.read(name, seed.schema) if store.exists(name) else seed
 
 
-def load_dimensions(stg: DataFrame, src: Sources, store: TableStore, now: dt.datetime) -> dict:
-    """Grow and store ``dim_hub``, ``dim_courier`` and ``dim_date`` for the staged events."""
-    hubs = store.write(load_dim_hub(stg, _current_or(store, "dim_hub", src.dim_hub), now), "dim_hub")
-    couriers = store.write(
-        load_dim_courier(stg, _current_or(store, "dim_courier", src.dim_courier), now), "dim_courier")
-    new_days = build_dim_date(date_spine(date_bounds(stg)))
-    dates = store.write(upsert_dim_date(_current_or(store, "dim_date", src.dim_date), new_days), "dim_date")
-    return {"dim_hub": hubs, "dim_courier": couriers, "dim_date": dates}
+def load_dimensions(stg: DataFrame, src: Sources, store: TableStore, now: dt.datetime,
+                    names: Sequence[str] = DIMENSIONS) -> dict:
+    """Grow and store the named dimensions for the staged events."""
+    grow = {
+        "dim_hub": lambda old: load_dim_hub(stg, old, now),
+        "dim_courier": lambda old: load_dim_courier(stg, old, now),
+        "dim_date": lambda old: upsert_dim_date(old, build_dim_date(date_spine(date_bounds(stg)))),
+    }
+    return {n: store.write(grow[n](_current_or(store, n, getattr(src, n))), n) for n in names}
 
 
 def load_fact(stg: DataFrame, hubs: DataFrame, couriers: DataFrame, store: TableStore,
@@ -75,27 +78,29 @@ def load_fact(stg: DataFrame, hubs: DataFrame, couriers: DataFrame, store: Table
     fact = build_fact(stg, hubs, couriers, now, fact_id_base=base)
     parts = ()
     if partition_by_date:
-        fact = fact.repartition("date_key")
+        fact = fact.repartitionByRange("date_key", "fact_id")  # a hot day spreads over tasks
         parts = ("date_key",)
     return store.write(fact, "fact_delivery", mode, partition_by=parts)
 
 
 def load_star(src: Sources, store: TableStore, now: dt.datetime | None = None,
-              fact_mode: str = "overwrite", store_fact: bool = True) -> dict:
+              fact_mode: str = "overwrite", store_fact: bool = True,
+              dimensions: Sequence[str] = DIMENSIONS) -> dict:
     """Dimensions, calendar and fact for the valid delivery events (staging kept lazy).
 
     With ``store_fact=False`` the dimensions and calendar are stored (which
     fixes their keys) but the fact rows stay a lazy plan over them, for a
-    report that reads them once.
+    report that reads them once. Only the named ``dimensions`` are built;
+    facts have no keys of the others.
     """
     now = now or load_time()
     stg = stage_deliveries(src.raw_deliveries)
-    tables = load_dimensions(stg, src, store, now)
+    tables = load_dimensions(stg, src, store, now, dimensions)
+    hubs, couriers = tables.get("dim_hub"), tables.get("dim_courier")
     if store_fact:
-        tables["fact_delivery"] = load_fact(stg, tables["dim_hub"], tables["dim_courier"], store, now,
-                                            fact_mode)
+        tables["fact_delivery"] = load_fact(stg, hubs, couriers, store, now, fact_mode)
     else:
-        tables["fact_delivery"] = build_fact(stg, tables["dim_hub"], tables["dim_courier"], now)
+        tables["fact_delivery"] = build_fact(stg, hubs, couriers, now)
     return tables
 
 

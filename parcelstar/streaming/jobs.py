@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from parcelstar.functions.measures import kpi_sums, reported_cost
-from parcelstar.operators.dimensions import load_dim_courier, load_dim_hub
+from parcelstar.operators.dimensions import distinct_keys, load_dim_courier, load_dim_hub
 from parcelstar.operators.facts import build_fact
 from parcelstar.operators.metrics import delivery_metrics
 from parcelstar.operators.staging import ORDER_STATE_COLUMNS, stage_deliveries, valid_only
@@ -93,7 +93,7 @@ def stream_orders(spark: SparkSession, feed_path: str, log: LandedLog, quarantin
     ``seen`` remembers the feed rows taken in (by default beside ``log``), so
     a row equal in every column to an earlier one is dropped in any batch.
     """
-    seen = (seen or seen_feed_log(spark, log.root, ORDER_FEED)).written_by(checkpoint)
+    seen = (seen or seen_feed_log(spark, log.root)).written_by(checkpoint)
     log, quarantine = log.written_by(checkpoint), quarantine.written_by(checkpoint)
 
     def land(batch: DataFrame, epoch: int) -> None:
@@ -140,15 +140,22 @@ def stream_facts(spark: SparkSession, raw_path: str, store: TableStore, facts: L
                  seed_hubs: DataFrame, seed_couriers: DataFrame, checkpoint: str,
                  now: dt.datetime | None = None, max_files_per_trigger: int | None = None,
                  available_now: bool = True, interval: str = "1 minute") -> StreamingQuery:
-    """Per batch: add new hubs and couriers to the dimensions, then append its facts."""
+    """Per batch: add new hubs and couriers to the dimensions, then append its facts.
+
+    A dimension is stored anew only when a batch brings ids that it lacks.
+    """
+    def grown(stg: DataFrame, name: str, id_col: str, seed: DataFrame, grow, stamp: dt.datetime) -> DataFrame:
+        known = store.exists(name)
+        current = store.read(name, seed.schema) if known else seed
+        if known and distinct_keys(stg, id_col).join(current, id_col, "left_anti").isEmpty():
+            return current
+        return store.write(grow(stg, current, stamp), name)
+
     def load(batch: DataFrame, epoch: int) -> None:
         stamp = now or load_time()
         stg = stage_deliveries(batch).persist()
-        hubs_now = store.read("dim_hub", seed_hubs.schema) if store.exists("dim_hub") else seed_hubs
-        couriers_now = (store.read("dim_courier", seed_couriers.schema)
-                        if store.exists("dim_courier") else seed_couriers)
-        hubs = store.write(load_dim_hub(stg, hubs_now, stamp), "dim_hub")
-        couriers = store.write(load_dim_courier(stg, couriers_now, stamp), "dim_courier")
+        hubs = grown(stg, "dim_hub", "hub_id", seed_hubs, load_dim_hub, stamp)
+        couriers = grown(stg, "dim_courier", "courier_id", seed_couriers, load_dim_courier, stamp)
         facts.write_batch(build_fact(stg, hubs, couriers, stamp), epoch)
         stg.unpersist()
 
@@ -161,19 +168,16 @@ def stream_order_state(spark: SparkSession, raw_path: str, changes: LandedLog, c
                        interval: str = "1 minute") -> StreamingQuery:
     """Keep each order's latest state current; late, older events never replace newer state.
 
-    A streaming aggregate holds the latest state per order in the state
-    store. Each trigger emits only the orders it changed (update mode) and
-    appends them to ``changes`` as one batch, so a trigger costs what its
-    events cost, not what the whole table costs. :func:`current_order_state`
-    reads the table back as the latest change per order.
+    Each trigger appends the latest of its own events per order to
+    ``changes`` as one batch, so the stream keeps no state and a trigger costs
+    what its events cost. :func:`current_order_state` reads the table back
+    as the latest change per order.
     """
-    latest = latest_per_order(valid_only(file_stream(spark, raw_path, RAW_ORDERS, max_files_per_trigger)))
-
     def record(batch: DataFrame, epoch: int) -> None:
-        changes.write_batch(batch, epoch)
+        changes.write_batch(latest_per_order(valid_only(batch)), epoch)
 
-    writer = latest.writeStream.outputMode("update").foreachBatch(record)
-    return _start(writer, checkpoint, available_now, interval)
+    stream = file_stream(spark, raw_path, RAW_ORDERS, max_files_per_trigger)
+    return _start(stream.writeStream.foreachBatch(record), checkpoint, available_now, interval)
 
 
 # ------------------------------------------- jobs over a folder of inputs
@@ -231,7 +235,7 @@ def stream_kpi_daily_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_fact_delivery_job(spark: SparkSession, data_dir: str) -> DataFrame:
     root = new_run_dir(spark, "stream-fact")
-    store = TableStore(spark, root)
+    store = TableStore(spark, root, keep_versions=2)
     facts = LandedLog(spark, FACT_DELIVERY, [], f"{root}/fact_delivery")
     stream_facts(spark, _input_path(data_dir, "raw_deliveries"), store, facts,
                  read_input(spark, data_dir, "dim_hub"), read_input(spark, data_dir, "dim_courier"),
