@@ -103,3 +103,38 @@ def test_relaid_history_is_pruned_too_and_lands_the_same(spark, sf001):
     scans = [line for line in plan(keys, "formatted").split("\n\n") if line.startswith("(") and "Scan parquet" in line]
     history_scan = [scan for scan in scans if "event_month" in scan.split("ReadSchema")[0]]
     assert history_scan and "dynamicpruning" in history_scan[0]
+
+
+def test_daily_kpis_build_no_hub_or_courier_and_join_sums(spark, sf001, monkeypatch):
+    from parcelstar.plans import reports
+    from parcelstar.sources.tables import TableStore
+
+    stored, write = [], TableStore.write
+    monkeypatch.setattr(TableStore, "write", lambda self, df, name, *a, **k: stored.append(name) or write(self, df, name, *a, **k))
+    tree = plan(reports.kpi_daily_job(spark, sf001), "simple")
+    assert stored == ["dim_date"]
+    assert tree.index("Join") < tree.rindex("HashAggregate")  # an aggregate lies below the join
+    assert tree.count("raw_deliveries.parquet") <= 1
+
+
+def test_landing_never_orders_by_payloads(spark, sf001):
+    from parcelstar.operators.ingest import _arrival_order, checked_rows, normalized_orders, row_digest
+    from parcelstar.functions.checks import ORDER_CONTRACT
+
+    rows = normalized_orders(checked_rows(read_input(spark, sf001, "order_feed"), ORDER_CONTRACT))
+    order = _arrival_order(rows.withColumn("_digest", row_digest(rows.columns)), ["arrival_ts", "batch_id"])
+    assert "payload_json" not in order and order[-1] == "_digest"
+
+
+def test_only_digests_of_the_batch_months_are_read_back(spark, sf001):
+    from parcelstar.plans.landing import seen_feed_log, unseen_rows
+    from parcelstar.session import new_run_dir
+
+    feed = read_input(spark, sf001, "order_feed")
+    seen = seen_feed_log(spark, new_run_dir(spark, "test-seen"))
+    first = feed.where("batch_id < 12")
+    seen.write_batch(unseen_rows(first, seen, 0), 0)
+    rest = unseen_rows(feed, seen, 1)
+    assert rest.count() == feed.distinct().count() - first.distinct().count()
+    filters = [line for line in plan(rest).splitlines() if "PartitionFilters" in line]
+    assert any("event_month" in line for line in filters)
