@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -40,6 +41,16 @@ ASIDE_NAMES = frozenset(
     "promotion recommended related replies search share sharing sidebar signup social sponsor sponsored subscribe "
     "toolbar widget".split())
 
+#: Elements that a tag inside them can't end: for cells, list items and so on, and for all others.
+_CELLS = frozenset("table td th caption".split())
+_WITHIN = {**dict.fromkeys("td th tr thead tbody tfoot caption table".split(), frozenset(["table"])), "li": _CELLS | {"ul", "ol", "menu"},
+           "dd": _CELLS | {"dl"}, "dt": _CELLS | {"dl"}, "p": _CELLS | {"button"},
+           **dict.fromkeys("article main body html".split(), frozenset())}
+#: Blocks that hold paragraphs.
+_HOLDERS = frozenset("html body div section center form table tbody tr td article main".split())
+#: The article's block has at least this share of the text.
+MOST = 0.9
+
 
 def _is_aside(tag: str, attributes: str, in_article: bool) -> bool:
     if tag in ASIDE or (tag == "header" and not in_article) or _HIDDEN.search(attributes):
@@ -49,10 +60,96 @@ def _is_aside(tag: str, attributes: str, in_article: bool) -> bool:
     return any(not ASIDE_NAMES.isdisjoint(_SPLIT.split(value.lower())) for value in _NAMED.findall(attributes))
 
 
+class _Outline:
+    """The elements of a page in order, and its text: ``parts`` has an element's number with text, or None for a line's end."""
+
+    def __init__(self, page: str):
+        self.tags, self.parents, self.asides, self.sizes, self.parts = ["html"], [0], [False], [0], []
+        self.stack, self.open = [("html", 0)], Counter()
+        at = 0
+        for m in _TAG.finditer(page):
+            self._text(page[at:m.start()])
+            at, tag = m.end(), (m[3] or "").lower()
+            if tag == "br":
+                self._text(" ")
+            elif tag and m[2]:
+                self._line(tag)
+                self._end(tag)
+                self._line(tag)
+            elif tag:
+                self._begin(tag, m[4])
+        self._text(page[at:])
+
+    def _text(self, text: str) -> None:
+        if text:
+            self.parts.append((self.stack[-1][1], text))
+            if not self.open["a"]:  # menus are links
+                self.sizes[self.stack[-1][1]] += len(text.strip())
+
+    def _line(self, tag: str) -> None:
+        if tag not in INLINE:
+            self.parts.append((self.stack[-1][1], None))
+
+    def _begin(self, tag: str, attributes: str) -> None:
+        self._line(tag)
+        if tag in VOID or attributes.endswith("/"):
+            return
+        number, aside = self.stack[-1][1], _is_aside(tag, attributes, self.open["article"] + self.open["main"] > 0)
+        if aside or tag not in INLINE:
+            self.parents.append(number)
+            number = len(self.tags)
+            self.tags.append(tag)
+            self.asides.append(aside)
+            self.sizes.append(0)
+            self.parts.append((number, None))
+        self.stack.append((tag, number))
+        self.open[tag] += 1
+
+    def _end(self, tag: str) -> None:
+        if not self.open[tag]:
+            return
+        within = _WITHIN.get(tag, _CELLS)
+        for k in range(len(self.stack) - 1, 0, -1):
+            other = self.stack[k][0]
+            if other == tag:
+                self.open.subtract(t for t, _ in self.stack[k:])
+                del self.stack[k:]
+                return
+            if other in within or (tag in INLINE and other not in INLINE and other != "p"):
+                return
+
+    def left_out(self) -> list[bool]:
+        """Whether each element is left out, as one that holds no article text or inside one."""
+        out = [False] * len(self.tags)
+        for i in range(1, len(out)):
+            out[i] = out[self.parents[i]] or self.asides[i]
+        return out
+
+    def article_block(self, out: list[bool]) -> list[bool]:
+        """Whether each element is in an article, or in the smallest block with :data:`MOST` of the text that isn't left out."""
+        n = len(self.tags)
+        sizes = [0 if o else s for o, s in zip(out, self.sizes)]
+        for i in range(n - 1, 0, -1):
+            sizes[self.parents[i]] += sizes[i]
+        block = max(i for i in range(n) if not i or self.tags[i] in _HOLDERS and sizes[i] >= max(1, MOST * sizes[0]))
+        inside = [block == 0] + [False] * (n - 1)
+        for i in range(1, n):
+            inside[i] = i == block or self.tags[i] in ("article", "main") or inside[self.parents[i]]
+        return inside
+
+
 def text_lines(page: str) -> list[str]:
-    """The lines of text of ``page``, with :data:`WINDOW` empty ones where something else stood between them."""
-    lines, line, at = [], [], 0
-    aside, depth, article = "", 0, 0  # the element being left out, how often it is open, articles open
+    """The lines of text of ``page``, with :data:`WINDOW` empty ones where the article may begin or end.
+
+    That is at the bounds of articles, and at elements that are left out, unless they stand among the article's paragraphs.
+    """
+    outline = _Outline(page)
+    out = outline.left_out()
+    inside = outline.article_block(out)
+    article = [0] * len(out)  # the innermost one around each element
+    for i in range(1, len(out)):
+        article[i] = i if outline.tags[i] in ("article", "main") else article[outline.parents[i]]
+    lines, line, at, skips = [], [], 0, False
 
     def end_line(gap: bool = False) -> None:
         if text := _SPACE.sub(" ", html.unescape("".join(line))).strip():
@@ -61,31 +158,20 @@ def text_lines(page: str) -> list[str]:
         if gap:
             lines.extend([""] * WINDOW)
 
-    for m in _TAG.finditer(page):
-        if not aside:
-            line.append(page[at:m.start()])
-        at, tag = m.end(), (m[3] or "").lower()
-        if not tag:
-            continue
-        ends, attributes = bool(m[2]), m[4]
-        if aside:
-            if tag == aside and not attributes.endswith("/"):
-                depth += -1 if ends else 1
-            if not depth or (ends and tag in ("article", "body", "html") and tag != aside):
-                aside = ""
+    for number, text in outline.parts:
+        if out[number]:
+            if not skips:
+                end_line(gap=not inside[outline.parents[number]])
+            skips = True
             continue
-        if tag == "br":
-            line.append(" ")
-        if not ends and tag not in VOID and _is_aside(tag, attributes, article > 0):
-            end_line(gap=not article)
-            aside, depth = tag, 1
-        elif tag in ("article", "main"):
+        skips = False
+        if article[number] != at:
             end_line(gap=True)
-            article = max(0, article + (-1 if ends else 1))
-        elif tag not in INLINE:
+            at = article[number]
+        if text is None:
             end_line()
-    if not aside:
-        line.append(page[at:])
+        else:
+            line.append(text)
     end_line()
     return lines
 
