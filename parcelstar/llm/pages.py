@@ -22,7 +22,7 @@ WINDOW = 3
 _TAG = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe|textarea|select|title)\b.*?(?:</\1\s*>|\Z)"
     r"""|<(/?)([a-zA-Z][a-zA-Z0-9]*)((?:[^<>"']++|"[^"]*+"|'[^']*+')*+)>|<[!?/a-zA-Z][^>]*(?:>|\Z)""", re.S | re.I)
-_NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
+_NAMED = re.compile(r"""\b(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 _HIDDEN = re.compile(r"""\bhidden\b|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
 _SPLIT = re.compile(r"[^a-z]+")
 _SPACE = re.compile(r"\s+")
@@ -33,14 +33,24 @@ INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img
 #: Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that hold no article text.
-ASIDE = frozenset("nav footer aside form button menu dialog".split())
+ASIDE = frozenset("nav footer aside button menu dialog".split())
 #: Words in the class, id or role of an element that holds no article text.
 ASIDE_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary "
     "contentinfo cookie cookies consent disqus footer login menu modal nav navbar navigation newsletter notice popup promo "
     "promotion recommended related replies search share sharing sidebar signup social sponsor sponsored subscribe "
     "toolbar widget".split())
-
+#: Those of elements that often have more text than the article.
+LONG_NAMES = frozenset("comment comments consent contentinfo cookie cookies disqus footer replies".split())
+#: Classes that say what stands inside an element or beside it.
+_LAYOUT = re.compile(r"(?<![\w-])(?:has|with|no|without)[-_][\w-]+")
+
+#: Elements that end an open paragraph.
+_END_P = frozenset("address article aside blockquote center details dialog dir div dl dd dt fieldset figcaption figure footer form h1 h2 "
+                   "h3 h4 h5 h6 header hgroup hr li main menu nav ol p pre search section summary table ul".split())
+#: What else an element ends where it begins.
+_ENDS = {"li": ("li",), "dd": ("dd", "dt"), "dt": ("dd", "dt"), "td": ("td", "th"), "th": ("td", "th"), "tr": ("tr",),
+         "tbody": ("tr", "thead", "tbody"), "tfoot": ("tr", "thead", "tbody")}
 #: Elements that a tag inside them can't end: for cells, list items and so on, and for all others.
 _CELLS = frozenset("table td th caption".split())
 _WITHIN = {**dict.fromkeys("td th tr thead tbody tfoot caption table".split(), frozenset(["table"])), "li": _CELLS | {"ul", "ol", "menu"},
@@ -52,19 +62,32 @@ _HOLDERS = frozenset("html body div section center form table tbody tr td articl
 MOST = 0.9
 
 
-def _is_aside(tag: str, attributes: str, in_article: bool) -> bool:
-    if tag in ASIDE or (tag == "header" and not in_article) or _HIDDEN.search(attributes):
-        return True
-    if tag in ("article", "main", "body", "html"):
-        return False
-    return any(not ASIDE_NAMES.isdisjoint(_SPLIT.split(value.lower())) for value in _NAMED.findall(attributes))
+def _aside_kind(tag: str, attributes: str, in_article: bool) -> int:
+    """0 for an element that may hold article text, 1 for one that doesn't unless it has most of the text, 2 for
+    one that doesn't even then, and -1 for a comment marked up as an article."""
+    if tag in ASIDE:
+        return 2
+    if tag in ("form", "header") and not (tag == "header" and in_article) or _HIDDEN.search(attributes):
+        return 1
+    if tag in ("main", "body", "html"):
+        return 0
+    kind = 0
+    for name, value in _NAMED.findall(attributes):
+        if name.lower() == "id" and tag in ("h1", "h2", "h3", "h4", "h5", "h6"):
+            continue  # made from the heading's own words
+        found = ASIDE_NAMES.intersection(_SPLIT.split(_LAYOUT.sub(" ", value.lower())))
+        kind = max(kind, 2 if found & LONG_NAMES else 1 if found else 0)
+    return -(kind == 2) if tag == "article" else kind
 
 
 class _Outline:
-    """The elements of a page in order, and its text: ``parts`` has an element's number with text, or None for a line's end."""
+    """The elements of a page in order, and its text: ``parts`` has an element's number with a piece of text, or None for a line's end.
+
+    Paragraphs, list items and cells without an end tag end where the next one begins.
+    """
 
     def __init__(self, page: str):
-        self.tags, self.parents, self.asides, self.sizes, self.parts = ["html"], [0], [False], [0], []
+        self.tags, self.parents, self.kinds, self.sizes, self.parts = ["html"], [0], [0], [0], []
         self.stack, self.open = [("html", 0)], Counter()
         at = 0
         for m in _TAG.finditer(page):
@@ -91,15 +114,19 @@ class _Outline:
             self.parts.append((self.stack[-1][1], None))
 
     def _begin(self, tag: str, attributes: str) -> None:
+        if tag in _END_P:
+            self._end("p")
+        for other in _ENDS.get(tag, ()):
+            self._end(other)
         self._line(tag)
         if tag in VOID or attributes.endswith("/"):
             return
-        number, aside = self.stack[-1][1], _is_aside(tag, attributes, self.open["article"] + self.open["main"] > 0)
-        if aside or tag not in INLINE:
+        number, kind = self.stack[-1][1], _aside_kind(tag, attributes, self.open["article"] + self.open["main"] > 0)
+        if kind or tag not in INLINE:
             self.parents.append(number)
             number = len(self.tags)
             self.tags.append(tag)
-            self.asides.append(aside)
+            self.kinds.append(kind)
             self.sizes.append(0)
             self.parts.append((number, None))
         self.stack.append((tag, number))
@@ -119,10 +146,28 @@ class _Outline:
                 return
 
     def left_out(self) -> list[bool]:
-        """Whether each element is left out, as one that holds no article text or inside one."""
-        out = [False] * len(self.tags)
-        for i in range(1, len(out)):
-            out[i] = out[self.parents[i]] or self.asides[i]
+        """Whether each element is left out: those that hold no article text, but for any around the article or most of the text."""
+        n, kinds, parents = len(self.tags), self.kinds, self.parents
+        plain = [True] * n  # outside all elements that may be left out
+        for i in range(1, n):
+            plain[i] = plain[parents[i]] and kinds[i] <= 0
+        rest = sum(size for size, p in zip(self.sizes, plain) if p)
+        sizes = self.sizes[:]  # text without that of comments and the like
+        for i in range(n - 1, 0, -1):
+            sizes[parents[i]] += sizes[i] if kinds[i] < 2 else 0
+        around, known = {0}, False
+        for tag in ("main", "article"):
+            found = [i for i in range(n) if self.tags[i] == tag]
+            if found:
+                known, i = True, min(found, key=lambda i: (kinds[i] != 0, -sizes[i]))
+                if tag == "main" or 2 * sizes[i] > rest:  # not just a teaser
+                    while i not in around:
+                        around.add(i)
+                        i = parents[i]
+        out = [False] * n
+        for i in range(1, n):
+            large = kinds[i] == 1 and not known and 2 * sizes[i] > sizes[0]
+            out[i] = out[parents[i]] or (kinds[i] > 0 and i not in around and not large)
         return out
 
     def article_block(self, out: list[bool]) -> list[bool]:
