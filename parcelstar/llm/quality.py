@@ -8,10 +8,8 @@ from pyspark.sql import functions as F
 from parcelstar.llm.common import GAP, WORD, row_key, small, stored, without
 
 WINDOW = 8
-#: A line is boilerplate of its host if it stands in this many different surroundings ...
+#: A line is boilerplate of its host if more different documents than this have it.
 LINE_LIMIT = 20
-#: ... and in a different one in at least this share of its documents.
-VARIED = 0.5
 #: A document is depleted if less than this share of its words is left without such lines.
 LEFT = 0.2
 
@@ -33,11 +31,11 @@ def _covered(windows: Column) -> Column:
 
 
 def text_measures(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """``docs`` with ``n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words`` and ``_lines``.
+    """``docs`` with ``n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words``, ``_lines`` and ``_page``.
 
-    ``_lines`` has, for each different line with a word, the hash of the line
-    in lower case with single spaces and no digits, the hash of a line beside
-    it, and its words. A null text has no words and no lines.
+    ``_lines`` has, for each line with a word, the hash of the line in lower
+    case with single spaces and no digits, and its words. ``_page`` is the hash
+    of all these lines in order. A null text has no words and no lines.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     words = docs.withColumn("_words", F.array_remove(F.split(text, GAP), ""))
@@ -45,36 +43,31 @@ def text_measures(docs: DataFrame, text_col: str = "text") -> DataFrame:
     for step in (1, 2, 4):  # hashes of 2, 4 and 8 words
         hashes = hashes.withColumn("_hashes", _neighbours(F.col("_hashes"), step, lambda a, b: F.xxhash64(a, b)))
     lines = hashes.withColumn("_raw", F.filter(F.split(text, "\n"), lambda x: x.rlike(WORD)))
-    plain = lines.withColumn("_plain", F.transform("_raw", lambda x: F.struct(
+    plain = lines.withColumn("_lines", F.transform("_raw", lambda x: F.struct(
         F.xxhash64(F.trim(F.regexp_replace(F.lower(x), r"[\s\d]+", " "))).alias("line"),
         F.regexp_count(x, F.lit(WORD)).alias("words"))))
-    beside = F.transform("_plain", lambda x, i: F.struct(
-        x["line"].alias("line"), F.coalesce(F.try_element_at("_plain", F.when(i > 0, i).otherwise(2))["line"],
-                                            F.lit(0)).alias("beside"), x["words"].alias("words")))
     repeats = F.size(F.array_distinct("_hashes")) < F.size("_hashes")
-    return (plain.withColumn("_lines", beside)
+    return (plain.withColumn("_page", F.xxhash64(F.col("_lines")["line"]))
             .withColumn("n_words", F.size("_words").cast("long"))
             .withColumn("word_chars", F.length(F.array_join("_words", "")).cast("long"))
             .withColumn("n_symbols", F.regexp_count(text, F.lit(r"[#*$%&|<>]")).cast("long"))
             .withColumn("n_dup_lines", (F.size("_raw") - F.size(F.array_distinct("_raw"))).cast("long"))
             .withColumn("n_repeat_words", F.when(repeats, _covered(F.col("_hashes"))).otherwise(0).cast("long"))
-            .drop("_words", "_hashes", "_raw", "_plain"))
+            .drop("_words", "_hashes", "_raw"))
 
 
-def shared_lines(lines: DataFrame, line_limit: int = LINE_LIMIT, varied: float = VARIED) -> DataFrame:
-    """Boilerplate of each host: ``host, line`` from rows of ``host, line, beside``.
+def shared_lines(lines: DataFrame, line_limit: int = LINE_LIMIT) -> DataFrame:
+    """Boilerplate of each host: ``host, line`` from rows of ``host, line, page``.
 
-    Documents that put a line beside the same other line count as one, so
-    copies of a page don't turn its own sentences into boilerplate.
+    Copies of a page count as one document, so they don't turn its own
+    sentences into boilerplate.
     """
-    return (lines.groupBy("host", "line", "beside").agg(F.count("*").alias("n"))
-            .groupBy("host", "line").agg(F.count("*").alias("kinds"), F.sum("n").alias("rows"))
-            .where((F.col("kinds") > line_limit) & (F.col("kinds") >= varied * F.col("rows")))
-            .select("host", "line"))
+    return (lines.select("host", "line", "page").distinct().groupBy("host", "line").count()
+            .where(F.col("count") > line_limit).select("host", "line"))
 
 
 def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source",
-          line_limit: int = LINE_LIMIT, varied: float = VARIED, left: float = LEFT) -> DataFrame:
+          line_limit: int = LINE_LIMIT, left: float = LEFT) -> DataFrame:
     """Measures and verdict of every row: ``_id, _text``, the measures, ``base_failed, kept``.
 
     Base rules reject texts under 20 words, and those with over 30 in 100
@@ -86,8 +79,9 @@ def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_
     keyed = docs.select(*row_key(id_col, text_col), F.col(text_col).alias("text"), F.col(host_col).alias("host"))
     measured = stored(text_measures(keyed).drop("text"), "text-measures")
     lines = measured.select("_id", "_text", F.coalesce("host", F.lit("")).alias("host"), F.col("host").isNull().alias("none"),
-                            F.explode("_lines").alias("l")).select("_id", "_text", F.struct("none", "host").alias("host"), "l.*")
-    shared = small(stored(shared_lines(lines, line_limit, varied), "shared-lines")).withColumn("shared", F.lit(True))
+                            F.col("_page").alias("page"), F.explode("_lines").alias("l")
+                            ).select("_id", "_text", F.struct("none", "host").alias("host"), "page", "l.*")
+    shared = small(stored(shared_lines(lines, line_limit), "shared-lines")).withColumn("shared", F.lit(True))
     out = F.sum(F.when(F.col("shared"), F.col("words")).otherwise(0))
     depleted = stored(lines.join(shared, ["host", "line"], "left").groupBy("_id", "_text")
                       .agg(out.alias("out"), F.sum("words").alias("all"))
