@@ -1,8 +1,9 @@
 """How severely toxic a text is, by cumulative-link ordinal regression.
 
 The log-odds that a text's grade exceeds threshold j are its score less
-theta_j. All thresholds share one weight for each word, and a score is the sum
-of the weights of the different words in the text.
+theta_j. All thresholds share one weight for each word and each beginning of
+words, so inflected forms support each other. A score is the sum of the weights
+of the different ones in the text.
 """
 
 from __future__ import annotations
@@ -15,16 +16,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: Labelled documents that the model is fitted on at most, of each grade, and words that it knows.
+#: Labelled documents that the model is fitted on at most, of each grade, and features that it has.
 SAMPLE = 4000
-FEATURES = 2000
-#: Standard errors by which the mean grade of a word's documents must differ from that of all.
-SIGNIFICANT = 8
+FEATURES = 20000
+#: Standard errors by which the mean grade of a feature's documents must differ from that of all.
+SIGNIFICANT = 3
+#: Letters in the beginning of a longer word that is a feature too.
+BEGINNING = 4
 WORDS = re.compile(r"[^\W\d_]{2,}")
 
 
 def words_of(text: str | None) -> set[str]:
-    return set(WORDS.findall((text or "").lower()))
+    """The different words of a text in lower case, and their beginnings, marked by an asterisk."""
+    words = set(WORDS.findall((text or "").lower()))
+    return words | {w[:BEGINNING] + "*" for w in words if len(w) > BEGINNING}
 
 
 class SeverityModel:
@@ -39,10 +44,13 @@ class SeverityModel:
         return 1 / (1 + np.exp(self.thresholds - score))
 
 
-def fit_ordinal(features: list[list[int]], grades: np.ndarray, width: int, levels: int, ridge: float = 1e-4,
+def fit_ordinal(features: list[list[int]], grades: np.ndarray, width: int, levels: int, ridge: float = 1.0,
                 steps: int = 1500, rate: float = 0.05) -> tuple[np.ndarray, np.ndarray]:
     """Weights and thresholds that maximise the cumulative-link likelihood, by Adam on all rows at once.
 
+    ``ridge`` is the penalty on squared weights against the likelihood of one row, so it restrains
+    rare features most.
+
     The first threshold is free and the others lie a positive step above the
     one before, so they stay in order.
     """
@@ -61,7 +69,7 @@ def fit_ordinal(features: list[list[int]], grades: np.ndarray, width: int, level
         inside = np.maximum(high - low, 1e-9)
         d_low, d_high = low * (1 - low) / inside * balance, high * (1 - high) / inside * balance
         by_cut = (np.bincount(grades, -d_high, minlength=levels)[:-1] + np.bincount(grades, d_low, minlength=levels)[1:]) / len(grades)
-        grad = np.concatenate([np.bincount(col, (d_high - d_low)[row], minlength=width) / len(grades) + ridge * w, [by_cut.sum()],
+        grad = np.concatenate([np.bincount(col, (d_high - d_low)[row], minlength=width) / len(grades) + ridge / len(grades) * w, [by_cut.sum()],
                                np.cumsum(by_cut[::-1])[::-1][1:] * gaps])
         first, second = 0.9 * first + 0.1 * grad, 0.999 * second + 0.001 * grad**2
         params = params - rate * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.999**step)) + 1e-8)
@@ -79,8 +87,8 @@ def fit_severity(labelled: DataFrame, sample: int = SAMPLE, features: int = FEAT
     """A model of ``grade`` (0 and up, without gaps) by ``text``.
 
     It is fitted on about ``sample`` rows of each grade at most. Its features are
-    the words whose documents' mean grade differs most from that of all. Rows without a grade are left out, and equal rows
-    count once; with one grade only, every text gets it.
+    the words and beginnings whose documents' mean grade differs most from that of all. Rows without a grade are left out,
+    and equal rows count once; with one grade only, every text gets it.
     """
     known = labelled.where(F.col("grade").isNotNull()).select(F.col("grade").cast("int").alias("grade"), "text")
     counts = {r["grade"]: r["count"] for r in known.groupBy("grade").count().collect()}
@@ -93,10 +101,15 @@ def fit_severity(labelled: DataFrame, sample: int = SAMPLE, features: int = FEAT
     words = (rows.select("grade", F.explode("words").alias("word")).groupBy("word").agg(gain.alias("gain"))
              .where(F.col("gain") >= SIGNIFICANT**2).orderBy(F.desc("gain"), "word").limit(features).collect())
     index = {r["word"]: i for i, r in enumerate(words)}
-    names = F.array(*map(F.lit, index)) if index else F.array().cast("array<string>")
-    data = rows.select("grade", F.array_intersect("words", names).alias("words")).collect()
+
+    def numbers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            known = [[index[w] for w in words if w in index] for words in batch.column(1).to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(known, pa.list_(pa.int32()))], ["grade", "known"])
+
+    data = rows.mapInArrow(numbers, "grade int, known array<int>").collect()
     rows.unpersist()
-    weights, thresholds = fit_ordinal([[index[w] for w in r["words"]] for r in data], np.array([r["grade"] for r in data]),
+    weights, thresholds = fit_ordinal([r["known"] for r in data], np.array([r["grade"] for r in data]),
                                       len(index), max(counts) + 1)
     return SeverityModel(dict(zip(index, weights.tolist())), thresholds)
 
