@@ -23,6 +23,8 @@ BLOCK_WORDS = 32
 #: A shard has about so many words of input, and there are at most so many shards.
 SHARD_WORDS = 200_000
 MOST_SHARDS = 4096
+#: A source is dealt to so few shards that each has about so many of its documents, as one of them is cut.
+SHARD_DOCS = 100
 
 
 def sainte_lague(votes: Sequence[float], seats: int) -> np.ndarray:
@@ -73,17 +75,17 @@ def mix(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), budget_share: flo
     text = F.coalesce(F.col(text_col), F.lit(""))
     rows = stored(docs.select(*row_key(id_col, text_col), F.col(source_col).alias("_source"),
                               F.regexp_count(text, F.lit(WORD)).cast("long").alias("size")), "mix-sizes")
-    known = rows.groupBy("_source").agg(F.sum("size").alias("n")).orderBy(F.asc_nulls_last("_source")).collect()
+    known = rows.groupBy("_source").agg(F.sum("size").alias("n"), F.count("*").alias("docs")).orderBy(F.asc_nulls_last("_source")).collect()
     sizes = [r["n"] for r in known]
     goal = targets(sizes, [weights[i % len(weights)] for i in range(len(sizes))], budget_share * sum(sizes), most)
     blocks = sainte_lague(goal, round(sum(goal) / BLOCK_WORDS))
-    shares = docs.sparkSession.createDataFrame(
-        [(i, r["_source"], r["n"], float(t), int(b)) for i, (r, t, b) in enumerate(zip(known, goal, blocks))],
-        "_nr int, _name string, source_size long, target double, _blocks long")
     shards = min(MOST_SHARDS, sum(sizes) // SHARD_WORDS + 1)
+    shares = docs.sparkSession.createDataFrame(
+        [(i, r["_source"], r["n"], float(t), int(b), min(shards, r["docs"] // SHARD_DOCS + 1)) for i, (r, t, b) in enumerate(zip(known, goal, blocks))],
+        "_nr int, _name string, source_size long, target double, _blocks long, _shards long")
     order = F.xxhash64(F.lit(seed), "_id", "_text")
     dealt = (rows.join(F.broadcast(shares), F.col("_source").eqNullSafe(F.col("_name")))
-             .withColumn("_order", order).withColumn("_shard", F.pmod(F.xxhash64("_order"), F.lit(shards)).cast("int")))
+             .withColumn("_order", order).withColumn("_shard", F.pmod(F.xxhash64("_order"), F.col("_shards")).cast("int")))
 
     def quotas(cells: pd.DataFrame) -> pd.DataFrame:
         cells = cells.sort_values("_shard")
