@@ -17,12 +17,13 @@ WINDOW = 20
 #: Bits per character that the best window must reach, by the characters a candidate consists of.
 #: 20 random ones have about 3.3 bits in hexadecimal and 4.1 in letters of either case and digits.
 LEAST_BITS = ((r"^[0-9a-fA-F-]+$", 3.0), (r"^[A-Z0-9=]+$", 3.5), (r"^[A-Za-z0-9+/_=-]+$", 3.7))
-#: A secret mixes digits with letters; words, numbers and rules of dashes don't.
-MIXED = r"^(?=.*[0-9].*[0-9])(?=.*[A-Za-z].*[A-Za-z])"
-#: Harmless strings of high entropy: UUIDs, paths of words, runs of the alphabet, placeholders.
+#: A secret mixes digits with letters, or letters of either case; numbers and rules of dashes don't.
+MIXED = r"^(?=.*[0-9].*[0-9])(?=.*[A-Za-z].*[A-Za-z])|^(?=.*[a-z])(?=.*[A-Z])"
+#: Harmless strings of high entropy: UUIDs, paths of words, joined words, runs of the alphabet, placeholders.
 ALLOWED = (
     r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",
-    r"^/?([a-z]+[/_-])+[a-z0-9]*$",
+    r"^/?([a-z]+[/_-])+[a-z]*[0-9]{0,4}$",
+    r"^([/_+=-]*+([A-Z]?[a-z]{2,}+|[A-Z]{2,5}[a-z]{2,}+))+[/_+=-]*+[A-Z]{0,5}[0-9]{0,4}$",
     r"(?i)0123456789|abcdefghij|example|placeholder|xxxxxx",
 )
 
