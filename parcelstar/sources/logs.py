@@ -121,14 +121,16 @@ class LandedLog:
             out = out.unionByName(p)
         return out
 
-    def read_batches(self, exclude_batch: int | None = None, after: int | None = None,
-                     upto: int | None = None) -> DataFrame:
+    def read_batches(self, exclude_batch: int | None = None, after: dict[str, int] | None = None,
+                     upto: dict[str, int] | None = None) -> DataFrame:
         """Only the rows this log appended, without the base history.
 
-        ``after`` and ``upto`` restrict it to batches ``after < batch <= upto``.
+        ``after`` and ``upto`` restrict it to batches ``after < batch <= upto`` of each writer, as
+        given by :meth:`last_batches`; a writer that ``after`` lacks is read from its start.
         """
         paths = [p for b, p in sorted(self._committed().items())
-                 if b != (self.writer, exclude_batch) and (after is None or b[1] > after) and (upto is None or b[1] <= upto)]
+                 if b != (self.writer, exclude_batch) and b[1] > (after or {}).get(b[0], -1)
+                 and (upto is None or b[1] <= upto.get(b[0], -1))]
         return self._scan_batches(paths, False) if paths else self._empty(False)
 
     # ------------------------------------------------------------ ids, batches
@@ -170,6 +172,10 @@ class LandedLog:
         """Numbers of the batches that this writer landed."""
         return sorted(n for writer, n in self._committed() if writer == self.writer)
 
+    def last_batches(self) -> dict[str, int]:
+        """The number of the last batch of every writer."""
+        return {writer: n for writer, n in sorted(self._committed())}
+
     def batch_path(self, batch: int) -> str:
         """The folder read for ``batch``: its latest committed attempt."""
         return self._committed()[self.writer, batch]

@@ -144,6 +144,8 @@ def stream_facts(spark: SparkSession, raw_path: str, store: TableStore, facts: L
 
     A dimension is stored anew only when a batch brings ids that it lacks.
     """
+    facts = facts.written_by(checkpoint)
+
     def grown(stg: DataFrame, name: str, id_col: str, seed: DataFrame, grow, stamp: dt.datetime) -> DataFrame:
         known = store.exists(name)
         current = store.read(name, seed.schema) if known else seed
@@ -173,6 +175,8 @@ def stream_order_state(spark: SparkSession, raw_path: str, changes: LandedLog, c
     what its events cost. :func:`current_order_state` reads the table back
     as the latest change per order.
     """
+    changes = changes.written_by(checkpoint)
+
     def record(batch: DataFrame, epoch: int) -> None:
         changes.write_batch(latest_per_order(valid_only(batch)), epoch)
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -11,7 +12,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 from parcelstar.functions.measures import KPI_COLUMNS, kpis_from_sums
 from parcelstar.operators.staging import ORDER_STATE_COLUMNS
 from parcelstar.schemas import RAW_ORDERS
-from parcelstar.sources.logs import LandedLog
+from parcelstar.sources.logs import MAIN_WRITER, LandedLog
 from parcelstar.sources.tables import TableStore
 
 # Rows of the order-state changelog: one order's latest state as of a trigger,
@@ -58,27 +59,31 @@ def current_order_state(changes: DataFrame) -> DataFrame:
     return latest_per_order(events)
 
 
+def _held(snapshot: DataFrame) -> dict[str, int]:
+    """The last batch of each writer that a stored snapshot holds; a plain number is that of the main writer."""
+    row = snapshot.select("_upto").first()
+    upto = row[0] if row else {}
+    return upto if isinstance(upto, dict) else {MAIN_WRITER: upto}
+
+
 def compact_order_state(changes: LandedLog, store: TableStore, table: str = "stg_orders") -> DataFrame:
     """Fold the changelog into a stored snapshot of the latest state per order.
 
-    The snapshot remembers the last batch it holds (``_upto``), so each
-    compaction reads the previous snapshot plus only the newer batches, and
-    running it twice changes nothing. Returns the stored snapshot.
+    The snapshot remembers the last batch of each writer that it holds
+    (``_upto``), so each compaction reads the previous snapshot plus only the
+    newer batches, and running it twice changes nothing. Returns the stored
+    snapshot.
     """
-    done = changes.batches()
-    if not done:
-        return store.write(changes.read_batches().withColumn("_upto", F.lit(-1).cast("long")), table)
-    upto = done[-1]
-    previous, after = None, None
-    if store.exists(table):
-        previous = store.read(table)
-        after = previous.agg(F.max("_upto")).first()[0]
-        if after is not None and after >= upto:
-            return previous
+    upto = changes.last_batches()
+    previous = store.read(table) if store.exists(table) else None
+    after = {} if previous is None else _held(previous)
+    if previous is not None and all(n <= after.get(writer, -1) for writer, n in upto.items()):
+        return previous
     rows = changes.read_batches(after=after, upto=upto)
     if previous is not None:
         rows = previous.drop("_upto").unionByName(rows)
-    return store.write(current_order_state(rows).withColumn("_upto", F.lit(upto).cast("long")), table)
+    held = F.from_json(F.lit(json.dumps(after | upto)), "map<string,bigint>")
+    return store.write(current_order_state(rows).withColumn("_upto", held), table)
 
 
 def order_state(changes: LandedLog, store: TableStore, table: str = "stg_orders") -> DataFrame:
@@ -86,6 +91,4 @@ def order_state(changes: LandedLog, store: TableStore, table: str = "stg_orders"
     if not store.exists(table):
         return current_order_state(changes.read_batches())
     snapshot = store.read(table)
-    after = snapshot.agg(F.max("_upto")).first()[0]
-    newer = changes.read_batches(after=after)
-    return current_order_state(snapshot.drop("_upto").unionByName(newer))
+    return current_order_state(snapshot.drop("_upto").unionByName(changes.read_batches(after=_held(snapshot))))

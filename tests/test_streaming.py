@@ -109,7 +109,7 @@ def test_order_state_stream_equals_batch_staging(spark, sf001):
     # One file per trigger, newest events first, so later triggers carry older events.
     changes = LandedLog(spark, ORDER_CHANGES, [], f"{root}/changes")
     jobs.stream_order_state(spark, src, changes, f"{root}/ckpt", max_files_per_trigger=1).awaitTermination()
-    assert len(changes.batches()) == 5
+    assert len(changes.written_by(f"{root}/ckpt").batches()) == 5
     got = current_order_state(changes.read_batches()).drop("_raw_order_id").collect()
     assert same_multiset(got, stage_orders(raw).collect())
 
@@ -135,6 +135,19 @@ def test_order_state_compaction_equals_the_changelog(spark, sf001):
     assert compact_order_state(changes, store).count() == snapshot.count()
 
 
+def test_two_order_state_streams_share_a_changelog(spark, sf001):
+    from parcelstar.operators.staging import stage_orders
+
+    root = new_run_dir(spark, "test-two-streams")
+    raw = read_input(spark, sf001, "raw_orders")
+    changes, store = LandedLog(spark, ORDER_CHANGES, [], f"{root}/changes"), TableStore(spark, root)
+    for name, part in (("a", "raw_order_id < 3000"), ("b", "raw_order_id >= 3000")):
+        raw.where(part).coalesce(1).write.parquet(f"{root}/{name}")
+        jobs.stream_order_state(spark, f"{root}/{name}", changes, f"{root}/ckpt-{name}").awaitTermination()
+        snapshot = compact_order_state(changes, store)
+    assert same_multiset(snapshot.drop("_raw_order_id", "_upto").collect(), stage_orders(raw).collect())
+
+
 def test_fact_stream_with_restart_keys_every_row_by_the_final_dimensions(spark, sf001):
     from parcelstar.operators.staging import stage_deliveries
     from parcelstar.schemas import FACT_DELIVERY
