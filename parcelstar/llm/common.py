@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -55,3 +60,11 @@ def keep_marked(docs: DataFrame, marked: DataFrame, id_col: str = "doc_id", text
     same = rest[id_col].eqNullSafe(repeated["_id"]) & (F.xxhash64(F.coalesce(rest[text_col], F.lit(""))) == repeated["_text"])
     return without(rest, again, id_col, text_col).unionByName(
         rest.join(repeated, same, "left_semi").dropDuplicates([id_col, text_col]))
+
+
+def slices(batch: pa.RecordBatch, text: int, most: int) -> Iterator[pa.RecordBatch]:
+    """``batch`` in parts whose texts, in the column of that number, start within the same ``most`` bytes."""
+    sizes = pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+    part = (np.cumsum(sizes) - sizes) // most
+    edges = np.flatnonzero(np.diff(part, prepend=-1, append=-1))
+    return (batch.slice(low, high - low) for low, high in zip(edges[:-1], edges[1:]))
