@@ -20,22 +20,19 @@ from parcelstar.schemas import DISTANCE, MONEY
 # wrapping the payload as the first of two elements makes any unbalanced or
 # trailing text change the element count or the sentinel.
 _SENTINEL = "\\u0000end-of-payload"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def is_valid_json(c: Column) -> Column:
     """True when ``c`` holds one complete JSON value (RFC 8259), else False.
 
-    NULL input gives NULL; the caller checks missing values separately. Objects
-    that repeat a key are valid only if the session sets
-    ``spark.sql.variant.allowDuplicateKeys``.
+    Objects may repeat a name. NULL input gives NULL; the caller checks missing values separately.
     """
     wrapped = F.concat(F.lit("["), c, F.lit('\n,"' + _SENTINEL + '"]'))
-    parsed = F.try_parse_json(wrapped)
-    items = F.try_variant_get(parsed, "$", "array<variant>")
-    last = F.try_variant_get(parsed, "$[1]", "string")
+    items = F.from_json(wrapped, "array<string>", _STRICT)
     # A payload that closes the array itself could imitate the end, but not inside an object too.
-    inside = F.try_parse_json(F.concat(F.lit('{"k":'), c, F.lit("\n}"))).isNotNull()
-    ok = inside & (F.size(items) == 2) & (last == F.lit("\u0000end-of-payload"))
+    inside = F.from_json(F.concat(F.lit('{"k":'), c, F.lit("\n}")), "k string, _corrupt_record string", _STRICT)["_corrupt_record"].isNull()
+    ok = inside & (F.size(items) == 2) & (F.get(items, F.lit(1)) == F.lit("\u0000end-of-payload"))
     return F.when(c.isNull(), F.lit(None)).otherwise(F.coalesce(ok, F.lit(False)))
 
 

@@ -19,8 +19,12 @@ def delay_minutes(promised: str = "promised_drop_utc", actual: str = "actual_dro
     time zone, so a daylight-saving gap cannot shift the result. NULL when
     either time is NULL.
     """
-    diff = F.col(actual) - F.col(promised)
-    return diff.cast("interval minute").cast("bigint").cast("int")
+    return whole_minutes(F.col(promised), F.col(actual)).cast("int")
+
+
+def whole_minutes(start: Column, end: Column) -> Column:
+    """Signed whole minutes between two zone-less times, truncated toward zero."""
+    return (end - start).cast("interval minute").cast("bigint")
 
 
 def is_on_time(promised: str = "promised_drop_utc", actual: str = "actual_drop_utc") -> Column:

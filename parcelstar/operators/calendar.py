@@ -53,11 +53,7 @@ def upsert_dim_date(existing: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def calendar_edges(dates: DataFrame, n: int = 5) -> DataFrame:
-    """Calendar rows whose date is among the ``n`` smallest or ``n`` largest dates."""
-    days = dates.select("full_date").distinct()
-    edge_days = (
-        days.orderBy(F.asc("full_date")).limit(n)
-        .union(days.orderBy(F.desc("full_date")).limit(n))
-        .distinct()
-    )
-    return dates.join(F.broadcast(edge_days), "full_date", "left_semi").select(*DIM_DATE.fieldNames())
+    """The first and the last ``n`` calendar rows by date, then key; each once if the calendar is short."""
+    rows = dates.select(*DIM_DATE.fieldNames())
+    first, last = (rows.orderBy(*[side(c) for c in ("full_date", "date_key")]).limit(n) for side in (F.asc, F.desc))
+    return first.unionByName(last).dropDuplicates(["date_key"])

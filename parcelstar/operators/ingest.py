@@ -128,9 +128,13 @@ def landed_keys(history: DataFrame, rows: DataFrame, key: Sequence[str],
     else:
         name, expr = prune
         feed_keys = rows.select(*key, expr.alias(name)).distinct()
-        # The folders to read are named outright, so they are pruned whatever join Spark picks.
-        folders = [r[0] for r in rows.select(expr).distinct().collect()]
-        history = history.where(F.col(name).isin(folders))
+        # The folders to read are named outright, so they are pruned whatever join Spark picks. Files that aren't in
+        # such folders are left out by the times of their rows.
+        times = [c for c in key if rows.schema[c].dataType.typeName() == "timestamp_ntz"]
+        span = rows.agg(F.collect_set(expr).alias("folders"), *[f(c).alias(f"{f.__name__}_{c}") for c in times for f in (F.min, F.max)]).first()
+        history = history.where(F.col(name).isin(span["folders"]))
+        for c in times:
+            history = history.where(F.col(c).between(F.lit(span[f"min_{c}"]).cast("timestamp_ntz"), F.lit(span[f"max_{c}"]).cast("timestamp_ntz")))
         matched = history.select(*key, name).join(feed_keys, key + [name], "left_semi")
     return matched.select(*key).distinct()
 

@@ -70,6 +70,14 @@ def cost_by_currency(metrics: DataFrame) -> DataFrame:
     )
 
 
+def kpi_by_distance_band(measured: DataFrame) -> DataFrame:
+    """KPIs per band of ``distance_km``; deliveries of unknown distance are a group of their own."""
+    km = F.col("distance_km")
+    band = F.when(km < 5, "under 5").when(km < 10, "5 to 10").when(km < 15, "10 to 15").when(km >= 15, "15 and over")
+    sums, kpis = measured.groupBy(band.alias("distance_band")).agg(*kpi_sums()), kpis_from_sums()
+    return sums.select("distance_band", *[kpis[c].alias(c) for c in KPI_COLUMNS])
+
+
 def with_key_collation(df: DataFrame, cols: Sequence[str], collation: str = "UNICODE_CI_AI") -> DataFrame:
     """``df`` with ``cols`` compared under ``collation`` by later grouping, joins and distincts.
 

@@ -450,8 +450,8 @@ DIM_DATE_SQL = f"{_WITH_STAR} SELECT * FROM new_days"
 UPSERT_DIM_DATE_SQL = f"{_WITH_STAR} SELECT * FROM calendar"
 
 CALENDAR_EDGES_SQL = f"""{_WITH_STAR}
-SELECT * FROM calendar WHERE full_date IN (SELECT DISTINCT full_date FROM calendar ORDER BY 1 LIMIT 5)
-   OR full_date IN (SELECT DISTINCT full_date FROM calendar ORDER BY 1 DESC LIMIT 5)"""
+SELECT * FROM calendar QUALIFY row_number() OVER (ORDER BY full_date, date_key) <= 5
+   OR row_number() OVER (ORDER BY full_date DESC, date_key DESC) <= 5"""
 
 KPI_DAILY_SQL = f"""{_WITH_STAR}
 SELECT c.full_date, {_KPIS} FROM star s JOIN calendar c USING (date_key)

@@ -21,7 +21,7 @@ from parcelstar.operators.facts import build_fact
 from parcelstar.operators.keys import max_value
 from parcelstar.operators.kpis import kpi_by_courier, kpi_daily, kpi_daily_by_hub
 from parcelstar.operators.metrics import delivery_metrics
-from parcelstar.operators.monitoring import recent_raw
+from parcelstar.operators.monitoring import newest_first, recent_raw
 from parcelstar.operators.staging import stage_deliveries, stage_orders
 from parcelstar.session import load_time
 from parcelstar.sources.tables import TableStore
@@ -130,7 +130,7 @@ def register_views(spark: SparkSession, src: Sources, tables: dict) -> list[str]
     """Publish the warehouse's views as temporary views queryable in SQL."""
     fact, dates = tables["fact_delivery"], tables["dim_date"]
     views = {
-        "vw_recent_raw": recent_raw(src.raw_orders, src.raw_deliveries),
+        "vw_recent_raw": newest_first(recent_raw(src.raw_orders, src.raw_deliveries)),
         "vw_delivery_metrics": delivery_metrics(tables["stg_deliveries"]),
         "vw_kpi_daily": kpi_daily(fact, dates),
         "vw_kpi_daily_by_hub": kpi_daily_by_hub(fact, tables["dim_hub"], dates),

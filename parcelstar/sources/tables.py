@@ -40,6 +40,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isFile())
 
 
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """Bytes of a file or of all files in a folder."""
+    fs, hpath = _hadoop_fs(spark, path)
+    return int(fs.getContentSummary(hpath).getLength())
+
+
 def matching_dirs(spark: SparkSession, pattern: str) -> list[str]:
     """Names of the entries matching ``pattern`` (committed or not), in one glob call."""
     fs, hpath = _hadoop_fs(spark, pattern)

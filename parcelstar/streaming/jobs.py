@@ -43,6 +43,7 @@ from parcelstar.streaming.state import (
     compact_order_state,
     kpis_from_sum_table,
     latest_per_order,
+    order_state,
 )
 
 
@@ -62,7 +63,7 @@ def file_stream(spark: SparkSession, path: str, schema: StructType,
     return reader.parquet(path)
 
 
-def _start(writer, checkpoint: str, available_now: bool, interval: str) -> StreamingQuery:
+def start_query(writer, checkpoint: str, available_now: bool, interval: str) -> StreamingQuery:
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     return writer.start()
@@ -81,7 +82,7 @@ def stream_deliveries(spark: SparkSession, feed_path: str, log: LandedLog, quara
         land_delivery_batch(batch, log, quarantine, batch=epoch)
 
     stream = file_stream(spark, feed_path, DELIVERY_FEED, max_files_per_trigger)
-    return _start(stream.writeStream.foreachBatch(land), checkpoint, available_now, interval)
+    return start_query(stream.writeStream.foreachBatch(land), checkpoint, available_now, interval)
 
 
 def stream_orders(spark: SparkSession, feed_path: str, log: LandedLog, quarantine: LandedLog,
@@ -100,7 +101,7 @@ def stream_orders(spark: SparkSession, feed_path: str, log: LandedLog, quarantin
         land_order_batch(batch, log, quarantine, batch=epoch, seen=seen)
 
     stream = file_stream(spark, feed_path, ORDER_FEED, max_files_per_trigger)
-    return _start(stream.writeStream.foreachBatch(land), checkpoint, available_now, interval)
+    return start_query(stream.writeStream.foreachBatch(land), checkpoint, available_now, interval)
 
 
 # ------------------------------------------------------------ warehouse
@@ -112,7 +113,7 @@ def stream_staging(spark: SparkSession, raw_path: str, out_path: str, checkpoint
     """Append valid delivery events to the staging folder (exactly-once file sink)."""
     staged = stage_deliveries(file_stream(spark, raw_path, RAW_DELIVERIES, max_files_per_trigger))
     writer = staged.writeStream.format("parquet").option("path", out_path).outputMode("append")
-    return _start(writer, checkpoint, available_now, interval)
+    return start_query(writer, checkpoint, available_now, interval)
 
 
 def stream_kpi_sums(spark: SparkSession, raw_path: str, store: TableStore, table: str,
@@ -133,7 +134,7 @@ def stream_kpi_sums(spark: SparkSession, raw_path: str, store: TableStore, table
         store.write(batch, table)
 
     writer = sums.writeStream.outputMode("complete").foreachBatch(publish)
-    return _start(writer, checkpoint, available_now, interval)
+    return start_query(writer, checkpoint, available_now, interval)
 
 
 def stream_facts(spark: SparkSession, raw_path: str, store: TableStore, facts: LandedLog,
@@ -162,26 +163,29 @@ def stream_facts(spark: SparkSession, raw_path: str, store: TableStore, facts: L
         stg.unpersist()
 
     stream = file_stream(spark, raw_path, RAW_DELIVERIES, max_files_per_trigger)
-    return _start(stream.writeStream.foreachBatch(load), checkpoint, available_now, interval)
+    return start_query(stream.writeStream.foreachBatch(load), checkpoint, available_now, interval)
 
 
 def stream_order_state(spark: SparkSession, raw_path: str, changes: LandedLog, checkpoint: str,
-                       max_files_per_trigger: int | None = None, available_now: bool = True,
+                       store: TableStore | None = None, fold_every: int = 1, max_files_per_trigger: int | None = None, available_now: bool = True,
                        interval: str = "1 minute") -> StreamingQuery:
     """Keep each order's latest state current; late, older events never replace newer state.
 
     Each trigger appends the latest of its own events per order to
     ``changes`` as one batch, so the stream keeps no state and a trigger costs
-    what its events cost. :func:`current_order_state` reads the table back
-    as the latest change per order.
+    what its events cost. With a ``store``, every ``fold_every``-th batch also
+    folds the changes into its ``stg_orders``, which costs what that table
+    costs; :func:`order_state` adds the changes that are newer than the table.
     """
     changes = changes.written_by(checkpoint)
 
     def record(batch: DataFrame, epoch: int) -> None:
         changes.write_batch(latest_per_order(valid_only(batch)), epoch)
+        if store is not None and (epoch + 1) % fold_every == 0:
+            compact_order_state(changes, store)
 
     stream = file_stream(spark, raw_path, RAW_ORDERS, max_files_per_trigger)
-    return _start(stream.writeStream.foreachBatch(record), checkpoint, available_now, interval)
+    return start_query(stream.writeStream.foreachBatch(record), checkpoint, available_now, interval)
 
 
 # ------------------------------------------- jobs over a folder of inputs
@@ -248,14 +252,12 @@ def stream_fact_delivery_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_stage_orders_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the order log into the order-state changelog until drained, then compact it into
-    the stored ``stg_orders`` snapshot; the snapshot's orders."""
+    """Stream the order log into the stored ``stg_orders`` until drained; its orders."""
     root = new_run_dir(spark, "stream-orders-state")
-    changes = LandedLog(spark, ORDER_CHANGES, [], f"{root}/stg_orders_changes")
+    changes, store = LandedLog(spark, ORDER_CHANGES, [], f"{root}/stg_orders_changes"), TableStore(spark, root, keep_versions=2)
     stream_order_state(spark, _input_path(data_dir, "raw_orders"), changes,
-                       f"{root}/_checkpoint").awaitTermination()
-    snapshot = compact_order_state(changes, TableStore(spark, root))
-    return snapshot.select("order_id", "latest_event_ts", *ORDER_STATE_COLUMNS)
+                       f"{root}/_checkpoint", store).awaitTermination()
+    return order_state(changes, store).select("order_id", "latest_event_ts", *ORDER_STATE_COLUMNS)
 
 
 # DuckDB statement of the expected result of the drained daily KPI stream: KPIs per promised UTC

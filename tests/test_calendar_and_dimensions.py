@@ -90,3 +90,10 @@ def test_calendar_attributes_for_seven_years_match_duckdb(spark):
         FROM generate_series(DATE '1995-01-01', DATE '2001-12-31', INTERVAL 1 DAY) AS t(d) ORDER BY 1
     """).fetchall()
     assert len(got) == 2557 and got == [tuple(int(v) if isinstance(v, int) else v for v in r) for r in want]
+
+
+def test_two_rows_of_one_date_take_two_places(spark):
+    days = cal.build_dim_date(spark.createDataFrame([(dt.date(2024, 5, d),) for d in range(1, 14)], "d date"))
+    twice = days.where("date_key = 20240501").withColumn("date_key", F.lit(20240401))
+    keys = sorted(r.date_key for r in cal.calendar_edges(days.unionByName(twice)).collect())
+    assert keys == [20240401, 20240501, 20240502, 20240503, 20240504, 20240509, 20240510, 20240511, 20240512, 20240513]

@@ -129,6 +129,7 @@ JSON_CASES = [
     '{"a" 1}', '{a:1}', '"\\u00e9"', '"é"', '[]', '{}', '""', ' ', '\n', '[1]]', '{"a":1}}',
     '{"a":1} {"b":2}', '/*c*/1', '1 // c', "'a'", '[NaN]', 'Infinity', '-Infinity', '0x10',
     '1.5e-3', '[true,false,null]', '"\\/"', '"\\b\\f\\n\\r\\t"', '{"":1}', '123456789012345678901234567890',
+    '{"a":1,"a":2}', '[{"a":{"b":1,"b":2}}]',
 ]
 
 
