@@ -18,12 +18,13 @@ WINDOW = 20
 #: 20 random ones have about 3.3 bits in hexadecimal and 4.1 in letters of either case and digits.
 LEAST_BITS = ((r"^[0-9a-fA-F-]+$", 3.0), (r"^[A-Z0-9=]+$", 3.5), (r"^[A-Za-z0-9+/_=-]+$", 3.7))
 #: A secret mixes digits with letters, or letters of either case; numbers and rules of dashes don't.
-MIXED = r"^(?=.*[0-9].*[0-9])(?=.*[A-Za-z].*[A-Za-z])|^(?=.*[a-z])(?=.*[A-Z])"
+MIXED = r"^(?=[^0-9]*+[0-9][^0-9]*+[0-9])(?=[^A-Za-z]*+[A-Za-z][^A-Za-z]*+[A-Za-z])|^(?=[^a-z]*+[a-z])(?=[^A-Z]*+[A-Z])"
 #: Harmless strings of high entropy: UUIDs, paths of words, joined words, runs of the alphabet, placeholders.
+#: Groups repeat possessively (``++``): Java's matcher takes these in a loop, and calls itself for each repeat of others.
 ALLOWED = (
     r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",
-    r"^/?([a-z]+[/_-])+[a-z]*[0-9]{0,4}$",
-    r"^([/_+=-]*+([A-Z]?[a-z]{2,}+|[A-Z]{2,5}[a-z]{2,}+))+[/_+=-]*+[A-Z]{0,5}[0-9]{0,4}$",
+    r"^/?(?:[a-z]++[/_-])++[a-z]*+[0-9]{0,4}$",
+    r"^(?:[/_+=-]*+(?:[A-Z]?[a-z]{2,}+|[A-Z]{2,5}[a-z]{2,}+))++[/_+=-]*+[A-Z]{0,5}[0-9]{0,4}$",
     r"(?i)0123456789|abcdefghij|example|placeholder|xxxxxx",
 )
 
@@ -42,18 +43,19 @@ def window_entropy(s: Column, window: int = WINDOW) -> Column:
     def count(part: Column, ch: Column) -> Column:
         return F.length(part) - F.length(F.replace(part, ch, F.lit("")))
 
-    def move(state: Column, i: Column) -> Column:
-        inner = F.substring(s, F.greatest(i - window + 1, F.lit(1)), F.least(i - 1, F.lit(window - 1)))
-        enters = count(inner, F.substring(s, i, F.lit(1)))
-        leaves = count(inner, F.substring(s, F.greatest(i - window, F.lit(1)), F.lit(1)))
-        total = (state["sum"] + term(enters + 1) - term(enters)
-                 - F.when(i > window, term(leaves + 1) - term(leaves)).otherwise(0.0))
-        best = F.when(i >= window, F.least(state["best"], total)).otherwise(state["best"])
-        return F.struct(total.alias("sum"), best.alias("best"))
+    def move(state: Column, enters: Column) -> Column:
+        held, full = state["held"], F.length(state["held"]) == window
+        leaves = F.left(held, F.lit(1))
+        rest = F.when(full, F.substring(held, 2, window)).otherwise(held)
+        less = count(rest, leaves)
+        more = count(rest, enters)
+        total = state["sum"] - F.when(full, term(less + 1) - term(less)).otherwise(0.0) + term(more + 1) - term(more)
+        now = F.concat(rest, enters)
+        return F.struct(now.alias("held"), total.alias("sum"), F.when(F.length(now) == window, F.least(state["best"], total))
+                        .otherwise(state["best"]).alias("best"))
 
-    start = F.struct(F.lit(0.0).alias("sum"), F.lit(float("inf")).alias("best"))
-    return F.aggregate(F.sequence(F.lit(1), F.length(s)), start, move,
-                       lambda state: F.log2(F.lit(float(window))) - state["best"] / window)
+    start = F.struct(F.lit("").alias("held"), F.lit(0.0).alias("sum"), F.lit(float("inf")).alias("best"))
+    return F.aggregate(F.split(s, ""), start, move, lambda state: F.log2(F.lit(float(window))) - state["best"] / window)
 
 
 def _is_random(s: Column) -> Column:
@@ -71,7 +73,8 @@ def find_secrets(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
     ``rank`` is the place of the kind in :data:`KINDS`. Values assigned to a
     credential's name have 8 characters or more. High-entropy strings are
-    given where no known form overlaps them. A null text has no spans.
+    given where no known form overlaps them. A null or empty text has no spans,
+    repeated rows get the same, and texts of any length are searched as a whole.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     assigned = F.filter(find(text, ASSIGN, 0, 2), lambda x: F.length(x["hit"]) >= 8)

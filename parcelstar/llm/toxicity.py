@@ -16,7 +16,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: Labelled documents that the model is fitted on at most, of each grade, and features that it has.
+from parcelstar.llm.common import stored
+
+#: Labelled documents that the model is fitted on, of each grade at most, and features that it has.
 SAMPLE = 4000
 FEATURES = 20000
 #: Standard errors by which the mean grade of a feature's documents must differ from that of all.
@@ -83,19 +85,25 @@ def _word_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["grade", "words"])
 
 
-def fit_severity(labelled: DataFrame, sample: int = SAMPLE, features: int = FEATURES, seed: int = 7) -> SeverityModel:
-    """A model of ``grade`` (0 and up, without gaps) by ``text``.
+def sampled(graded: DataFrame, sample: int = SAMPLE, seed: int = 7) -> DataFrame:
+    """About ``sample`` rows of each ``grade`` at most, stored, so a lost executor can't draw others. Rows without a grade are left out."""
+    known = graded.where(F.col("grade").isNotNull()).withColumn("grade", F.col("grade").cast("int"))
+    counts = {r["grade"]: r["count"] for r in known.groupBy("grade").count().collect()}
+    return stored(known.sampleBy("grade", {g: min(1.0, sample / n) for g, n in counts.items()}, seed), "graded-sample")
+
+
+def fit_severity(labelled: DataFrame, features: int = FEATURES) -> SeverityModel:
+    """A model of ``grade`` (0 and up, without gaps) by ``text``, from a sample that one machine can fit (see :func:`sampled`).
 
-    It is fitted on about ``sample`` rows of each grade at most. Its features are
-    the words and beginnings whose documents' mean grade differs most from that of all. Rows without a grade are left out,
-    and equal rows count once; with one grade only, every text gets it.
+    Its features are the words and beginnings whose documents' mean grade differs most from that of all.
+    Rows without a grade are left out, equal rows count once, and a null text has no words. With one grade
+    only every text gets it, and without any row the lowest.
     """
     known = labelled.where(F.col("grade").isNotNull()).select(F.col("grade").cast("int").alias("grade"), "text")
-    counts = {r["grade"]: r["count"] for r in known.groupBy("grade").count().collect()}
-    if len(counts) < 2:
-        return SeverityModel({}, np.zeros(0))
-    chosen = known.sampleBy("grade", {g: min(1.0, sample / n) for g, n in counts.items()}, seed)
-    rows = chosen.dropDuplicates().mapInArrow(_word_sets, "grade int, words array<string>").persist()
+    rows = stored(known.dropDuplicates().mapInArrow(_word_sets, "grade int, words array<string>"), "graded-words")
+    highest = rows.agg(F.min("grade").alias("low"), F.max("grade").alias("high")).first()
+    if highest["low"] == highest["high"]:
+        return SeverityModel({}, np.full(highest["high"] or 0, -np.inf))
     all_ = rows.agg(F.avg("grade").alias("mean"), F.var_pop("grade").alias("variance")).first()
     gain = F.count("*") * (F.avg("grade") - all_["mean"]) ** 2 / all_["variance"]
     words = (rows.select("grade", F.explode("words").alias("word")).groupBy("word").agg(gain.alias("gain"))
@@ -108,9 +116,8 @@ def fit_severity(labelled: DataFrame, sample: int = SAMPLE, features: int = FEAT
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(known, pa.list_(pa.int32()))], ["grade", "known"])
 
     data = rows.mapInArrow(numbers, "grade int, known array<int>").collect()
-    rows.unpersist()
     weights, thresholds = fit_ordinal([r["known"] for r in data], np.array([r["grade"] for r in data]),
-                                      len(index), max(counts) + 1)
+                                      len(index), highest["high"] + 1)
     return SeverityModel(dict(zip(index, weights.tolist())), thresholds)
 
 
@@ -134,8 +141,11 @@ def score_severity(docs: DataFrame, model: SeverityModel, id_col: str = "doc_id"
 
 
 def document_severity(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Severity of every document. Grades: 0 sound, 1 of low quality, 2 toxic."""
+    """Severity of every document. Grades: 0 sound, 1 of low quality, 2 toxic.
+
+    Labels are sampled by themselves, and only then are their texts looked up, so no other text is moved.
+    """
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
-    graded = docs.join(labels.select("doc_id", F.when(F.col("toxic") == 1, 2).otherwise(1 - F.col("quality")).alias("grade")), "doc_id")
-    return score_severity(docs, fit_severity(graded))
+    chosen = sampled(labels.select("doc_id", F.when(F.col("toxic") == 1, 2).otherwise(1 - F.col("quality")).alias("grade")))
+    return score_severity(docs, fit_severity(docs.join(F.broadcast(chosen), "doc_id")))
