@@ -111,8 +111,8 @@ def mixed(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sourc
     plan = stored(plan.groupBy("_id", "_text").agg(F.round(F.avg("_times")).cast("int").alias("_times")).where("_times > 0"), "mix-plan")
     p = small(plan)
     chosen = docs.join(p, (F.xxhash64(F.coalesce(docs[text_col], F.lit(""))) == p["_text"]) & docs[id_col].eqNullSafe(p["_id"]))
-    copies = chosen.select(*[docs[c] for c in docs.columns], F.explode(F.sequence(F.lit(1), F.col("_times"))).alias("_copy"))
-    return copies.drop("_copy")
+    row = F.struct(*[docs[c] for c in docs.columns])
+    return chosen.select(F.explode(F.array_repeat(row, p["_times"])).alias("row")).select("row.*")
 
 
 def mix_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

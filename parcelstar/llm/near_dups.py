@@ -176,7 +176,7 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _sets(n: int):
-    """A task that gives the sets of its texts, each once, as the upper halves of the hashes."""
+    """A task that gives the sets of its texts, each once."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = set()
@@ -187,8 +187,8 @@ def _sets(n: int):
                     tokens = shingles(text, n)
                     if len(tokens) and (set_id := _set_id(tokens)) not in seen:
                         seen.add(set_id)
-                        new[set_id] = (tokens >> np.uint64(32)).astype(np.uint32).view(np.int32)
-                yield pa.RecordBatch.from_arrays([pa.array(new.keys(), pa.int64()), pa.array(new.values(), pa.list_(pa.int32()))], ["set_id", "tokens"])
+                        new[set_id] = tokens.view(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(new.keys(), pa.int64()), pa.array(new.values(), pa.list_(pa.int64()))], ["set_id", "tokens"])
 
     return run
 
@@ -283,10 +283,8 @@ def near_groups(docs: DataFrame, n: int = 5, t: float = 0.75, id_col: str = "doc
     and has its own id. Rows without an id link others, and take the id of
     their group if it has one. An empty table gives no rows.
 
-    Sets are told apart by 64-bit hashes, so two unlike ones among a billion
-    would be taken for one with a chance of 3 in 100. Pairs are compared by 32
-    bits of each sequence's hash: of two texts of 1,000 words, one pair in 4,000
-    counts one shared sequence too many or too few.
+    Sequences and sets are told apart by 64-bit hashes: two unlike sets among a
+    billion would be taken for one with a chance of 3 in 100.
     """
     kind = docs.schema[id_col].dataType.simpleString()
     keyed = docs.select(*row_key(id_col, text_col), F.col(text_col).alias("text"))
@@ -307,7 +305,7 @@ def near_groups(docs: DataFrame, n: int = 5, t: float = 0.75, id_col: str = "doc
     chosen = stored(rows.join(wanted, "set_id").groupBy("set_id").agg(F.min(F.struct("_text", "_id")).alias("row")).select("row.*"), "candidate-rows")
     key = small(chosen)
     texts = keyed.join(key, (keyed["_text"] == key["_text"]) & keyed["_id"].eqNullSafe(key["_id"]), "left_semi")
-    sets = stored(texts.select("text").mapInArrow(_sets(n), "set_id long, tokens array<int>"), "candidate-tokens")
+    sets = stored(texts.select("text").mapInArrow(_sets(n), "set_id long, tokens array<long>"), "candidate-tokens")
 
     links = link_many(many, stored(_similar(pairs, sets, t), "similar-sets"), sets, t)
     names = small(components(links)).select(F.col("node").alias("set_id"), "component")

@@ -14,7 +14,7 @@ import base64
 import os
 import zlib
 from collections.abc import Iterator
-from functools import cache
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -26,15 +26,17 @@ from parcelstar.llm.common import stored
 
 #: The vocabulary's split into words, numbers, signs and white space.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Pieces of one length are ranked within so many groups, each by one task.
-GROUPS = 256
+#: The one special token of the vocabulary.
+SPECIAL = {"<|endoftext|>": 50256}
+#: Pieces of one length are ranked in groups, each by one task, of about so many if all pieces had that length.
+GROUP_PIECES = 20_000
 
 
 @cache
 def _encoding(path: str) -> tiktoken.Encoding:
     with open(path, "rb") as f:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, f)}
-    return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=SPECIAL)
 
 
 def cut(ids: np.ndarray, room: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -45,10 +47,13 @@ def cut(ids: np.ndarray, room: int) -> Iterator[tuple[int, np.ndarray]]:
 
 def token_pieces(docs: DataFrame, ranks_path: str, room: int = 1024, end_id: int = 2, id_col: str = "doc_id",
                  text_col: str = "text") -> DataFrame:
-    """Each document's ids and an end id, cut into pieces: ``doc_id, piece, start, length, ids_crc32``."""
+    """Each document's ids and an end id, cut into pieces: ``doc_id, piece, start, length, ids_crc32``.
+
+    Where a text spells out the vocabulary's special token, it has that token's id. A null or empty text has the end id only.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = _encoding(ranks_path).encode_ordinary
+        encode = partial(_encoding(ranks_path).encode, allowed_special="all")
         for batch in batches:
             rows = []
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
@@ -124,7 +129,7 @@ def pack(pieces: DataFrame, room: int = 1024) -> DataFrame:
     """
     names = pieces.columns
     order = [F.xxhash64(*[c for c in names if c != "length"]), *[F.col(c) for c in names if c != "length"]]
-    grouped = pieces.withColumn("_group", F.pmod(order[0], F.lit(GROUPS)))
+    grouped = pieces.withColumn("_group", F.pmod(order[0], F.lit(pieces.count() // GROUP_PIECES + 1)))
     sizes = stored(grouped.groupBy("length", "_group").agg(F.count("*").alias("_n")), "length-counts")
     counts = {r["length"]: r["n"] for r in sizes.groupBy("length").agg(F.sum("_n").alias("n")).collect()}  # room rows
     plan = pieces.sparkSession.createDataFrame(plan_bins(counts, room), (

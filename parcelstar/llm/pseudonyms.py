@@ -11,11 +11,11 @@ import secrets
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelstar.llm.feistel import mix, permute
+from parcelstar.llm.feistel import mix, permute, secret_hash
 from parcelstar.llm.spans import replace_each
 
 _EDGE, _END = r"(?<![\w.+-])", r"(?![\w-]|[.]\d)"
-EMAIL = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:[.][A-Za-z0-9-]+)+"
+EMAIL = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:[.][A-Za-z0-9-]+)++"  # possessive, as Java's matcher calls itself for each repeat of other groups
 IPV4 = r"(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)[.]){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 PHONE = r"(?:[+]?1[ .-]?)?(?:[(]\d{3}[)][ .-]?|\d{3}[ .-])\d{3}[ .-]\d{4}|[+]\d{1,3}(?:[ .-]?\d{2,4}){2,4}"
 SOCIAL = r"\d{3}-\d{2}-\d{4}"
@@ -24,6 +24,8 @@ CARD = r"\d(?:[ -]?\d){12,18}"
 ANY = rf"{_EDGE}(?:{EMAIL}|(?:{IPV4}|{DATE}|{SOCIAL}|{PHONE}|{CARD}){_END})"
 
 FIRST_DAY, DAYS = "1900-01-01", 73049  # to the end of 2099
+#: Steps to a day that its month has. 3 days in 100 aren't, so more are needed with a chance below 1e-17.
+DATE_STEPS = 12
 
 
 def _digits(s: Column) -> Column:
@@ -35,7 +37,7 @@ def permute_digits(digits: Column, key: Column) -> Column:
     half = F.floor(F.length(digits) / 2).cast("int")
     rest = F.length(digits) - half
     power = lambda n: F.rpad(F.lit("1"), n + 1, "0").cast("long")
-    both = mix(F.left(digits, half).cast("long"), F.right(digits, rest).cast("long"), power(half), power(rest), key)
+    both = mix(F.left(digits, half).cast("long"), F.right(digits, rest).cast("long"), power(half), power(rest), key, secret_hash)
     return F.concat(F.lpad(both["a"].cast("string"), half, "0"), F.lpad(both["b"].cast("string"), rest, "0"))
 
 
@@ -60,20 +62,47 @@ def _card(s: Column, key: Column) -> Column:
 
 
 def _date(s: Column, key: Column) -> Column:
+    """Dates with dashes or dots are moved as days, so both spellings of a day stay linked.
+
+    With slashes, either number can be the day. If one is above 12, it is, and the pair is moved among
+    such days; others are moved among themselves, so different dates never meet.
+    """
     new = None
-    for pattern in ("yyyy-MM-dd", "dd.MM.yyyy", "dd/MM/yyyy", "MM/dd/yyyy"):
+    for pattern in ("yyyy-MM-dd", "dd.MM.yyyy"):
         shape = "^" + "".join(r"\d" if c.isalpha() else f"[{c}]" for c in pattern) + "$"
         day = F.when(s.rlike(shape), F.to_date(F.try_to_timestamp(s, F.lit(pattern))))
         number = F.datediff(day, F.lit(FIRST_DAY).cast("date"))
-        moved = F.date_add(F.lit(FIRST_DAY).cast("date"), permute(number, DAYS, key).cast("int"))
+        moved = F.date_add(F.lit(FIRST_DAY).cast("date"), permute(number, DAYS, key, secret_hash).cast("int"))
         text = F.when(number.between(0, DAYS - 1), F.date_format(moved, pattern))
         new = text if new is None else F.coalesce(new, text)
-    return new
+    slashed = s.rlike(r"^\d\d/\d\d/(?:19|20)\d\d$")
+    a, b, year = (F.when(slashed, F.substring(s, at, n).cast("int")) for at, n in ((1, 2), (4, 2), (7, 4)))
+    return F.coalesce(new, _slashed(a, b, year, key))
+
+
+def _written(a: Column, b: Column, year: Column) -> Column:
+    return F.concat_ws("/", F.lpad(a.cast("string"), 2, "0"), F.lpad(b.cast("string"), 2, "0"), year.cast("string"))
+
+
+def _slashed(a: Column, b: Column, year: Column, key: Column) -> Column:
+    either = F.when(a.between(1, 12) & b.between(1, 12), permute((year - 1900) * 144 + (a - 1) * 12 + b - 1, 200 * 144, key, secret_hash))
+    low = F.transform(F.filter(F.array(either), lambda x: x.isNotNull()),
+                      lambda x: _written(F.floor(x % 144 / 12) + 1, x % 12 + 1, F.floor(x / 144) + 1900))
+    # Days 13 to 31 of twelve months; a step that ends on a day that its month lacks is followed by another.
+    day, month = F.greatest(a, b), F.least(a, b)
+    real = lambda x: F.try_to_timestamp(F.concat_ws("-", F.floor(x / 228) + 1900, F.floor(x % 228 / 19) + 1, x % 19 + 13), F.lit("y-M-d")).isNotNull()
+    number = F.when((day > 12) & (day < 32) & month.between(1, 12), ((year - 1900) * 228 + (month - 1) * 19 + day - 13).cast("long"))
+    step = lambda x: permute(x, 200 * 228, key, secret_hash)
+    walked = F.transform(F.filter(F.array(number), real), lambda x: F.aggregate(
+        F.sequence(F.lit(1), F.lit(DATE_STEPS)), step(x), lambda y, _: F.when(real(y), y).otherwise(step(y))))
+    high = F.transform(walked, lambda x: F.struct((x % 19 + 13).alias("day"), (F.floor(x % 228 / 19) + 1).alias("month"), (F.floor(x / 228) + 1900).alias("year")))
+    moved = F.transform(high, lambda x: F.when(a > 12, _written(x["day"], x["month"], x["year"])).otherwise(_written(x["month"], x["day"], x["year"])))
+    return F.coalesce(F.get(low, F.lit(0)), F.get(moved, F.lit(0)))
 
 
 def _address(s: Column, key: Column) -> Column:
     parts = F.transform(F.split(s, "[.]"), lambda p: p.cast("long"))
-    both = mix(parts[0] * 256 + parts[1], parts[2] * 256 + parts[3], 65536, 65536, key)
+    both = mix(parts[0] * 256 + parts[1], parts[2] * 256 + parts[3], 65536, 65536, key, secret_hash)
     return F.concat_ws(".", *[x for h in ("a", "b") for x in (F.floor(both[h] / 256), both[h] % 256)])
 
 
@@ -85,7 +114,7 @@ def _phone(s: Column, key: Column) -> Column:
 
 def _email(s: Column, key: Column) -> Column:
     """Addresses have no numbers to permute: a keyed hash of the lower-case address names a mailbox nobody has."""
-    return F.concat(F.lit("u"), F.lpad(F.hex(F.xxhash64(key, F.lower(s))), 16, "0"), F.lit("@example.invalid"))
+    return F.concat(F.lit("u"), F.left(F.sha2(F.concat_ws(":", key, F.lower(s)), 256), F.lit(16)), F.lit("@example.invalid"))
 
 
 def pseudonym(s: Column, key: Column) -> Column:
@@ -101,7 +130,8 @@ def pseudonymise(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame
 
     Who knows ``key`` can compute the pseudonym of any value. Cards are
     recognised by their check digit, and pseudonyms have a valid one. A null
-    text stays null; other columns stay as they are.
+    text stays null, repeated rows stay alike, and other columns stay as they are.
+    Texts of any length are worked on as a whole. An empty table gives no rows.
     """
     return docs.withColumn(text_col, replace_each(F.col(text_col), ANY, lambda s: pseudonym(s, F.lit(key))))
 
