@@ -30,12 +30,17 @@ def _covered(windows: Column) -> Column:
     return F.aggregate(steps, F.lit(WINDOW), lambda total, x: total + x)
 
 
+def line_hash(line: Column) -> Column:
+    """The hash of a line in lower case with single spaces and no digits."""
+    return F.xxhash64(F.trim(F.regexp_replace(F.lower(line), r"[\s\d]+", " ")))
+
+
 def text_measures(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """``docs`` with ``n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words``, ``_lines`` and ``_page``.
 
-    ``_lines`` has, for each line with a word, the hash of the line in lower
-    case with single spaces and no digits, and its words. ``_page`` is the hash
-    of all these lines in order. A null text has no words and no lines.
+    ``_lines`` has the :func:`line_hash` and the words of each line with a word.
+    ``_page`` is the hash of all these lines in order. A null text has no words
+    and no lines.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     words = docs.withColumn("_words", F.array_remove(F.split(text, GAP), ""))
@@ -44,7 +49,7 @@ def text_measures(docs: DataFrame, text_col: str = "text") -> DataFrame:
         hashes = hashes.withColumn("_hashes", _neighbours(F.col("_hashes"), step, lambda a, b: F.xxhash64(a, b)))
     lines = hashes.withColumn("_raw", F.filter(F.split(text, "\n"), lambda x: x.rlike(WORD)))
     plain = lines.withColumn("_lines", F.transform("_raw", lambda x: F.struct(
-        F.xxhash64(F.trim(F.regexp_replace(F.lower(x), r"[\s\d]+", " "))).alias("line"),
+        line_hash(x).alias("line"),
         F.regexp_count(x, F.lit(WORD)).alias("words"))))
     repeats = F.size(F.array_distinct("_hashes")) < F.size("_hashes")
     return (plain.withColumn("_page", F.xxhash64(F.col("_lines")["line"]))
@@ -66,26 +71,23 @@ def shared_lines(lines: DataFrame, line_limit: int = LINE_LIMIT) -> DataFrame:
             .where(F.col("count") > line_limit).select("host", "line"))
 
 
-def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source",
-          line_limit: int = LINE_LIMIT, left: float = LEFT) -> DataFrame:
-    """Measures and verdict of every row: ``_id, _text``, the measures, ``base_failed, kept``.
-
-    Base rules reject texts under 20 words, and those with over 30 in 100
-    words inside repeated 8-word windows. Then lines shared across a host are
-    set aside, and a document with less than ``left`` of its words outside
-    them is rejected. A null host is a host of its own; rows that repeat id
-    and text get the same verdict; an empty table gives no rows.
-    """
+def measured_rows(docs: DataFrame, id_col: str, text_col: str, host_col: str, line_limit: int) -> tuple[DataFrame, DataFrame]:
+    """The :func:`text_measures` of every row, and of rows with shared lines the hashes of these, their words ``out``, and ``all`` words."""
     keyed = docs.select(*row_key(id_col, text_col), F.col(text_col).alias("text"), F.col(host_col).alias("host"))
     measured = stored(text_measures(keyed).drop("text"), "text-measures")
     lines = measured.select("_id", "_text", F.coalesce("host", F.lit("")).alias("host"), F.col("host").isNull().alias("none"),
                             F.col("_page").alias("page"), F.explode("_lines").alias("l")
                             ).select("_id", "_text", F.struct("none", "host").alias("host"), "page", "l.*")
     shared = small(stored(shared_lines(lines, line_limit), "shared-lines")).withColumn("shared", F.lit(True))
-    out = F.sum(F.when(F.col("shared"), F.col("words")).otherwise(0))
-    depleted = stored(lines.join(shared, ["host", "line"], "left").groupBy("_id", "_text")
-                      .agg(out.alias("out"), F.sum("words").alias("all"))
-                      .where((1 - left) * F.col("all") < F.col("out")).select("_id", "_text"), "depleted")
+    found = lines.join(shared, ["host", "line"], "left").groupBy("_id", "_text").agg(
+        F.sum(F.when(F.col("shared"), F.col("words")).otherwise(0)).alias("out"), F.sum("words").alias("all"),
+        F.collect_set(F.when(F.col("shared"), F.col("line"))).alias("lines"))
+    return measured, stored(found.where("out > 0"), "rows-with-shared-lines")
+
+
+def verdicts(measured: DataFrame, sharing: DataFrame, left: float) -> DataFrame:
+    """Measures and verdict of every row, from :func:`measured_rows`."""
+    depleted = stored(sharing.where((1 - left) * F.col("all") < F.col("out")).select("_id", "_text"), "depleted")
     d = small(depleted).select(F.col("_id").alias("d_id"), F.col("_text").alias("d_text"))
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     return (measured.join(d, (F.col("_text") == F.col("d_text")) & F.col("_id").eqNullSafe(F.col("d_id")), "left")
@@ -93,10 +95,33 @@ def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_
                     failed.alias("base_failed"), (~failed & F.col("d_text").isNull()).alias("kept")))
 
 
-def drop_rejected(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source") -> DataFrame:
-    """The rows of ``docs`` that :func:`judge` keeps, with all their columns."""
-    rejected = judge(docs, id_col, text_col, host_col).where(~F.col("kept")).select("_id", "_text").distinct()
-    return without(docs, stored(rejected, "rejected"), id_col, text_col)
+def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source",
+          line_limit: int = LINE_LIMIT, left: float = LEFT) -> DataFrame:
+    """Measures and verdict of every row: ``_id, _text``, the measures, ``base_failed, kept``.
+
+    Base rules reject texts under 20 words, and those with over 30 in 100
+    words inside repeated 8-word windows. Then lines shared across a host are
+    set aside, and a document with less than ``left`` of its words outside
+    them is rejected. A null host is a host of its own; rows that repeat id
+    and text get the same verdict; an empty table gives no rows.
+    """
+    return verdicts(*measured_rows(docs, id_col, text_col, host_col, line_limit), left)
+
+
+def clean(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source",
+          line_limit: int = LINE_LIMIT, left: float = LEFT) -> DataFrame:
+    """The rows of ``docs`` that :func:`judge` keeps, with all their columns, and without the lines that their host shares.
+
+    Other lines stay as they are, empty ones included. Rows without a shared line don't change.
+    """
+    measured, sharing = measured_rows(docs, id_col, text_col, host_col, line_limit)
+    rejected = verdicts(measured, sharing, left).where(~F.col("kept")).select("_id", "_text").distinct()
+    kept = without(docs, stored(rejected, "rejected"), id_col, text_col)
+    s = small(stored(sharing.select("_id", "_text", "lines").dropDuplicates(["_id", "_text"]), "lines-to-remove"))
+    same = (F.xxhash64(F.coalesce(kept[text_col], F.lit(""))) == s["_text"]) & kept[id_col].eqNullSafe(s["_id"])
+    rest = F.array_join(F.filter(F.split(kept[text_col], "\n"), lambda x: ~F.array_contains(s["lines"], line_hash(x))), "\n")
+    text = F.when(s["lines"].isNotNull(), rest).otherwise(kept[text_col]).alias(text_col)
+    return kept.join(s, same, "left").select(*[text if c == text_col else kept[c] for c in docs.columns])
 
 
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
