@@ -3,23 +3,29 @@
 Each stage takes ``(spark, docs, sf_dir)`` and works on all rows that the one
 before it kept. Stages are written as Parquet in the shared folder and read
 again, so a lost executor costs one stage's tasks at most.
+
+All stages take null and empty texts, ties, repeated rows, empty tables and
+further columns, as their operators state. Quality rules reject texts without
+words. The mix can take a document twice: the copies then have the same id and
+piece numbers in the result, and differ in their place only.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from parcelstar.llm.common import stored
 from parcelstar.llm.exact_dedup import drop_copies
 from parcelstar.llm.mixing import mixed
 from parcelstar.llm.near_dups import drop_near_copies
 from parcelstar.llm.packing import pack_texts
-from parcelstar.llm.quality import drop_rejected
+from parcelstar.llm.quality import clean
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that pass the quality rules."""
-    return drop_rejected(docs)
+    """Documents that pass the quality rules, without the lines that their source repeats from page to page."""
+    return clean(docs).withColumn("n_chars", F.coalesce(F.length("text"), "n_chars").cast(docs.schema["n_chars"].dataType))
 
 
 def exact_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
