@@ -72,17 +72,23 @@ def shared_lines(lines: DataFrame, line_limit: int = LINE_LIMIT) -> DataFrame:
 
 
 def measured_rows(docs: DataFrame, id_col: str, text_col: str, host_col: str, line_limit: int) -> tuple[DataFrame, DataFrame]:
-    """The :func:`text_measures` of every row, and of rows with shared lines the hashes of these, their words ``out``, and ``all`` words."""
+    """The :func:`text_measures` of every row, and what rows have of shared lines.
+
+    ``out`` are a row's words in lines that its own host shares, of ``all`` its words, and ``lines`` the hashes
+    of its lines that any host shares.
+    """
     keyed = docs.select(*row_key(id_col, text_col), F.col(text_col).alias("text"), F.col(host_col).alias("host"))
     measured = stored(text_measures(keyed).drop("text"), "text-measures")
     lines = measured.select("_id", "_text", F.coalesce("host", F.lit("")).alias("host"), F.col("host").isNull().alias("none"),
                             F.col("_page").alias("page"), F.explode("_lines").alias("l")
                             ).select("_id", "_text", F.struct("none", "host").alias("host"), "page", "l.*")
-    shared = small(stored(shared_lines(lines, line_limit), "shared-lines")).withColumn("shared", F.lit(True))
-    found = lines.join(shared, ["host", "line"], "left").groupBy("_id", "_text").agg(
+    known = stored(shared_lines(lines, line_limit), "shared-lines")
+    shared = small(known).withColumn("shared", F.lit(True))
+    anywhere = small(known.select("line").distinct()).withColumn("anywhere", F.lit(True))
+    found = lines.join(anywhere, "line", "left").join(shared, ["host", "line"], "left").groupBy("_id", "_text").agg(
         F.sum(F.when(F.col("shared"), F.col("words")).otherwise(0)).alias("out"), F.sum("words").alias("all"),
-        F.collect_set(F.when(F.col("shared"), F.col("line"))).alias("lines"))
-    return measured, stored(found.where("out > 0"), "rows-with-shared-lines")
+        F.collect_set(F.when(F.col("anywhere"), F.col("line"))).alias("lines"))
+    return measured, stored(found.where(F.size("lines") > 0), "rows-with-shared-lines")
 
 
 def verdicts(measured: DataFrame, sharing: DataFrame, left: float) -> DataFrame:
@@ -110,9 +116,9 @@ def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_
 
 def clean(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source",
           line_limit: int = LINE_LIMIT, left: float = LEFT) -> DataFrame:
-    """The rows of ``docs`` that :func:`judge` keeps, with all their columns, and without the lines that their host shares.
+    """The rows of ``docs`` that :func:`judge` keeps, with all their columns, and without the lines that a host shares.
 
-    Other lines stay as they are, empty ones included. Rows without a shared line don't change.
+    Such a line goes wherever it stands, so copies of a page on several hosts stay equal. Other lines stay as they are, empty ones included. Rows without a shared line don't change.
     """
     measured, sharing = measured_rows(docs, id_col, text_col, host_col, line_limit)
     rejected = verdicts(measured, sharing, left).where(~F.col("kept")).select("_id", "_text").distinct()
