@@ -2,8 +2,10 @@
 
 Markup is stripped so that each block of text becomes a line, and menus,
 adverts and the like become empty lines. Text lengths summed over a sliding
-window of lines surge where the article begins and dive to nothing where it
-ends; the heaviest stretch between the two is the article.
+window of lines surge where the article begins and dive where it ends; the
+text between the two is the article. Where a page marks no article, text in
+links doesn't count, and a change of the surrounding block leaves empty lines:
+site names, menus and copyright lines then stay below the bar by themselves.
 """
 
 from __future__ import annotations
@@ -12,6 +14,7 @@ import html
 import re
 from collections import Counter
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -60,6 +63,9 @@ _WITHIN = {**dict.fromkeys("td th tr thead tbody tfoot caption table".split(), f
 _HOLDERS = frozenset("html body div section center form table tbody tr td article main".split())
 #: The article's block has at least this share of the text.
 MOST = 0.9
+#: Characters outside links in a window that surely make it a part of an article; on pages of short texts, half of the fullest window does.
+SURGE = 160
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 
 def _aside_kind(tag: str, attributes: str, in_article: bool) -> int:
@@ -73,7 +79,7 @@ def _aside_kind(tag: str, attributes: str, in_article: bool) -> int:
         return 0
     kind = 0
     for name, value in _NAMED.findall(attributes):
-        if name.lower() == "id" and tag in ("h1", "h2", "h3", "h4", "h5", "h6"):
+        if name.lower() == "id" and tag in _HEADINGS:
             continue  # made from the heading's own words
         found = ASIDE_NAMES.intersection(_SPLIT.split(_LAYOUT.sub(" ", value.lower())))
         kind = max(kind, 2 if found & LONG_NAMES else 1 if found else 0)
@@ -81,7 +87,8 @@ def _aside_kind(tag: str, attributes: str, in_article: bool) -> int:
 
 
 class _Outline:
-    """The elements of a page in order, and its text: ``parts`` has an element's number with a piece of text, or None for a line's end.
+    """The elements of a page in order, and its text: ``parts`` has an element's number with a piece of text,
+    or None for a line's end, and whether it is in a link.
 
     Paragraphs, list items and cells without an end tag end where the next one begins.
     """
@@ -105,13 +112,13 @@ class _Outline:
 
     def _text(self, text: str) -> None:
         if text:
-            self.parts.append((self.stack[-1][1], text))
+            self.parts.append((self.stack[-1][1], text, self.open["a"] > 0))
             if not self.open["a"]:  # menus are links
                 self.sizes[self.stack[-1][1]] += len(text.strip())
 
     def _line(self, tag: str) -> None:
         if tag not in INLINE:
-            self.parts.append((self.stack[-1][1], None))
+            self.parts.append((self.stack[-1][1], None, False))
 
     def _begin(self, tag: str, attributes: str) -> None:
         if tag in _END_P:
@@ -128,7 +135,7 @@ class _Outline:
             self.tags.append(tag)
             self.kinds.append(kind)
             self.sizes.append(0)
-            self.parts.append((number, None))
+            self.parts.append((number, None, False))
         self.stack.append((tag, number))
         self.open[tag] += 1
 
@@ -170,40 +177,56 @@ class _Outline:
             out[i] = out[parents[i]] or (kinds[i] > 0 and i not in around and not large)
         return out
 
-    def article_block(self, out: list[bool]) -> list[bool]:
-        """Whether each element is in an article, or in the smallest block with :data:`MOST` of the text that isn't left out."""
-        n = len(self.tags)
-        sizes = [0 if o else s for o, s in zip(out, self.sizes)]
-        for i in range(n - 1, 0, -1):
+    def block(self, sizes: list[int]) -> int:
+        """The smallest block with :data:`MOST` of the text, whose ``sizes`` are given by element."""
+        sizes = sizes[:]
+        for i in range(len(sizes) - 1, 0, -1):
             sizes[self.parents[i]] += sizes[i]
-        block = max(i for i in range(n) if not i or self.tags[i] in _HOLDERS and sizes[i] >= max(1, MOST * sizes[0]))
-        inside = [block == 0] + [False] * (n - 1)
-        for i in range(1, n):
+        return max(i for i, size in enumerate(sizes) if not i or self.tags[i] in _HOLDERS and size >= max(1, MOST * sizes[0]))
+
+    def holder(self, i: int) -> int:
+        """The block around or at an element."""
+        while self.tags[i] not in _HOLDERS:
+            i = self.parents[i]
+        return i
+
+    def within(self, block: int) -> list[bool]:
+        """Whether each element is in ``block`` or in an article."""
+        inside = [block == 0] + [False] * (len(self.tags) - 1)
+        for i in range(1, len(inside)):
             inside[i] = i == block or self.tags[i] in ("article", "main") or inside[self.parents[i]]
         return inside
 
 
-def text_lines(page: str) -> list[str]:
-    """The lines of text of ``page``, with :data:`WINDOW` empty ones where the article may begin or end.
+class _Line(NamedTuple):
+    text: str
+    plain: int  # characters outside links
+    element: int
+
+
+_EMPTY = _Line("", 0, 0)
+
+
+def text_lines(outline: _Outline) -> list[_Line]:
+    """The lines of text of a page, with :data:`WINDOW` empty ones where the article may begin or end.
 
     That is at the bounds of articles, and at elements that are left out, unless they stand among the article's paragraphs.
     """
-    outline = _Outline(page)
     out = outline.left_out()
-    inside = outline.article_block(out)
+    inside = outline.within(outline.block([0 if o else s for o, s in zip(out, outline.sizes)]))
     article = [0] * len(out)  # the innermost one around each element
     for i in range(1, len(out)):
         article[i] = i if outline.tags[i] in ("article", "main") else article[outline.parents[i]]
     lines, line, at, skips = [], [], 0, False
 
     def end_line(gap: bool = False) -> None:
-        if text := _SPACE.sub(" ", html.unescape("".join(line))).strip():
-            lines.append(text)
+        if text := _SPACE.sub(" ", html.unescape("".join(t for _, t, _ in line))).strip():
+            lines.append(_Line(text, sum(len(t.strip()) for _, t, linked in line if not linked), line[0][0]))
         line.clear()
         if gap:
-            lines.extend([""] * WINDOW)
+            lines.extend([_EMPTY] * WINDOW)
 
-    for number, text in outline.parts:
+    for number, text, linked in outline.parts:
         if out[number]:
             if not skips:
                 end_line(gap=not inside[outline.parents[number]])
@@ -216,15 +239,69 @@ def text_lines(page: str) -> list[str]:
         if text is None:
             end_line()
         else:
-            line.append(text)
+            line.append((number, text, linked))
     end_line()
     return lines
 
 
+def _dense(lines: list[_Line], holders: list[int]) -> list[bool]:
+    """Whether each line is in a window full of text. No window has text of two blocks."""
+    spread = []  # numbers of lines, None for empty ones
+    for i, holder in enumerate(holders):
+        spread += [None] * (WINDOW - 1) * (i > 0 and holder != holders[i - 1]) + [i]
+    lengths = [0 if i is None else lines[i].plain for i in spread]
+    totals = [sum(lengths[k:k + WINDOW]) for k in range(len(spread))]
+    bar, dense = min(SURGE, max(totals) / 2), [False] * len(lines)
+    for k, total in enumerate(totals):
+        if total >= bar:
+            for i in spread[k:k + WINDOW]:
+                if i is not None:
+                    dense[i] = True
+    return dense
+
+
+def _unmarked_article(outline: _Outline, lines: list[_Line]) -> list[_Line]:
+    """The article of a page that marks none: the block with most of the dense text.
+
+    If that block has the first text of the page, the article begins where text surges, or at a heading before that and
+    after any menu; if it has the last, the article ends with the last dense text and what follows in the same block.
+    """
+    lines = [x for x in lines if x.text]
+    if not lines:
+        return []
+    holders = [outline.holder(x.element) for x in lines]
+    dense, sizes = _dense(lines, holders), [0] * len(outline.tags)
+    for line, holder, d in zip(lines, holders, dense):
+        sizes[holder] += line.plain * d
+    block = outline.block(sizes)
+    inside = outline.within(block)
+    if sum(inside[h] for h in holders) == 1:  # a paragraph
+        inside = outline.within(outline.holder(outline.parents[block]))
+    held = [i for i, h in enumerate(holders) if inside[h]]
+    surges = [i for i in held if dense[i]]
+    start, end = held[0], held[-1]
+    if start == 0:
+        start = surges[0]
+        while start and holders[start - 1] == holders[start]:
+            start -= 1
+        i = start - 1
+        while i >= 0 and lines[i].plain:
+            start = i if outline.tags[lines[i].element] in _HEADINGS else start
+            i -= 1
+    if end == len(lines) - 1:
+        end = surges[-1]
+        while end + 1 < len(lines) and holders[end + 1] == holders[end]:
+            end += 1
+    return lines[start:end + 1]
+
+
 def main_text(page: str | None) -> str:
     """The article of a page, a block to a line; empty if the page has no text."""
-    lines = text_lines(page or "")
-    lengths = [len(x) for x in lines] + [0] * WINDOW
+    outline = _Outline(page or "")
+    lines = text_lines(outline)
+    if not {"article", "main"}.intersection(outline.tags):
+        return "\n".join(x.text for x in _unmarked_article(outline, lines))
+    lengths = [len(x.text) for x in lines] + [0] * WINDOW
     best, total, start, held = (0, 0, 0), sum(lengths[:WINDOW]), None, 0
     for i in range(len(lines)):  # total: text in the window that begins at line i
         if lengths[i] and start is None:
@@ -233,7 +310,7 @@ def main_text(page: str | None) -> str:
         total += lengths[i + WINDOW] - lengths[i] if i + WINDOW < len(lengths) else -lengths[i]
         if start is not None and not total:
             best, start = max(best, (held, -start, i + 1)), None  # dive
-    return "\n".join(x for x in lines[-best[1]:best[2]] if x)
+    return "\n".join(x.text for x in lines[-best[1]:best[2]] if x.text)
 
 
 def extract_text(pages: DataFrame, html_col: str = "html") -> DataFrame:
