@@ -194,7 +194,12 @@ def _sets(n: int):
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, t: float) -> DataFrame:
-    """The ``pairs`` (``a, b``) whose sets have a Jaccard similarity of ``t`` or more."""
+    """The ``pairs`` (``a, b``, stored) whose sets have a Jaccard similarity of ``t`` or more.
+
+    Only the tokens of sets in ``pairs`` are shuffled.
+    """
+    compared = stored(pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct(), "compared-sets")
+    sets = sets.join(small(compared), "set_id", "left_semi")
     side = lambda name: sets.select(F.col("set_id").alias(name), F.col("tokens").alias(f"{name}_tokens"))
     common = F.size(F.array_intersect("a_tokens", "b_tokens"))
     both = pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", common.alias("common"), (F.size("a_tokens") + F.size("b_tokens")).alias("n"))
@@ -268,7 +273,7 @@ def link_many(entries: DataFrame, links: DataFrame, sets: DataFrame, t: float) -
             fits = F.least("n", "one.n") >= t * F.greatest("n", "one.n")
             pairs = live.where((F.col("c") != F.col("one.c")) & fits).select(
                 F.least("set_id", "one.set_id").alias("a"), F.greatest("set_id", "one.set_id").alias("b"))
-        links = links.unionByName(stored(_similar(pairs.distinct(), sets, t), "similar-sets"))
+        links = links.unionByName(stored(_similar(stored(pairs.distinct(), "pairs-left"), sets, t), "similar-sets"))
         if turn == STAR_TURNS:
             return links
         live, turn = live.drop("one"), turn + 1
