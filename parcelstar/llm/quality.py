@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from parcelstar.llm.common import GAP, WORD, row_key, small, stored, without
 
 WINDOW = 8
-#: A line is boilerplate of its host if more different documents than this have it.
+#: A line is boilerplate of its host if more different documents than this have it,
 LINE_LIMIT = 20
+#: and more than this share of the host's documents, so that what is common in a large table is what is common in a small one.
+LINE_SHARE = 0.01
 #: A document is depleted if less than this share of its words is left without such lines.
 LEFT = 0.2
 
@@ -61,14 +63,16 @@ def text_measures(docs: DataFrame, text_col: str = "text") -> DataFrame:
             .drop("_words", "_hashes", "_raw"))
 
 
-def shared_lines(lines: DataFrame, line_limit: int = LINE_LIMIT) -> DataFrame:
+def shared_lines(lines: DataFrame, line_limit: int = LINE_LIMIT, line_share: float = LINE_SHARE) -> DataFrame:
     """Boilerplate of each host: ``host, line`` from rows of ``host, line, page``.
 
     Copies of a page count as one document, so they don't turn its own
     sentences into boilerplate.
     """
-    return (lines.select("host", "line", "page").distinct().groupBy("host", "line").count()
-            .where(F.col("count") > line_limit).select("host", "line"))
+    pages = lines.select("host", "page").distinct().groupBy("host").agg(F.count("*").alias("pages"))
+    often = (lines.select("host", "line", "page").distinct().groupBy("host", "line").agg(F.count("*").alias("n"))
+             .where(F.col("n") > line_limit))
+    return often.join(pages, "host").where(F.col("n") > line_share * F.col("pages")).select("host", "line")
 
 
 def measured_rows(docs: DataFrame, id_col: str, text_col: str, host_col: str, line_limit: int) -> tuple[DataFrame, DataFrame]:
