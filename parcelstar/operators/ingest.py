@@ -180,6 +180,35 @@ def _arrival_order(df: DataFrame, leading: Sequence[str]) -> list[str]:
     return [*leading, *[c for c in df.columns if c not in (*leading, *texts)], "_digest"]
 
 
+def _judged_deliveries(feed: DataFrame, history: DataFrame, prune: tuple[str, Column] | None
+                       ) -> tuple[DataFrame, list[str], DataFrame]:
+    """Rows that keep the log's schema with their key verdict, their arrival order, and all rejects."""
+    checked = checked_rows(feed, DELIVERY_CONTRACT).checkpoint(eager=True)
+    passing = normalized_deliveries(checked)
+    row_cols = [c for c in passing.columns if c != "_orig"]
+    passing = passing.withColumn("_digest", row_digest(passing.columns))
+    order = _arrival_order(passing, ["arrival_ts", "batch_id", *DELIVERY_KEY])
+    verdicts = key_verdicts(passing, history, DELIVERY_KEY, order, prune).checkpoint(eager=True)
+    losers = verdicts.where(F.col("verdict") != "accepted")
+    dup_rejects = losers.select(
+        F.lit("deliveries").alias("feed"), "batch_id", "arrival_ts", "order_id", "delivery_id",
+        F.concat(F.lit("duplicate:"), F.col("verdict")).alias("reason"),
+        F.to_json(F.struct(*row_cols), {"ignoreNullFields": "false"}).alias("row_json"),
+    )
+    return verdicts, order, schema_rejects(checked, "deliveries").unionByName(dup_rejects)
+
+
+def delivery_rejects(feed: DataFrame, history: DataFrame,
+                     prune: tuple[str, Column] | None = None) -> DataFrame:
+    """What :func:`land_deliveries` would reject, without numbering the rows that it would accept."""
+    return _judged_deliveries(feed, history, prune)[2]
+
+
+def order_rejects(feed: DataFrame) -> DataFrame:
+    """What :func:`land_orders` would reject: rows that break the log's schema."""
+    return schema_rejects(checked_rows(feed, ORDER_CONTRACT), "orders")
+
+
 def land_deliveries(feed: DataFrame, history: DataFrame, start_id: int | None = None,
                     prune: tuple[str, Column] | None = None) -> Landing:
     """Check, deduplicate and number incoming delivery events.
@@ -192,23 +221,11 @@ def land_deliveries(feed: DataFrame, history: DataFrame, start_id: int | None =
     column laid out as folders and how to compute it from an event, so the
     key check reads only the folders the feed can match.
     """
-    checked = checked_rows(feed, DELIVERY_CONTRACT).checkpoint(eager=True)
-    passing = normalized_deliveries(checked)
-    row_cols = [c for c in passing.columns if c != "_orig"]
-    passing = passing.withColumn("_digest", row_digest(passing.columns))
-    order = _arrival_order(passing, ["arrival_ts", "batch_id", *DELIVERY_KEY])
-    verdicts = key_verdicts(passing, history, DELIVERY_KEY, order, prune).checkpoint(eager=True)
+    verdicts, order, rejects = _judged_deliveries(feed, history, prune)
     winners = verdicts.where(F.col("verdict") == "accepted").drop("verdict")
     if start_id is None:
         start_id = max_value(history, "raw_delivery_id")
     accepted = assign_keys(winners, [F.col(c) for c in order], "raw_delivery_id", start=start_id)
-    losers = verdicts.where(F.col("verdict") != "accepted")
-    dup_rejects = losers.select(
-        F.lit("deliveries").alias("feed"), "batch_id", "arrival_ts", "order_id", "delivery_id",
-        F.concat(F.lit("duplicate:"), F.col("verdict")).alias("reason"),
-        F.to_json(F.struct(*row_cols), {"ignoreNullFields": "false"}).alias("row_json"),
-    )
-    rejects = schema_rejects(checked, "deliveries").unionByName(dup_rejects)
     return Landing(accepted.select(*RAW_DELIVERIES.fieldNames()), rejects)
 
 
@@ -232,8 +249,7 @@ def land_orders(feed: DataFrame, history: DataFrame, start_id: int | None = None
 def contract_rejects(delivery_feed: DataFrame, order_feed: DataFrame) -> DataFrame:
     """Every distinct incoming row that breaks its log's schema, once per broken rule."""
     d = schema_rejects(checked_rows(delivery_feed, DELIVERY_CONTRACT), "deliveries")
-    o = schema_rejects(checked_rows(order_feed, ORDER_CONTRACT), "orders")
-    return d.unionByName(o).drop("row_json")
+    return d.unionByName(order_rejects(order_feed)).drop("row_json")
 
 
 def delivery_key_verdicts(delivery_feed: DataFrame, history: DataFrame) -> DataFrame:

@@ -66,11 +66,9 @@ def unique_delivery_events_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rejects_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected incoming rows per feed and reason, as landing both feeds would reject them."""
-    d = ingest.land_deliveries(read_input(spark, data_dir, "delivery_feed"),
-                               read_input(spark, data_dir, "raw_deliveries"))
-    o = ingest.land_orders(read_input(spark, data_dir, "order_feed"),
-                           read_input(spark, data_dir, "raw_orders"))
-    return ingest.rejects_summary(d.rejects.unionByName(o.rejects))
+    sent = ingest.delivery_rejects(read_input(spark, data_dir, "delivery_feed"),
+                                   read_input(spark, data_dir, "raw_deliveries"))
+    return ingest.rejects_summary(sent.unionByName(ingest.order_rejects(read_input(spark, data_dir, "order_feed"))))
 
 
 # ---------------------------------------------------------------- warehouse
