@@ -51,9 +51,21 @@ def _current_or(store: TableStore, name: str, seed: DataFrame) -> DataFrame:
     return store.read(name, seed.schema) if store.exists(name) else seed
 
 
+def dimension_values(stg: DataFrame) -> DataFrame:
+    """All that dimensions take from staged events: their pairs of hub and courier, each with its span of drop times.
+
+    The span stands in the columns that the calendar is built from, so this table can take the events' place.
+    """
+    return stg.groupBy("hub_id", "courier_id").agg(
+        F.min("promised_drop_utc").alias("promised_drop_utc"),
+        F.max(F.coalesce("actual_drop_utc", "promised_drop_utc")).alias("actual_drop_utc"))
+
+
 def load_dimensions(stg: DataFrame, src: Sources, store: TableStore, now: dt.datetime,
                     names: Sequence[str] = DIMENSIONS) -> dict:
-    """Grow and store the named dimensions for the staged events."""
+    """Grow and store the named dimensions for the staged events, which are scanned once."""
+    if len(names) > 1:
+        stg = dimension_values(stg).checkpoint(eager=True)
     grow = {
         "dim_hub": lambda old: load_dim_hub(stg, old, now),
         "dim_courier": lambda old: load_dim_courier(stg, old, now),

@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 
 from builders import deliveries, empty_dims
 from parcelstar.operators import calendar as cal
-from parcelstar.operators.dimensions import load_dim_hub
+from parcelstar.operators.calendar import date_bounds
+from parcelstar.operators.dimensions import distinct_keys, load_dim_hub
 from parcelstar.operators.keys import assign_keys
 from parcelstar.operators.staging import stage_deliveries
+from parcelstar.plans.warehouse import dimension_values
 from parcelstar.schemas import DIM_DATE, DIM_HUB, RAW_DELIVERIES
 
 
@@ -97,3 +99,12 @@ def test_two_rows_of_one_date_take_two_places(spark):
     twice = days.where("date_key = 20240501").withColumn("date_key", F.lit(20240401))
     keys = sorted(r.date_key for r in cal.calendar_edges(days.unionByName(twice)).collect())
     assert keys == [20240401, 20240501, 20240502, 20240503, 20240504, 20240509, 20240510, 20240511, 20240512, 20240513]
+
+
+def test_dimension_values_stand_in_for_the_events(spark):
+    stg = stage_deliveries(deliveries(spark))
+    values = dimension_values(stg)
+    assert date_bounds(values).first() == date_bounds(stg).first()
+    for col in ("hub_id", "courier_id"):
+        assert sorted(distinct_keys(values, col).collect()) == sorted(distinct_keys(stg, col).collect()) != []
+    assert tuple(date_bounds(dimension_values(stg.limit(0))).first()) == (None, None)
