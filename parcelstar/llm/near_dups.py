@@ -6,13 +6,14 @@ are indexed one by one. A set with too few of them has its prefix extended into
 the frequent tokens, where pairs of neighbours are indexed instead: each token
 that only one of the sets has parts one such pair at most, so a long enough
 prefix keeps a pair in common. Sets that share an index entry are compared in
-full.
+full, unless links between others already connect them: a group of copies takes
+about one comparison for each member, not one for each pair.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import chain, product
 
 import numpy as np
@@ -32,8 +33,12 @@ MOST_FREQUENT = 1_000_000
 CHUNK = 4_000_000
 #: Entries of up to so many sets have all their pairs counted.
 FEW = 32
-#: Turns in which an entry of more sets compares them with one of them only.
+#: Bits of an entry's hash that name its block, and its place in the table of entries that occur again.
+BLOCK_BITS, PLACE_BITS = 10, 28
+#: Turns in which an entry's sets are compared with one of them only.
 STAR_TURNS = 3
+#: Sets that are compared with the same one in one task.
+TOGETHER = 1000
 #: Entries of a set that are looked through for one that gives the same pair.
 BEFORE = 4
 
@@ -120,8 +125,55 @@ def _read(n: int):
     return run
 
 
-def _index(n: int, t: float, frequent: np.ndarray):
-    """A task that gives the index entries of its sets, once for each different set.
+def _hashes(n: int, t: float, frequent: np.ndarray):
+    """A task that gives 42 bits of the hash of each index entry of its different sets, packed in blocks."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen, found, size = set(), [], 0
+        for text in chain((x for batch in batches for x in batch.column(0).to_pylist()), [None]):
+            tokens = shingles(text, n)
+            if len(tokens) and (set_id := _set_id(tokens)) not in seen:
+                seen.add(set_id)
+                found.extend(index_entries(tokens, frequent, t)[:2])
+                size += len(found[-1]) + len(found[-2])
+            if found and (size > CHUNK or text is None):
+                hashes = np.sort(np.concatenate(found) * _MIX[0])
+                edges = np.searchsorted(hashes >> np.uint64(64 - BLOCK_BITS), np.arange((1 << BLOCK_BITS) + 1))
+                packed = (hashes >> np.uint64(32 - BLOCK_BITS)).astype(np.uint32)
+                blocks = [(i, packed[a:b].tobytes()) for i, (a, b) in enumerate(zip(edges[:-1], edges[1:])) if a < b]
+                yield pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(zip(*blocks), (pa.int32(), pa.binary()))], ["block", "hashes"])
+                found, size = [], 0
+
+    return run
+
+
+def _repeated(block: pa.Table) -> pa.Table:
+    """A block's part of the table of places: one bit for each, set if a hash there occurs twice or more."""
+    hashes = np.sort(np.concatenate([np.frombuffer(x, np.uint32) for x in block.column("hashes").to_pylist()]))
+    places = np.zeros(1 << (PLACE_BITS - BLOCK_BITS), dtype=bool)
+    places[hashes[1:][hashes[1:] == hashes[:-1]] >> np.uint32(32 + BLOCK_BITS - PLACE_BITS)] = True
+    return pa.table({"block": block.column("block")[:1], "places": pa.array([np.packbits(places).tobytes()], pa.binary())})
+
+
+def entries_again(texts: DataFrame, n: int, t: float, frequent: np.ndarray) -> np.ndarray:
+    """A table of bits, by hash, that holds every index entry of two sets or more, and few others.
+
+    Most entries are of one set only. They lead to no pair, and needn't be sorted with the rest.
+    """
+    blocks = texts.mapInArrow(_hashes(n, t, frequent), "block int, hashes binary").groupBy("block")
+    table = np.zeros((1 << BLOCK_BITS, 1 << (PLACE_BITS - BLOCK_BITS - 3)), dtype=np.uint8)
+    for block, places in zip(*(x.to_pylist() for x in blocks.applyInArrow(_repeated, "block int, places binary").toArrow().columns)):
+        table[block] = np.frombuffer(places, np.uint8)
+    return table.reshape(-1)
+
+
+def _is_in(table: np.ndarray, entries: np.ndarray) -> np.ndarray:
+    place = (entries * _MIX[0]) >> np.uint64(64 - PLACE_BITS)
+    return (table[place >> np.uint64(3)] >> (np.uint64(7) - (place & np.uint64(7))).astype(np.uint8)) & np.uint8(1) == 1
+
+
+def _index(n: int, t: float, frequent: np.ndarray, again: np.ndarray):
+    """A task that gives the index entries of its sets that ``again`` holds, once for each different set.
 
     ``first`` marks the entries by which a set is found from larger ones or its
     equals. ``rest`` is how many of the set's tokens are in no entry, and may be
@@ -141,9 +193,11 @@ def _index(n: int, t: float, frequent: np.ndarray):
                 paired = place >= len(singles)
                 whole = lambda x: np.full(len(entries), x, np.int32)
                 rest = len(tokens) - (0 if len(pairs) else len(singles))
-                found.append((entries.view(np.int64), np.full(len(entries), set_id), (place < short) | paired, paired,
-                              whole(len(tokens)), whole(rest), np.where(paired, whole(len(tokens) - len(singles)), whole(len(tokens)))))
-                size += len(entries)
+                keep = _is_in(again, entries)
+                found.append([column[keep] for column in (
+                    entries.view(np.int64), np.full(len(entries), set_id), (place < short) | paired, paired,
+                    whole(len(tokens)), whole(rest), np.where(paired, whole(len(tokens) - len(singles)), whole(len(tokens))))])
+                size += keep.sum()
             if found and (size > CHUNK // 8 or text is None):
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)], names)
                 found, size = [], 0
@@ -175,61 +229,67 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.filter(pa.array(twin))
 
 
-def _sets(n: int):
-    """A task that gives the sets of its texts, each once."""
+def _alike(n: int, t: float):
+    """A task that gives the texts (``a``) similar to that of their ``key`` (``b``), which comes first in each part."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = set()
+        last, own = None, None
         for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                new = {}
-                for text in batch.column(0).slice(at, 500).to_pylist():
-                    tokens = shingles(text, n)
-                    if len(tokens) and (set_id := _set_id(tokens)) not in seen:
-                        seen.add(set_id)
-                        new[set_id] = tokens.view(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(new.keys(), pa.int64()), pa.array(new.values(), pa.list_(pa.int64()))], ["set_id", "tokens"])
+            found = []
+            for key, part, set_id, text in zip(*(column.to_pylist() for column in batch.columns)):
+                if set_id == key:
+                    if last != (key, part):
+                        last, own = (key, part), shingles(text, n)
+                    continue
+                tokens = shingles(text, n)
+                common = len(np.intersect1d(own, tokens, assume_unique=True))
+                if 100 * common >= round(100 * t) * (len(own) + len(tokens) - common):
+                    found.append((set_id, key))
+            yield pa.RecordBatch.from_arrays([pa.array([pair[i] for pair in found], pa.int64()) for i in range(2)], ["a", "b"])
 
     return run
 
 
-def _similar(pairs: DataFrame, sets: DataFrame, t: float) -> DataFrame:
-    """The ``pairs`` (``a, b``, stored) whose sets have a Jaccard similarity of ``t`` or more.
+def _similar(pairs: DataFrame, owners: DataFrame, keyed: DataFrame, n: int, t: float) -> DataFrame:
+    """The ``pairs`` (``a, b``) whose sets have a Jaccard similarity of ``t`` or more.
 
-    Only the tokens of sets in ``pairs`` are shuffled.
+    The text of ``a`` is sent to that of ``b``, since texts take less room than
+    their tokens. ``owners`` names one row of ``keyed`` for each set.
     """
-    compared = stored(pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct(), "compared-sets")
-    sets = sets.join(small(compared), "set_id", "left_semi")
-    side = lambda name: sets.select(F.col("set_id").alias(name), F.col("tokens").alias(f"{name}_tokens"))
-    common = F.size(F.array_intersect("a_tokens", "b_tokens"))
-    both = pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", common.alias("common"), (F.size("a_tokens") + F.size("b_tokens")).alias("n"))
-    return both.where(100 * F.col("common") >= round(100 * t) * (F.col("n") - F.col("common"))).select("a", "b")
-
-
-def _pairs(x: DataFrame, t: float, apart: bool) -> DataFrame:
-    """Every pair of sets (``a, b``) under each entry that sizes don't rule out.
-
-    ``apart``: only ``first`` pairs of different components ``c``, and not again under an
-    entry if one of the :data:`BEFORE` ahead of it has both sets and gives the
-    pair. Those ahead are of the same kind (``most``) and marked ``first`` in
-    both sets, so none of the conditions on a pair can fail there alone.
+    place = F.row_number().over(Window.partitionBy("b").orderBy("a"))
+    pairs = stored(pairs.select("a", "b", F.floor(place / TOGETHER).alias("part")), "compared-pairs")
+    sent = pairs.select(F.col("a").alias("set_id"), F.col("b").alias("key"), "part")
+    met = pairs.select(F.col("b").alias("set_id"), F.col("b").alias("key"), "part").distinct()
+    rows = small(stored(sent.unionByName(met).join(owners, "set_id"), "compared-rows"))
+    texts = keyed.join(rows, (keyed["_text"] == rows["_text"]) & keyed["_id"].eqNullSafe(rows["_id"])).select("key", "part", "set_id", "text")
+    return (texts.repartition("key", "part").sortWithinPartitions("key", "part", F.col("set_id") != F.col("key"))
+            .mapInArrow(_alike(n, t), "a long, b long"))
+
+
+def _pairs(x: DataFrame, t: float, once: bool) -> DataFrame:
+    """Every pair of sets (``a, b``) of different components ``c`` under each entry that sizes don't rule out.
+
+    ``once``: only ``first`` pairs, and not again under an entry if one of the
+    :data:`BEFORE` ahead of it has both sets and gives the pair. Those ahead are
+    of the same kind (``most``) and marked ``first`` in both sets, so none of the
+    conditions on a pair can fail there alone.
     """
-    before = [f"before_{i}" for i in range(BEFORE)] if apart else []
-    if apart:
+    before = [f"before_{i}" for i in range(BEFORE)] if once else []
+    if once:
         ahead = Window.partitionBy("set_id", "most").orderBy("entry")
         x = x.withColumns({k: F.lag(F.when(F.col("first"), F.col("entry")), i + 1).over(ahead) for i, k in enumerate(before)})
-    names = ["set_id", "first", "n", "rest", "most", *["c"] * apart, *before]
-    y = x.select("entry", *[F.col(k).alias(f"y_{k}") for k in names])
-    least = t / (1 + t) * (F.col("n") + F.col("y_n")) - 1e-6
-    fits = (F.col("set_id") < F.col("y_set_id")) & (F.least("most", "y_most") >= least)
-    first = (F.when(F.col("n") < F.col("y_n"), F.col("first")).when(F.col("n") > F.col("y_n"), F.col("y_first"))
-             .otherwise(F.col("first") | F.col("y_first")))
-    if apart:
-        fits = fits & (F.col("c") != F.col("y_c")) & first
+    names = ["set_id", "first", "n", "rest", "most", "c", *before]
+    x, y = (x.select("entry", *[F.col(k).alias(f"{side}_{k}") for k in names]) for side in "xy")
+    least = t / (1 + t) * (F.col("x_n") + F.col("y_n")) - 1e-6
+    fits = (F.col("x_set_id") < F.col("y_set_id")) & (F.least("x_most", "y_most") >= least) & (F.col("x_c") != F.col("y_c"))
+    first = (F.when(F.col("x_n") < F.col("y_n"), F.col("x_first")).when(F.col("x_n") > F.col("y_n"), F.col("y_first"))
+             .otherwise(F.col("x_first") | F.col("y_first")))
+    if once:
+        fits = fits & first
         for i, j in product(before, before):
-            fits = fits & F.coalesce(F.col(i) != F.col(f"y_{j}"), F.lit(True))
+            fits = fits & F.coalesce(F.col(f"x_{i}") != F.col(f"y_{j}"), F.lit(True))
     return x.join(y, "entry").where(fits).select(
-        F.col("set_id").alias("a"), F.col("y_set_id").alias("b"), (least - F.greatest("rest", "y_rest")).alias("least"), first.alias("first"))
+        F.col("x_set_id").alias("a"), F.col("y_set_id").alias("b"), (least - F.greatest("x_rest", "y_rest")).alias("least"), first.alias("first"))
 
 
 def counted_pairs(entries: DataFrame, t: float) -> DataFrame:
@@ -247,36 +307,58 @@ def counted_pairs(entries: DataFrame, t: float) -> DataFrame:
     return pairs.where(F.col("common") + unseen >= F.col("least")).select("a", "b")
 
 
-def link_many(entries: DataFrame, links: DataFrame, sets: DataFrame, t: float) -> DataFrame:
-    """``links`` and those that connect what is left apart under entries of many sets.
+def _open(entries: DataFrame, turn: int) -> DataFrame:
+    """Entries with sets of different components, their ``size``, and the ``one`` of their sets that comes first this turn."""
+    order = F.xxhash64("set_id", "entry", F.lit(turn)) if turn else F.xxhash64("set_id")
+    group = entries.groupBy("entry").agg(F.min(F.struct(order.alias("o"), "set_id", "n", "rest", "c")).alias("one"),
+                                         F.count("*").alias("size"), F.min("c").alias("low"), F.max("c").alias("high")).where("low < high")
+    one = [F.col(f"one.{k}").alias(f"one_{k}") for k in ("set_id", "n", "rest", "c")]
+    return entries.drop("size").join(group.select("entry", "size", *one), "entry")
 
-    An entry's sets are first compared with one of them each turn, and only
-    while they are in different components. In the first turn entries choose
-    alike, which settles large groups of copies with one comparison or a few for
-    each member. Later each entry chooses for itself, so a set still apart meets
-    as many others as it has entries. The pairs then left between components
-    are few, and are all compared.
+
+def _partners(entries: DataFrame, t: float, all_named: bool) -> DataFrame:
+    """For each set (``a``) the ``one`` (``b``) of another component that most of its entries name, or all that they name.
+
+    Of the first kind, pairs that share under half the entries they need are left for later: other
+    entries that they share can name a third set.
+    """
+    least = t / (1 + t) * (F.col("n") + F.col("one_n")) - F.greatest("rest", "one_rest")
+    fits = (F.col("c") != F.col("one_c")) & (F.least("n", "one_n") >= t * F.greatest("n", "one_n") - 1e-6)
+    if all_named:
+        return entries.where(fits).select(F.least("set_id", "one_set_id").alias("a"), F.greatest("set_id", "one_set_id").alias("b")).distinct()
+    named = (entries.where(fits).groupBy("set_id", "one_set_id").agg(F.count("*").alias("common"), F.first(least).alias("least"))
+             .where("2 * common >= least"))
+    return named.groupBy(F.col("set_id").alias("a")).agg(F.max_by("one_set_id", F.struct("common", "one_set_id")).alias("b"))
+
+
+def link_sets(entries: DataFrame, similar: Callable[[DataFrame], DataFrame], t: float) -> DataFrame:
+    """Components (``node, component``) of the sets that ``similar`` links, of all pairs under ``entries``.
+
+    First each set is compared with one other, which connects most copies. Of
+    the pairs then left between components, those under entries of few sets are
+    compared next. Under entries of many sets, each entry then chooses one of its
+    sets for itself, so a set still apart meets as many others as it has
+    entries, before all pairs that are left are compared.
     """
-    live, turn = entries, 0
-    while True:
-        names = components(links).select(F.col("node").alias("set_id"), F.col("component").alias("c"))
-        named = live.drop("c").join(names, "set_id", "left").withColumn("c", F.coalesce("c", "set_id"))
-        order = F.xxhash64("set_id", "entry", F.lit(turn)) if turn else F.xxhash64("set_id")
-        group = named.groupBy("entry").agg(F.min(F.struct(order.alias("o"), "set_id", "n", "c")).alias("one"),
-                                           F.min("c").alias("low"), F.max("c").alias("high")).where("low < high")
-        live = stored(named.join(group.select("entry", "one"), "entry"), "live-entries")
-        if live.isEmpty():
-            return links
-        if turn == STAR_TURNS:
-            pairs = _pairs(live.drop("one"), t, True).select("a", "b")
+    live, links = entries.withColumn("c", F.col("set_id")), entries.select(F.col("set_id").alias("a"), F.col("set_id").alias("b")).limit(0)
+    names = components(links)
+    for turn in range(STAR_TURNS + 2):
+        if turn != 1:
+            live = stored(_open(live, turn), "open-entries")
+            if live.isEmpty():
+                break
+        if turn == 1:
+            pairs = counted_pairs(live, t)
+        elif turn <= STAR_TURNS:
+            pairs = _partners(live, t, turn > 0)
         else:
-            fits = F.least("n", "one.n") >= t * F.greatest("n", "one.n")
-            pairs = live.where((F.col("c") != F.col("one.c")) & fits).select(
-                F.least("set_id", "one.set_id").alias("a"), F.greatest("set_id", "one.set_id").alias("b"))
-        links = links.unionByName(stored(_similar(stored(pairs.distinct(), "pairs-left"), sets, t), "similar-sets"))
-        if turn == STAR_TURNS:
-            return links
-        live, turn = live.drop("one"), turn + 1
+            pairs = _pairs(live, t, True).select("a", "b").distinct()
+        links = links.unionByName(stored(similar(pairs), "similar-sets"))
+        names = components(links)
+        named = small(names).select(F.col("node").alias("set_id"), F.col("component").alias("c"))
+        left = live.where(F.col("size") > FEW) if turn else live
+        live = left.select(*entries.columns, "size").join(named, "set_id", "left").withColumn("c", F.coalesce("c", "set_id"))
+    return names
 
 
 def near_groups(docs: DataFrame, n: int = 5, t: float = 0.75, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -299,21 +381,12 @@ def near_groups(docs: DataFrame, n: int = 5, t: float = 0.75, id_col: str = "doc
              .where(F.col("times") >= FREQUENT).orderBy(F.desc("times"), "token").limit(MOST_FREQUENT).select("token").toArrow())
     frequent = np.sort(often.column(0).to_numpy().view(np.uint64))
     # Entries of frequent pairs are needed whoever shares them, so they are dealt out evenly.
-    entries = keyed.select("text").mapInArrow(_index(n, t, frequent), _ENTRIES)
+    again = entries_again(keyed.select("text"), n, t, frequent)
+    entries = keyed.select("text").mapInArrow(_index(n, t, frequent, again), _ENTRIES)
     dealt = entries.repartition(F.when(F.col("paired"), F.xxhash64("entry", "set_id")).otherwise(F.col("entry")))
     shared = stored(dealt.sortWithinPartitions("entry", "set_id").mapInArrow(_shared, _ENTRIES).drop("paired"), "shared-entries")
-    sized = stored(shared.join(shared.groupBy("entry").agg(F.count("*").alias("size")).where("size > 1"), "entry"), "sized-entries")
-    pairs, many = stored(counted_pairs(sized, t), "counted-pairs"), sized.where(F.col("size") > FEW)
-
-    either = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).unionByName(many.select("set_id"))
-    wanted = small(stored(either.distinct(), "candidate-sets"))
-    chosen = stored(rows.join(wanted, "set_id").groupBy("set_id").agg(F.min(F.struct("_text", "_id")).alias("row")).select("row.*"), "candidate-rows")
-    key = small(chosen)
-    texts = keyed.join(key, (keyed["_text"] == key["_text"]) & keyed["_id"].eqNullSafe(key["_id"]), "left_semi")
-    sets = stored(texts.select("text").mapInArrow(_sets(n), "set_id long, tokens array<long>"), "candidate-tokens")
-
-    links = link_many(many, stored(_similar(pairs, sets, t), "similar-sets"), sets, t)
-    names = small(components(links)).select(F.col("node").alias("set_id"), "component")
+    owners = stored(rows.where("set_id is not null").groupBy("set_id").agg(F.min(F.struct("_text", "_id")).alias("row")).select("set_id", "row.*"), "set-rows")
+    names = small(link_sets(shared, lambda pairs: _similar(pairs, owners, keyed, n, t), t)).select(F.col("node").alias("set_id"), "component")
     named = rows.join(names, "set_id", "left").withColumn("c", F.coalesce("component", "set_id"))
     first = named.where("c is not null").groupBy("c").agg(F.min(F.struct(F.col("_id").isNull().alias("none"), "_id", "_text")).alias("first"))
     grouped = named.join(first, "c", "left")
