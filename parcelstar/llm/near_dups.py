@@ -6,8 +6,9 @@ are indexed one by one. A set with too few of them has its prefix extended into
 the frequent tokens, where pairs of neighbours are indexed instead: each token
 that only one of the sets has parts one such pair at most, so a long enough
 prefix keeps a pair in common. Sets that share an index entry are compared in
-full, unless links between others already connect them: a group of copies takes
-about one comparison for each member, not one for each pair.
+full, unless links between others already connect them or their parities show
+that they differ in too many tokens: a group of copies takes about one comparison
+for each member, and texts that only share a passage take next to none.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from itertools import chain, product
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from parcelstar.llm.common import keep_marked, row_key, small, stored
@@ -41,6 +42,8 @@ STAR_TURNS = 3
 TOGETHER = 1000
 #: Entries of a set that are looked through for one that gives the same pair.
 BEFORE = 4
+#: Words of 64 bits in the shortest parities of a set.
+BRIEF = 8
 
 _ENTRY_NAMES = ["entry", "set_id", "first", "paired", "n", "rest", "most"]
 _ENTRIES = "entry long, set_id long, first boolean, paired boolean, n int, rest int, most int"
@@ -92,33 +95,61 @@ def _set_id(tokens: np.ndarray) -> int:
     return xxhash.xxh3_64_intdigest(tokens.tobytes()) - (1 << 63)
 
 
+def parities(tokens: np.ndarray) -> np.ndarray:
+    """Two bits or more for each token, of which those are set that an odd number of tokens fall on.
+
+    Sets differ in at least as many tokens as these bits. Halves of longer
+    parities, combined by XOR, are the parities of half the length.
+    """
+    size = max(64 * BRIEF, 1 << (2 * len(tokens) - 1).bit_length()) if len(tokens) else 64 * BRIEF
+    odd = np.bincount((tokens & np.uint64(size - 1)).astype(np.int64), minlength=size) & 1
+    return np.packbits(odd.astype(bool), bitorder="little").view(np.int64)
+
+
+def _lists(arrays: list[np.ndarray]) -> pa.ListArray:
+    ends = np.cumsum([0, *map(len, arrays)], dtype=np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([*arrays, np.zeros(0, np.int64)])))
+
+
+def _taken(arrays: list[np.ndarray]) -> np.ndarray:
+    """All of ``arrays`` as one, sorted; the list is emptied, so that they aren't held twice."""
+    whole = np.concatenate(arrays)
+    arrays.clear()
+    whole.sort()
+    return whole
+
+
 def _read(n: int):
-    """A task that gives each row's set by id and size, and counts of the tokens that several sets have."""
-    names = ["_id", "_text", "set_id", "n", "token", "times"]
+    """A task that gives each row's set by id, size and parities, and counts of the tokens that several sets have."""
+    names = ["_id", "_text", "set_id", "n", "bits", "brief", "token", "times"]
+    bits = pa.list_(pa.int64())
 
     def counts(kind: pa.DataType, sets: list[np.ndarray]) -> pa.RecordBatch:
-        tokens, times = np.unique(np.concatenate(sets), return_counts=True)
-        keep = times > 1
-        none = [pa.nulls(int(keep.sum()), k) for k in (kind, pa.int64(), pa.int64(), pa.int64())]
-        return pa.RecordBatch.from_arrays([*none, pa.array(tokens[keep].view(np.int64)), pa.array(times[keep].astype(np.int64))], names)
+        tokens = _taken(sets)
+        tokens, again = np.unique(tokens[1:][tokens[1:] == tokens[:-1]], return_counts=True)
+        none = [pa.nulls(len(tokens), k) for k in (kind, pa.int64(), pa.int64(), pa.int64(), bits, bits)]
+        return pa.RecordBatch.from_arrays([*none, pa.array(tokens.view(np.int64)), pa.array(again.astype(np.int64) + 1)], names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size, seen, kind = [], 0, set(), None
         for batch in batches:
-            kind, ids, sizes = batch.schema.field(0).type, [], []
-            for text in batch.column(2).to_pylist():
-                tokens = shingles(text, n)
+            kind, ids, sizes, odd = batch.schema.field(0).type, [], [], []
+            for text in batch.column(2):
+                tokens = shingles(text.as_py(), n)
                 ids.append(_set_id(tokens) if len(tokens) else None)
                 sizes.append(len(tokens))
+                odd.append(parities(tokens))
                 if len(tokens) and ids[-1] not in seen:
                     seen.add(ids[-1])
                     held.append(tokens)
                     size += len(tokens)
                 if size > CHUNK:
                     yield counts(kind, held)
-                    held, size = [], 0
+                    size = 0
             none = pa.nulls(len(ids), pa.int64())
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(ids, pa.int64()), pa.array(sizes, pa.int64()), none, none], names)
+            brief = [np.bitwise_xor.reduce(x.reshape(-1, BRIEF)) for x in odd]
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(ids, pa.int64()), pa.array(sizes, pa.int64()),
+                                              _lists(odd), _lists(brief), none, none], names)
         if held:
             yield counts(kind, held)
 
@@ -130,19 +161,19 @@ def _hashes(n: int, t: float, frequent: np.ndarray):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen, found, size = set(), [], 0
-        for text in chain((x for batch in batches for x in batch.column(0).to_pylist()), [None]):
+        for text in chain((x.as_py() for batch in batches for x in batch.column(0)), [None]):
             tokens = shingles(text, n)
             if len(tokens) and (set_id := _set_id(tokens)) not in seen:
                 seen.add(set_id)
-                found.extend(index_entries(tokens, frequent, t)[:2])
+                found.extend(entries * _MIX[0] for entries in index_entries(tokens, frequent, t)[:2])
                 size += len(found[-1]) + len(found[-2])
             if found and (size > CHUNK or text is None):
-                hashes = np.sort(np.concatenate(found) * _MIX[0])
-                edges = np.searchsorted(hashes >> np.uint64(64 - BLOCK_BITS), np.arange((1 << BLOCK_BITS) + 1))
-                packed = (hashes >> np.uint64(32 - BLOCK_BITS)).astype(np.uint32)
-                blocks = [(i, packed[a:b].tobytes()) for i, (a, b) in enumerate(zip(edges[:-1], edges[1:])) if a < b]
+                hashes = _taken(found)
+                edges = [*np.searchsorted(hashes, np.arange(1 << BLOCK_BITS, dtype=np.uint64) << np.uint64(64 - BLOCK_BITS)), len(hashes)]
+                blocks = [(i, (hashes[a:b] >> np.uint64(32 - BLOCK_BITS)).astype(np.uint32).tobytes())
+                          for i, (a, b) in enumerate(zip(edges[:-1], edges[1:])) if a < b]
                 yield pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(zip(*blocks), (pa.int32(), pa.binary()))], ["block", "hashes"])
-                found, size = [], 0
+                size = 0
 
     return run
 
@@ -183,7 +214,7 @@ def _index(n: int, t: float, frequent: np.ndarray, again: np.ndarray):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen, found, size = set(), [], 0
-        for text in chain((x for batch in batches for x in batch.column(0).to_pylist()), [None]):
+        for text in chain((x.as_py() for batch in batches for x in batch.column(0)), [None]):
             tokens = shingles(text, n)
             if len(tokens) and (set_id := _set_id(tokens)) not in seen:
                 seen.add(set_id)
@@ -250,6 +281,36 @@ def _alike(n: int, t: float):
     return run
 
 
+def _known(owners: DataFrame, sets: DataFrame) -> DataFrame:
+    """The rows of ``owners`` for the ids in ``sets`` (``set_id``), which may repeat."""
+    return stored(owners.join(small(stored(sets.distinct(), "named-sets")), "set_id"), "known-sets")
+
+
+def _apart(x: Column, y: Column) -> Column:
+    """How many bits of two parities differ; 0 if one is more than twice as long as the other."""
+    def halved(long: Column, other: Column) -> Column:
+        half = F.floor(F.size(long) / 2).cast("int")
+        folded = F.zip_with(F.slice(long, F.lit(1), half), F.slice(long, half + 1, half), lambda p, q: p.bitwiseXOR(q))
+        return F.when(F.size(long) > F.size(other), folded).otherwise(long)
+
+    differ = F.zip_with(halved(x, y), halved(y, x), lambda p, q: F.bit_count(p.bitwiseXOR(q)))
+    return F.coalesce(F.aggregate(differ, F.lit(0), lambda total, k: total + k), F.lit(0))
+
+
+def _most_apart(x_n: Column, y_n: Column, t: float) -> Column:
+    """In how many tokens similar sets of these sizes differ at most."""
+    return (1 - t) / (1 + t) * (x_n + y_n) + 1e-6
+
+
+def possible_pairs(pairs: DataFrame, owners: DataFrame, t: float) -> DataFrame:
+    """The ``pairs`` (``a, b``) that can be similar by their sets' parities."""
+    pairs = stored(pairs.select("a", "b"), "pairs")
+    known = _known(owners, pairs.select(F.explode(F.array("a", "b")).alias("set_id")))
+    for side in "ab":
+        pairs = pairs.join(known.select(F.col("set_id").alias(side), *[F.col(k).alias(f"{side}_{k}") for k in ("n", "bits")]), side)
+    return pairs.where(_apart(F.col("a_bits"), F.col("b_bits")) <= _most_apart(F.col("a_n"), F.col("b_n"), t)).select("a", "b")
+
+
 def _similar(pairs: DataFrame, owners: DataFrame, keyed: DataFrame, n: int, t: float) -> DataFrame:
     """The ``pairs`` (``a, b``) whose sets have a Jaccard similarity of ``t`` or more.
 
@@ -260,7 +321,7 @@ def _similar(pairs: DataFrame, owners: DataFrame, keyed: DataFrame, n: int, t: f
     pairs = stored(pairs.select("a", "b", F.floor(place / TOGETHER).alias("part")), "compared-pairs")
     sent = pairs.select(F.col("a").alias("set_id"), F.col("b").alias("key"), "part")
     met = pairs.select(F.col("b").alias("set_id"), F.col("b").alias("key"), "part").distinct()
-    rows = small(stored(sent.unionByName(met).join(owners, "set_id"), "compared-rows"))
+    rows = small(stored(sent.unionByName(met).join(owners.select("set_id", "_text", "_id"), "set_id"), "compared-rows"))
     texts = keyed.join(rows, (keyed["_text"] == rows["_text"]) & keyed["_id"].eqNullSafe(rows["_id"])).select("key", "part", "set_id", "text")
     return (texts.repartition("key", "part").sortWithinPartitions("key", "part", F.col("set_id") != F.col("key"))
             .mapInArrow(_alike(n, t), "a long, b long"))
@@ -269,7 +330,7 @@ def _similar(pairs: DataFrame, owners: DataFrame, keyed: DataFrame, n: int, t: f
 def _pairs(x: DataFrame, t: float, once: bool) -> DataFrame:
     """Every pair of sets (``a, b``) of different components ``c`` under each entry that sizes don't rule out.
 
-    ``once``: only ``first`` pairs, and not again under an entry if one of the
+    ``once``: only ``first`` pairs that can be similar by their ``brief`` parities, and not again under an entry if one of the
     :data:`BEFORE` ahead of it has both sets and gives the pair. Those ahead are
     of the same kind (``most``) and marked ``first`` in both sets, so none of the
     conditions on a pair can fail there alone.
@@ -278,14 +339,15 @@ def _pairs(x: DataFrame, t: float, once: bool) -> DataFrame:
     if once:
         ahead = Window.partitionBy("set_id", "most").orderBy("entry")
         x = x.withColumns({k: F.lag(F.when(F.col("first"), F.col("entry")), i + 1).over(ahead) for i, k in enumerate(before)})
-    names = ["set_id", "first", "n", "rest", "most", "c", *before]
+    names = ["set_id", "first", "n", "rest", "most", "c", *before, *(["brief"] if once else [])]
     x, y = (x.select("entry", *[F.col(k).alias(f"{side}_{k}") for k in names]) for side in "xy")
     least = t / (1 + t) * (F.col("x_n") + F.col("y_n")) - 1e-6
     fits = (F.col("x_set_id") < F.col("y_set_id")) & (F.least("x_most", "y_most") >= least) & (F.col("x_c") != F.col("y_c"))
     first = (F.when(F.col("x_n") < F.col("y_n"), F.col("x_first")).when(F.col("x_n") > F.col("y_n"), F.col("y_first"))
              .otherwise(F.col("x_first") | F.col("y_first")))
     if once:
-        fits = fits & first
+        differ = sum(F.bit_count(F.col("x_brief")[i].bitwiseXOR(F.col("y_brief")[i])) for i in range(BRIEF))
+        fits = fits & first & (differ <= _most_apart(F.col("x_n"), F.col("y_n"), t))
         for i, j in product(before, before):
             fits = fits & F.coalesce(F.col(f"x_{i}") != F.col(f"y_{j}"), F.lit(True))
     return x.join(y, "entry").where(fits).select(
@@ -331,7 +393,7 @@ def _partners(entries: DataFrame, t: float, all_named: bool) -> DataFrame:
     return named.groupBy(F.col("set_id").alias("a")).agg(F.max_by("one_set_id", F.struct("common", "one_set_id")).alias("b"))
 
 
-def link_sets(entries: DataFrame, similar: Callable[[DataFrame], DataFrame], t: float) -> DataFrame:
+def link_sets(entries: DataFrame, owners: DataFrame, similar: Callable[[DataFrame], DataFrame], t: float) -> DataFrame:
     """Components (``node, component``) of the sets that ``similar`` links, of all pairs under ``entries``.
 
     First each set is compared with one other, which connects most copies. Of
@@ -352,8 +414,9 @@ def link_sets(entries: DataFrame, similar: Callable[[DataFrame], DataFrame], t:
         elif turn <= STAR_TURNS:
             pairs = _partners(live, t, turn > 0)
         else:
-            pairs = _pairs(live, t, True).select("a", "b").distinct()
-        links = links.unionByName(stored(similar(pairs), "similar-sets"))
+            brief = _known(owners.select("set_id", "brief"), live.select("set_id"))
+            pairs = _pairs(live.join(brief, "set_id"), t, True).select("a", "b").distinct()
+        links = links.unionByName(stored(similar(possible_pairs(pairs, owners, t)), "similar-sets"))
         names = components(links)
         named = small(names).select(F.col("node").alias("set_id"), F.col("component").alias("c"))
         left = live.where(F.col("size") > FEW) if turn else live
@@ -375,7 +438,8 @@ def near_groups(docs: DataFrame, n: int = 5, t: float = 0.75, id_col: str = "doc
     """
     kind = docs.schema[id_col].dataType.simpleString()
     keyed = docs.select(*row_key(id_col, text_col), F.col(text_col).alias("text"))
-    read = stored(keyed.mapInArrow(_read(n), f"_id {kind}, _text long, set_id long, n long, token long, times long"), "sets-read")
+    read = stored(keyed.mapInArrow(_read(n), f"_id {kind}, _text long, set_id long, n long, bits array<long>, brief array<long>, "
+                                   "token long, times long"), "sets-read")
     rows = read.where("n is not null").select("_id", "_text", "set_id", "n")
     often = (read.where("token is not null").groupBy("token").agg(F.sum("times").alias("times"))
              .where(F.col("times") >= FREQUENT).orderBy(F.desc("times"), "token").limit(MOST_FREQUENT).select("token").toArrow())
@@ -385,8 +449,9 @@ def near_groups(docs: DataFrame, n: int = 5, t: float = 0.75, id_col: str = "doc
     entries = keyed.select("text").mapInArrow(_index(n, t, frequent, again), _ENTRIES)
     dealt = entries.repartition(F.when(F.col("paired"), F.xxhash64("entry", "set_id")).otherwise(F.col("entry")))
     shared = stored(dealt.sortWithinPartitions("entry", "set_id").mapInArrow(_shared, _ENTRIES).drop("paired"), "shared-entries")
-    owners = stored(rows.where("set_id is not null").groupBy("set_id").agg(F.min(F.struct("_text", "_id")).alias("row")).select("set_id", "row.*"), "set-rows")
-    names = small(link_sets(shared, lambda pairs: _similar(pairs, owners, keyed, n, t), t)).select(F.col("node").alias("set_id"), "component")
+    owners = stored(read.where("set_id is not null").groupBy("set_id").agg(F.min(F.struct("_text", "_id", "n", "bits", "brief")).alias("row"))
+                    .select("set_id", "row.*"), "set-rows")
+    names = small(link_sets(shared, owners, lambda pairs: _similar(pairs, owners, keyed, n, t), t)).select(F.col("node").alias("set_id"), "component")
     named = rows.join(names, "set_id", "left").withColumn("c", F.coalesce("component", "set_id"))
     first = named.where("c is not null").groupBy("c").agg(F.min(F.struct(F.col("_id").isNull().alias("none"), "_id", "_text")).alias("first"))
     grouped = named.join(first, "c", "left")
