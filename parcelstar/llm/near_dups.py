@@ -393,6 +393,18 @@ def _partners(entries: DataFrame, t: float, all_named: bool) -> DataFrame:
     return named.groupBy(F.col("set_id").alias("a")).agg(F.max_by("one_set_id", F.struct("common", "one_set_id")).alias("b"))
 
 
+def _linked(names: DataFrame, links: DataFrame) -> DataFrame:
+    """``names`` (``node, component``) after further ``links``, of which one between two components is enough."""
+    named = small(names)
+    for side in "ab":
+        links = links.join(named.select(F.col("node").alias(side), F.col("component").alias(f"{side}_c")), side, "left")
+    low, high = (f(F.coalesce("a_c", "a"), F.coalesce("b_c", "b")) for f in (F.least, F.greatest))
+    joined = components(stored(links.select(low.alias("a"), high.alias("b")).where("a < b").distinct(), "joined-components"))
+    lower = small(joined).select(F.col("node").alias("component"), F.col("component").alias("low"))
+    moved = names.join(lower, "component", "left").select("node", F.coalesce("low", "component").alias("component"))
+    return stored(moved.unionByName(joined.join(named.select("node"), "node", "left_anti")), "set-components")
+
+
 def link_sets(entries: DataFrame, owners: DataFrame, similar: Callable[[DataFrame], DataFrame], t: float) -> DataFrame:
     """Components (``node, component``) of the sets that ``similar`` links, of all pairs under ``entries``.
 
@@ -402,8 +414,8 @@ def link_sets(entries: DataFrame, owners: DataFrame, similar: Callable[[DataFram
     sets for itself, so a set still apart meets as many others as it has
     entries, before all pairs that are left are compared.
     """
-    live, links = entries.withColumn("c", F.col("set_id")), entries.select(F.col("set_id").alias("a"), F.col("set_id").alias("b")).limit(0)
-    names = components(links)
+    live = entries.withColumn("c", F.col("set_id"))
+    names = entries.select(F.col("set_id").alias("node"), F.col("set_id").alias("component")).limit(0)
     for turn in range(STAR_TURNS + 2):
         if turn != 1:
             live = stored(_open(live, turn), "open-entries")
@@ -416,8 +428,7 @@ def link_sets(entries: DataFrame, owners: DataFrame, similar: Callable[[DataFram
         else:
             brief = _known(owners.select("set_id", "brief"), live.select("set_id"))
             pairs = _pairs(live.join(brief, "set_id"), t, True).select("a", "b").distinct()
-        links = links.unionByName(stored(similar(possible_pairs(pairs, owners, t)), "similar-sets"))
-        names = components(links)
+        names = _linked(names, stored(similar(possible_pairs(pairs, owners, t)), "similar-sets"))
         named = small(names).select(F.col("node").alias("set_id"), F.col("component").alias("c"))
         left = live.where(F.col("size") > FEW) if turn else live
         live = left.select(*entries.columns, "size").join(named, "set_id", "left").withColumn("c", F.coalesce("c", "set_id"))
