@@ -14,7 +14,7 @@ def components(links: DataFrame) -> DataFrame:
     Each turn a node takes the smallest name among its neighbours, and then
     the name of the node so named, which halves the distance to go.
     """
-    both = stored(links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct(), "links")
+    both = stored(links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))), "links")
     names = stored(both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("low"))
                    .select("node", F.least("node", "low").alias("component")), "components")
     while True:

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
-from itertools import chain, product
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -38,7 +38,7 @@ FEW = 32
 BLOCK_BITS, PLACE_BITS = 10, 28
 #: Turns in which an entry's sets are compared with one of them only.
 STAR_TURNS = 3
-#: Sets that are compared with the same one in one task.
+#: Sets that are compared with the same one in one task, about.
 TOGETHER = 1000
 #: Entries of a set that are looked through for one that gives the same pair.
 BEFORE = 4
@@ -297,8 +297,8 @@ def _apart(x: Column, y: Column) -> Column:
     return F.coalesce(F.aggregate(differ, F.lit(0), lambda total, k: total + k), F.lit(0))
 
 
-def _most_apart(x_n: Column, y_n: Column, t: float) -> Column:
-    """In how many tokens similar sets of these sizes differ at most."""
+def _most_apart(x_n, y_n, t: float):
+    """In how many tokens similar sets of these sizes (columns or arrays) differ at most."""
     return (1 - t) / (1 + t) * (x_n + y_n) + 1e-6
 
 
@@ -327,33 +327,64 @@ def _similar(pairs: DataFrame, owners: DataFrame, keyed: DataFrame, n: int, t: f
             .mapInArrow(_alike(n, t), "a long, b long"))
 
 
-def _pairs(x: DataFrame, t: float, once: bool) -> DataFrame:
-    """Every pair of sets (``a, b``) of different components ``c`` under each entry that sizes don't rule out.
-
-    ``once``: only ``first`` pairs that can be similar by their ``brief`` parities, and not again under an entry if one of the
-    :data:`BEFORE` ahead of it has both sets and gives the pair. Those ahead are
-    of the same kind (``most``) and marked ``first`` in both sets, so none of the
-    conditions on a pair can fail there alone.
-    """
-    before = [f"before_{i}" for i in range(BEFORE)] if once else []
-    if once:
-        ahead = Window.partitionBy("set_id", "most").orderBy("entry")
-        x = x.withColumns({k: F.lag(F.when(F.col("first"), F.col("entry")), i + 1).over(ahead) for i, k in enumerate(before)})
-    names = ["set_id", "first", "n", "rest", "most", "c", *before, *(["brief"] if once else [])]
+def _pairs(x: DataFrame, t: float) -> DataFrame:
+    """Every pair of sets (``a, b``) of different components ``c`` under each entry that sizes don't rule out."""
+    names = ["set_id", "first", "n", "rest", "most", "c"]
     x, y = (x.select("entry", *[F.col(k).alias(f"{side}_{k}") for k in names]) for side in "xy")
     least = t / (1 + t) * (F.col("x_n") + F.col("y_n")) - 1e-6
     fits = (F.col("x_set_id") < F.col("y_set_id")) & (F.least("x_most", "y_most") >= least) & (F.col("x_c") != F.col("y_c"))
     first = (F.when(F.col("x_n") < F.col("y_n"), F.col("x_first")).when(F.col("x_n") > F.col("y_n"), F.col("y_first"))
              .otherwise(F.col("x_first") | F.col("y_first")))
-    if once:
-        differ = sum(F.bit_count(F.col("x_brief")[i].bitwiseXOR(F.col("y_brief")[i])) for i in range(BRIEF))
-        fits = fits & first & (differ <= _most_apart(F.col("x_n"), F.col("y_n"), t))
-        for i, j in product(before, before):
-            fits = fits & F.coalesce(F.col(f"x_{i}") != F.col(f"y_{j}"), F.lit(True))
     return x.join(y, "entry").where(fits).select(
         F.col("x_set_id").alias("a"), F.col("y_set_id").alias("b"), (least - F.greatest("x_rest", "y_rest")).alias("least"), first.alias("first"))
 
 
+def _meet(t: float):
+    """A task that gives the pairs (``a, b``) between two parts of an entry's sets, or within one, that can be similar."""
+
+    def run(group: pa.Table) -> pa.Table:
+        group = group.sort_by("part")
+        part, set_id, first, n, most, c = (group.column(k).to_numpy() for k in ("part", "set_id", "first", "n", "most", "c"))
+        brief, before = (group.column(k).combine_chunks().flatten().to_numpy().reshape(len(n), -1) for k in ("brief", "before"))
+        brief, within = brief.view(np.uint64), part[0] == part[-1]
+        own = len(n) if within else np.searchsorted(part, part[-1])
+        found = [np.zeros((0, 2), np.int64)]
+        for i in range(own):
+            y = slice(i + 1 if within else own, None)
+            total = n[i] + n[y]
+            fits = (np.minimum(most[i], most[y]) >= t / (1 + t) * total - 1e-6) & (c[i] != c[y])
+            fits &= ((n[i] <= n[y]) & first[i]) | ((n[i] >= n[y]) & first[y])
+            fits &= np.bitwise_count(brief[i] ^ brief[y]).sum(axis=1) <= _most_apart(n[i], n[y], t)
+            others = np.flatnonzero(fits) + y.start
+            others = others[~(before[others][:, :, None] == before[i]).any(axis=(1, 2))]
+            found.append(np.stack([np.minimum(set_id[i], set_id[others]), np.maximum(set_id[i], set_id[others])], axis=1))
+        return pa.table(dict(zip("ab", np.concatenate(found).T)))
+
+    return run
+
+
+def met_pairs(entries: DataFrame, t: float) -> DataFrame:
+    """Pairs of sets (``a, b``) of different components under any entry that can be similar by their ``brief`` parities.
+
+    An entry's sets are dealt into parts of about :data:`TOGETHER`, and each two
+    parts meet in one group, so an entry of very many sets is work for many tasks.
+
+    A pair is not given again under an entry if one of the :data:`BEFORE` ahead
+    of it has both sets and gives the pair. Those ahead are of the same kind
+    (``most``) and marked ``first`` in both sets, so none of the conditions on a
+    pair can fail there alone. Where none is ahead, the set's own id stands,
+    which no other set has.
+    """
+    ahead = Window.partitionBy("set_id", "most").orderBy("entry")
+    before = [F.coalesce(F.lag(F.when(F.col("first"), F.col("entry")), i + 1).over(ahead), "set_id") for i in range(BEFORE)]
+    parts = F.ceil(F.col("size") / TOGETHER)
+    dealt = (entries.withColumn("before", F.array(*before)).withColumn("part", F.pmod(F.xxhash64("set_id"), parts))
+             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1))))
+    return (dealt.select("entry", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"),
+                         "part", "set_id", "first", "n", "most", "c", "brief", "before")
+            .groupBy("entry", "low", "high").applyInArrow(_meet(t), "a long, b long").distinct())
+
+
 def counted_pairs(entries: DataFrame, t: float) -> DataFrame:
     """Pairs under entries of few sets that share enough entries to be similar.
 
@@ -361,7 +392,7 @@ def counted_pairs(entries: DataFrame, t: float) -> DataFrame:
     many sets, and the tokens that are in no entry.
     """
     many = stored(entries.where(F.col("size") > FEW).groupBy("set_id").agg(F.count("*").alias("many")), "in-many")
-    pairs = (_pairs(entries.where(F.col("size") <= FEW), t, False).groupBy("a", "b")
+    pairs = (_pairs(entries.where(F.col("size") <= FEW), t).groupBy("a", "b")
              .agg(F.count("*").alias("common"), F.first("least").alias("least"), F.max("first").alias("first")).where("first"))
     for side in ("a", "b"):
         pairs = pairs.join(many.select(F.col("set_id").alias(side), F.col("many").alias(f"{side}_many")), side, "left")
@@ -427,7 +458,7 @@ def link_sets(entries: DataFrame, owners: DataFrame, similar: Callable[[DataFram
             pairs = _partners(live, t, turn > 0)
         else:
             brief = _known(owners.select("set_id", "brief"), live.select("set_id"))
-            pairs = _pairs(live.join(brief, "set_id"), t, True).select("a", "b").distinct()
+            pairs = met_pairs(live.join(brief, "set_id"), t)
         names = _linked(names, stored(similar(possible_pairs(pairs, owners, t)), "similar-sets"))
         named = small(names).select(F.col("node").alias("set_id"), F.col("component").alias("c"))
         left = live.where(F.col("size") > FEW) if turn else live
